@@ -25,8 +25,8 @@ REVENUE_COLUMNS = ["pickup_date", "Borough", "Zone", "daily_revenue", "total_dis
 DAILY_ZONE_REVENUE_SQL = """
 SELECT CAST(t.lpep_pickup_datetime AS DATE) AS pickup_date, z."Borough" AS "Borough",
        z."Zone" AS "Zone",
-       sum(CASE WHEN isnan(t.total_amount) THEN NULL ELSE t.total_amount END) AS daily_revenue,
-       sum(CASE WHEN isnan(t.trip_distance) THEN NULL ELSE t.trip_distance END) AS total_distance,
+       sum(CASE WHEN CAST(t.total_amount AS VARCHAR) ILIKE '%nan' THEN NULL ELSE t.total_amount END) AS daily_revenue,
+       sum(CASE WHEN CAST(t.trip_distance AS VARCHAR) ILIKE '%nan' THEN NULL ELSE t.trip_distance END) AS total_distance,
        CAST(count(*) AS BIGINT) AS trip_count
 FROM green_trips t JOIN taxi_zones z ON t."PULocationID" = z."LocationID"
 GROUP BY 1, 2, 3
@@ -41,7 +41,7 @@ FROM taxi_zones
 
 
 def _no_nan(c: str) -> str:
-    return f'CASE WHEN isnan("{c}") THEN NULL ELSE "{c}" END'
+    return f'CASE WHEN CAST("{c}" AS VARCHAR) ILIKE \'%nan\' THEN NULL ELSE "{c}" END'
 
 
 def _as_long(c: str) -> str:
@@ -328,13 +328,15 @@ def service_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_revenue_days(spark: SparkSession, lake: str, new_rows: DataFrame, zones: DataFrame,
-                         revenue_table: str, pickup: str = "lpep_pickup_datetime") -> DataFrame:
+                         revenue_table: str, revenue_path: str,
+                         pickup: str = "lpep_pickup_datetime") -> DataFrame:
     """Reload one month into the raw lake and rewrite only the affected revenue days.
 
     Affected days are the pickup dates of the month's old rows (taken before
     the reload, and checkpointed) and of its new rows. Each affected day is
-    recomputed from every raw row of that day, whatever its file, and its
-    partition overwritten; a day left without rows has its partition dropped.
+    recomputed from every raw row of that day, whatever its file, and only
+    those day partitions are overwritten; a day left without rows is
+    overwritten with nothing. Other partitions are not touched.
     """
     month = with_file_month(new_rows).select("year", "month").distinct()
     old = read_lake(spark, lake).join(month, ["year", "month"], "left_semi")
@@ -348,14 +350,19 @@ def refresh_revenue_days(spark: SparkSession, lake: str, new_rows: DataFrame, zo
     raw = raw.filter((F.col(pickup) >= F.lit(bounds["lo"]).cast("timestamp_ntz"))
                      & (F.col(pickup) < F.date_add(F.lit(bounds["hi"]), 1).cast("timestamp_ntz")))
     fresh = models.daily_zone_revenue(restrict_to_days(raw, affected, pickup), zones, pickup)
-    target_cols = spark.table(revenue_table).columns
-    fresh = fresh.select(*target_cols).checkpoint(eager=True)
+    fresh = fresh.checkpoint(eager=True)
     (fresh.repartition("pickup_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").insertInto(revenue_table))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_date")
+     .parquet(revenue_path))
     emptied = affected.join(fresh.select("pickup_date").distinct(), "pickup_date", "left_anti")
+    measures = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in fresh.dtypes
+                         if c != "pickup_date")
     for row in emptied.collect():
-        spark.sql(f"ALTER TABLE {revenue_table} DROP IF EXISTS "
-                  f"PARTITION (pickup_date = DATE '{row['pickup_date'].isoformat()}')")
+        spark.sql(f"INSERT OVERWRITE TABLE {revenue_table} PARTITION "
+                  f"(pickup_date = DATE '{row['pickup_date'].isoformat()}') "
+                  f"SELECT {measures} WHERE false")
+    spark.catalog.recoverPartitions(revenue_table)
+    spark.catalog.refreshTable(revenue_table)
     return spark.table(revenue_table)
 
 
@@ -371,8 +378,9 @@ def refresh_daily_revenue_for_month(spark: SparkSession, root: str,
     green = table(spark, root, "green_trips")
     zones = table(spark, root, "taxi_zones")
     lake = land_months(green, f"{loc}/lake/green", keep_source_file=True)
+    revenue_path = f"{loc}/fact_daily_revenue"
     write_partitioned(models.daily_zone_revenue(read_lake(spark, lake), zones),
-                      f"{loc}/fact_daily_revenue", "pickup_date", name="fact_daily_revenue")
+                      revenue_path, "pickup_date", name="fact_daily_revenue")
     new_rows = green.filter(F.col("source_file") == source_file)
-    out = refresh_revenue_days(spark, lake, new_rows, zones, "fact_daily_revenue")
+    out = refresh_revenue_days(spark, lake, new_rows, zones, "fact_daily_revenue", revenue_path)
     return out.select(*REVENUE_COLUMNS)

@@ -26,7 +26,7 @@ YELLOW_COLUMN_PROFILE_SQL = "SELECT * FROM (VALUES " + ", ".join(
 VALID_GREEN_TRIPS_SQL = """
 SELECT * FROM green_trips
 WHERE trip_distance > 0 AND total_amount > 0
-  AND NOT isnan(trip_distance) AND NOT isnan(total_amount)
+  AND CAST(trip_distance AS VARCHAR) NOT ILIKE '%nan' AND CAST(total_amount AS VARCHAR) NOT ILIKE '%nan'
 """
 
 _YELLOW_COLUMNS = ", ".join(f'"{f.name}"' for f in YELLOW_RAW.fields)

@@ -143,10 +143,10 @@ SELECT strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_dateti
        strftime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_dropoff_datetime,
        CAST("PULocationID" AS INTEGER) AS "PULocationID",
        CAST("DOLocationID" AS INTEGER) AS "DOLocationID",
-       CASE WHEN isnan(passenger_count) THEN NULL ELSE passenger_count END AS passenger_count,
-       CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS trip_distance,
-       CASE WHEN isnan(tip_amount) THEN NULL ELSE tip_amount END AS tip_amount,
-       CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total_amount
+       CASE WHEN CAST(passenger_count AS VARCHAR) ILIKE '%nan' THEN NULL ELSE passenger_count END AS passenger_count,
+       CASE WHEN CAST(trip_distance AS VARCHAR) ILIKE '%nan' THEN NULL ELSE trip_distance END AS trip_distance,
+       CASE WHEN CAST(tip_amount AS VARCHAR) ILIKE '%nan' THEN NULL ELSE tip_amount END AS tip_amount,
+       CASE WHEN CAST(total_amount AS VARCHAR) ILIKE '%nan' THEN NULL ELSE total_amount END AS total_amount
 FROM green_trips WHERE source_file = 'green_tripdata_2025-10.parquet'
 """
 
@@ -224,7 +224,7 @@ def run_windowed(spark: SparkSession, topic_folder: str, topic_glob: str, locati
     streaming queries that ran.
     """
     control = f"{location}/control"
-    runner.create_control_source(spark, control) if not _exists(spark, control) else None
+    runner.create_control_source(spark, control)
     events = runner.windowed_events(spark, topic_folder, topic_glob, control,
                                     max_files_per_trigger=max_files_per_trigger)
     agg = aggregate(events)
@@ -237,14 +237,6 @@ def run_windowed(spark: SparkSession, topic_folder: str, topic_glob: str, locati
     return sink, agg.schema, runs
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def _windowed_job(spark: SparkSession, root: str, job: str,
                   aggregate: Callable[[DataFrame], DataFrame], sink_name: str) -> DataFrame:
     loc = run_dir(spark, job)

@@ -52,6 +52,8 @@ def replace_table(df: DataFrame, name: str, path: str | None = None,
     if path is not None:
         w = w.option("path", path)
     w.saveAsTable(name)
+    if partition_by:
+        df.sparkSession.catalog.recoverPartitions(name)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str, name: str | None = None) -> None:

@@ -26,15 +26,21 @@ def scan_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None =
     return df.select(*columns) if columns else df
 
 
+# Parser setting that keeps an empty field (NULL) apart from a quoted empty
+# text: with a marker no field holds, unquoted empty fields still read as
+# NULL while ``""`` reads as the empty string.
+_DISTINCT_EMPTY = "\u0000"
+
+
 def scan_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """A CSV with a header and inferred types (a lookup-sized file).
 
-    Type inference costs an extra pass, so it is meant for small lookups;
-    the text ``N/A`` stays text unless ``null_value`` says otherwise.
+    Type inference costs an extra pass, so it is meant for small lookups.
+    An empty field is NULL, a quoted empty field is empty text, and the text
+    ``N/A`` stays text unless ``null_value`` says otherwise.
     """
-    reader = spark.read.option("header", True).option("inferSchema", True)
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
+    reader = (spark.read.option("header", True).option("inferSchema", True)
+              .option("nullValue", _DISTINCT_EMPTY if null_value is None else null_value))
     return reader.csv(path)
 
 
@@ -43,11 +49,13 @@ def scan_csv_gzip(spark: SparkSession, path: str | list[str],
     """Gzip CSV: comma, one header row, quoted fields may hold line breaks.
 
     Without a schema every column is text, with the header's own spelling.
+    An empty field is NULL and a quoted empty field is empty text.
     Gzip does not split, so each file is one task: many months read in one
     job run in parallel.
     """
     reader = (spark.read.option("header", True).option("multiLine", True)
-              .option("escape", '"').option("mode", "FAILFAST"))
+              .option("escape", '"').option("mode", "FAILFAST")
+              .option("nullValue", _DISTINCT_EMPTY))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", False)
     return reader.csv(path)
 
