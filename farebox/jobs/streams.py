@@ -39,29 +39,33 @@ log = logging.getLogger("farebox")
 TOPIC = "trip_messages"
 
 _WALL_CLOCK = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-_IS_OBJECT = "coalesce(json_valid(value) AND json_type(value) = 'OBJECT', false)"
-_PICKUP = "value->>'lpep_pickup_datetime'"
-_EVENT_TIME = (f"CASE WHEN json_type(value, '$.lpep_pickup_datetime') = 'VARCHAR' "
-               f"AND regexp_full_match({_PICKUP}, '{_WALL_CLOCK}') "
+# DuckDB extracts JSON fields eagerly, so invalid text is swapped for '{}' first.
+_SAFE_JSON = "CASE WHEN coalesce(json_valid(value), false) THEN value ELSE '{}' END"
+_IS_OBJECT = f"(coalesce(json_valid(value), false) AND json_type({_SAFE_JSON}) = 'OBJECT')"
+_PICKUP = "j->>'lpep_pickup_datetime'"
+_EVENT_TIME = (f"CASE WHEN json_type(j, '$.lpep_pickup_datetime') = 'VARCHAR' "
+               f"AND regexp_full_match(coalesce({_PICKUP}, ''), '{_WALL_CLOCK}') "
                f"THEN try_strptime({_PICKUP}, '%Y-%m-%d %H:%M:%S') END")
 
 
 def _json_int(f: str) -> str:
-    return (f"CASE WHEN json_type(value, '$.{f}') IN ('BIGINT', 'UBIGINT') "
-            f"THEN TRY_CAST(value->>'{f}' AS INTEGER) END")
+    return (f"CASE WHEN json_type(j, '$.{f}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(j->>'{f}' AS INTEGER) END")
 
 
 def _json_double(f: str) -> str:
-    return (f"CASE WHEN json_type(value, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
-            f"THEN TRY_CAST(value->>'{f}' AS DOUBLE) END")
+    return (f"CASE WHEN json_type(j, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(j->>'{f}' AS DOUBLE) END")
 
 
 def _json_text(f: str) -> str:
-    return f"CASE WHEN json_type(value, '$.{f}') = 'VARCHAR' THEN value->>'{f}' END"
+    return f"CASE WHEN json_type(j, '$.{f}') = 'VARCHAR' THEN j->>'{f}' END"
 
 
-_CLASSIFIED = f"""(SELECT msg_offset, value, {_IS_OBJECT} AS is_object,
-  CASE WHEN {_IS_OBJECT} THEN {_EVENT_TIME} END AS event_timestamp FROM trip_messages)"""
+_CLASSIFIED = f"""(SELECT msg_offset, value, j, is_object,
+  CASE WHEN is_object THEN {_EVENT_TIME} END AS event_timestamp
+  FROM (SELECT msg_offset, value, {_IS_OBJECT} AS is_object,
+               CASE WHEN {_IS_OBJECT} THEN value ELSE '{{}}' END AS j FROM trip_messages))"""
 
 # Valid messages decoded into typed trip fields with their event time.
 DECODED_MESSAGES_SQL = f"""
