@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.jobs.common import GREEN_NOVEMBER_FILE, run_dir, table
-from farebox.operators.quality import test_failures
+from farebox.operators.quality import data_test_failures
 from farebox.plans import models
 from farebox.plans.warehouse import (
     build_models,
@@ -264,7 +264,7 @@ MODEL_TESTS = {
 
 def run_data_tests(frames: dict[str, DataFrame]) -> DataFrame:
     """Every declared test over stored models: failures per test, and whether it passed."""
-    parts = [test_failures(frames[m], m, [(t, c, a) for t, c, a in tests])
+    parts = [data_test_failures(frames[m], m, [(t, c, a) for t, c, a in tests])
              for m, tests in MODEL_TESTS.items()]
     out = parts[0]
     for p in parts[1:]:
