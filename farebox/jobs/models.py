@@ -17,7 +17,7 @@ from farebox.plans.warehouse import (
     with_file_month,
 )
 from farebox.schemas import STAGED_FHV, STAGED_GREEN, STAGED_YELLOW
-from farebox.sinks.lake import create_view, replace_table, write_partitioned
+from farebox.sinks.lake import create_view, replace_table, stored_table, write_partitioned
 
 REVENUE_COLUMNS = ["pickup_date", "Borough", "Zone", "daily_revenue", "total_distance", "trip_count"]
 
@@ -209,7 +209,7 @@ def build_zone_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The zone dimension, written as table ``dim_zones`` (full refresh)."""
     loc = run_dir(spark, "dim_zones")
     replace_table(models.dim_zones(table(spark, root, "taxi_zones")), "dim_zones", loc)
-    return spark.table("dim_zones")
+    return stored_table(spark, "dim_zones")
 
 
 def build_fact_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +218,7 @@ def build_fact_trips(spark: SparkSession, root: str) -> DataFrame:
                              models.stage_yellow(table(spark, root, "yellow_trips")),
                              models.dim_zones(table(spark, root, "taxi_zones")))
     replace_table(fact, "fact_trips", run_dir(spark, "fact_trips"))
-    return spark.table("fact_trips")
+    return stored_table(spark, "fact_trips")
 
 
 def build_fact_fhv_trips(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
@@ -226,7 +226,7 @@ def build_fact_fhv_trips(spark: SparkSession, root: str, year: int = 2019) -> Da
     fact = models.fact_fhv_trips(models.stage_fhv(table(spark, root, "fhv_trips"), year),
                                  models.dim_zones(table(spark, root, "taxi_zones")))
     replace_table(fact, "fact_fhv_trips", run_dir(spark, "fact_fhv_trips"))
-    return spark.table("fact_fhv_trips")
+    return stored_table(spark, "fact_fhv_trips")
 
 
 def daily_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +235,7 @@ def daily_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
                                     table(spark, root, "taxi_zones"))
     write_partitioned(rev, run_dir(spark, "fact_daily_revenue"), "pickup_date",
                       name="fact_daily_revenue")
-    return spark.table("fact_daily_revenue").select(*REVENUE_COLUMNS)
+    return stored_table(spark, "fact_daily_revenue").select(*REVENUE_COLUMNS)
 
 
 # The declared data tests of every model: (model, test, column, accepted values).
@@ -345,7 +345,7 @@ def refresh_revenue_days(spark: SparkSession, lake: str, new_rows: DataFrame, zo
     affected = old_days.unionByName(days_of(new_rows, pickup)).distinct().checkpoint(eager=True)
     bounds = affected.agg(F.min("pickup_date").alias("lo"), F.max("pickup_date").alias("hi")).first()
     if bounds["lo"] is None:
-        return spark.table(revenue_table)
+        return stored_table(spark, revenue_table)
     raw = read_lake(spark, lake)
     raw = raw.filter((F.col(pickup) >= F.lit(bounds["lo"]).cast("timestamp_ntz"))
                      & (F.col(pickup) < F.date_add(F.lit(bounds["hi"]), 1).cast("timestamp_ntz")))
@@ -363,7 +363,7 @@ def refresh_revenue_days(spark: SparkSession, lake: str, new_rows: DataFrame, zo
                   f"SELECT {measures} WHERE false")
     spark.catalog.recoverPartitions(revenue_table)
     spark.catalog.refreshTable(revenue_table)
-    return spark.table(revenue_table)
+    return stored_table(spark, revenue_table)
 
 
 def refresh_daily_revenue_for_month(spark: SparkSession, root: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.sinks.lake import replace_table
+from farebox.sinks.lake import replace_table, stored_table
 from farebox.sources.files import scan_csv
 
 
@@ -15,4 +15,4 @@ def load_zone_lookup(spark: SparkSession, csv_path: str, location: str,
     ``N/A`` stays text; an empty field is NULL; blanks and accents are kept.
     """
     replace_table(scan_csv(spark, csv_path), name, location)
-    return spark.table(name)
+    return stored_table(spark, name)

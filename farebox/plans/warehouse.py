@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farebox.functions.scalar import file_period
 from farebox.operators.relational import sized_broadcast
 from farebox.plans import models
-from farebox.sinks.lake import replace_period, replace_table, write_clustered
+from farebox.sinks.lake import replace_period, replace_table, stored_table, write_clustered
 
 MODEL_NAMES = ("stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata",
                "dim_zones", "fact_trips", "fact_fhv_trips")
@@ -63,15 +63,15 @@ def build_yellow_tables(spark: SparkSession, raw: DataFrame, files: Sequence[str
     spark.sql("DROP TABLE IF EXISTS external_yellow_tripdata")
     spark.catalog.createTable("external_yellow_tripdata", path=lake, source="parquet")
     spark.catalog.recoverPartitions("external_yellow_tripdata")
-    ext = spark.table("external_yellow_tripdata")
+    ext = stored_table(spark, "external_yellow_tripdata")
     replace_table(ext, "yellow_tripdata_non_partitioned", f"{location}/native")
     write_clustered(ext, f"{location}/partitioned", "tpep_dropoff_datetime", ["VendorID"],
                     day_col="dropoff_day", name="yellow_tripdata_partitioned_clustered",
                     tie_break=["tpep_pickup_datetime"])
     return {
         "external_yellow_tripdata": ext,
-        "yellow_tripdata_non_partitioned": spark.table("yellow_tripdata_non_partitioned"),
-        "yellow_tripdata_partitioned_clustered": spark.table("yellow_tripdata_partitioned_clustered"),
+        "yellow_tripdata_non_partitioned": stored_table(spark, "yellow_tripdata_non_partitioned"),
+        "yellow_tripdata_partitioned_clustered": stored_table(spark, "yellow_tripdata_partitioned_clustered"),
     }
 
 
@@ -84,7 +84,7 @@ def build_models(spark: SparkSession, green: DataFrame, yellow: DataFrame, fhv:
     """
     def store(name: str, df: DataFrame) -> DataFrame:
         replace_table(df, name, f"{location}/{name}")
-        return spark.table(name)
+        return stored_table(spark, name)
 
     out: dict[str, DataFrame] = {}
     out["stg_green_tripdata"] = store("stg_green_tripdata", models.stage_green(green))

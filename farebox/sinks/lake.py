@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -87,6 +87,12 @@ def write_clustered(df: DataFrame, path: str, day_of: str, cluster_by: Sequence[
         out.write.mode("overwrite").partitionBy(day_col).parquet(path)
 
 
+def stored_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by its database-qualified name, so a session view of
+    the same name cannot shadow it."""
+    return spark.table(f"{spark.catalog.currentDatabase()}.{name}")
+
+
 def create_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a session view without storing it."""
     df.createOrReplaceTempView(name)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.sinks.lake import stored_table
+
 
 def external_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
                    replace: bool = True, partitioned: bool = False) -> DataFrame:
@@ -13,7 +15,7 @@ def external_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
     spark.catalog.createTable(name, path=location, source=fmt)
     if partitioned:
         spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+    return stored_table(spark, name)
 
 
 def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
