@@ -17,7 +17,7 @@ from farebox.plans.warehouse import (
     with_file_month,
 )
 from farebox.schemas import STAGED_FHV, STAGED_GREEN, STAGED_YELLOW
-from farebox.sinks.lake import create_view, replace_table, stored_table, write_partitioned
+from farebox.sinks.lake import create_view, replace_table, stored_table, write_partitioned, writer_tasks
 
 REVENUE_COLUMNS = ["pickup_date", "Borough", "Zone", "daily_revenue", "total_distance", "trip_count"]
 
@@ -209,7 +209,7 @@ def build_zone_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The zone dimension, written as table ``dim_zones`` (full refresh)."""
     loc = run_dir(spark, "dim_zones")
     replace_table(models.dim_zones(table(spark, root, "taxi_zones")), "dim_zones", loc)
-    return stored_table(spark, "dim_zones")
+    return spark.read.parquet(loc)
 
 
 def build_fact_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -217,25 +217,27 @@ def build_fact_trips(spark: SparkSession, root: str) -> DataFrame:
     fact = models.fact_trips(models.stage_green(table(spark, root, "green_trips")),
                              models.stage_yellow(table(spark, root, "yellow_trips")),
                              models.dim_zones(table(spark, root, "taxi_zones")))
-    replace_table(fact, "fact_trips", run_dir(spark, "fact_trips"))
-    return stored_table(spark, "fact_trips")
+    loc = run_dir(spark, "fact_trips")
+    replace_table(fact, "fact_trips", loc)
+    return spark.read.parquet(loc)
 
 
 def build_fact_fhv_trips(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """The for-hire trip fact, written as table ``fact_fhv_trips``."""
     fact = models.fact_fhv_trips(models.stage_fhv(table(spark, root, "fhv_trips"), year),
                                  models.dim_zones(table(spark, root, "taxi_zones")))
-    replace_table(fact, "fact_fhv_trips", run_dir(spark, "fact_fhv_trips"))
-    return stored_table(spark, "fact_fhv_trips")
+    loc = run_dir(spark, "fact_fhv_trips")
+    replace_table(fact, "fact_fhv_trips", loc)
+    return spark.read.parquet(loc)
 
 
 def daily_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: daily revenue per pickup zone, stored as ``fact_daily_revenue`` by day."""
     rev = models.daily_zone_revenue(table(spark, root, "green_trips"),
                                     table(spark, root, "taxi_zones"))
-    write_partitioned(rev, run_dir(spark, "fact_daily_revenue"), "pickup_date",
-                      name="fact_daily_revenue")
-    return stored_table(spark, "fact_daily_revenue").select(*REVENUE_COLUMNS)
+    loc = run_dir(spark, "fact_daily_revenue")
+    write_partitioned(rev, loc, "pickup_date", name="fact_daily_revenue")
+    return spark.read.parquet(loc).select(*REVENUE_COLUMNS)
 
 
 # The declared data tests of every model: (model, test, column, accepted values).
@@ -351,7 +353,7 @@ def refresh_revenue_days(spark: SparkSession, lake: str, new_rows: DataFrame, zo
                      & (F.col(pickup) < F.date_add(F.lit(bounds["hi"]), 1).cast("timestamp_ntz")))
     fresh = models.daily_zone_revenue(restrict_to_days(raw, affected, pickup), zones, pickup)
     fresh = fresh.checkpoint(eager=True)
-    (fresh.repartition("pickup_date").write.mode("overwrite")
+    (fresh.repartition(writer_tasks(fresh), "pickup_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_date")
      .parquet(revenue_path))
     emptied = affected.join(fresh.select("pickup_date").distinct(), "pickup_date", "left_anti")
@@ -382,5 +384,5 @@ def refresh_daily_revenue_for_month(spark: SparkSession, root: str,
     write_partitioned(models.daily_zone_revenue(read_lake(spark, lake), zones),
                       revenue_path, "pickup_date", name="fact_daily_revenue")
     new_rows = green.filter(F.col("source_file") == source_file)
-    out = refresh_revenue_days(spark, lake, new_rows, zones, "fact_daily_revenue", revenue_path)
-    return out.select(*REVENUE_COLUMNS)
+    refresh_revenue_days(spark, lake, new_rows, zones, "fact_daily_revenue", revenue_path)
+    return spark.read.parquet(revenue_path).select(*REVENUE_COLUMNS)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from farebox.jobs.common import GREEN_OCTOBER_FILE, run_dir, table
 from farebox.plans import questions as q
-from farebox.sinks.lake import stored_table
 from farebox.streaming import runner
 from farebox.streaming.delivery import ensure_table, idempotent_jdbc_writer
 from farebox.streaming.topic import (
@@ -249,7 +248,7 @@ def _windowed_job(spark: SparkSession, root: str, job: str,
                                    aggregate, sink_name)
     spark.sql(f"DROP TABLE IF EXISTS {sink_name}")
     spark.catalog.createTable(sink_name, path=sink, source="parquet", schema=schema)
-    return stored_table(spark, sink_name)
+    return spark.read.schema(schema).parquet(sink)
 
 
 def stream_pickup_counts_tumbling(spark: SparkSession, root: str) -> DataFrame:

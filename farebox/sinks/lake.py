@@ -16,6 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def writer_tasks(df: DataFrame) -> int:
+    """Tasks for a partitioned write: the session's shuffle partition count.
+
+    An explicit count keeps adaptive execution from merging a small frame
+    into one task that would then write every partition folder alone.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_repartitioned(df: DataFrame, path: str, n: int = 4) -> None:
     """Overwrite ``path`` with ``n`` evenly sized Parquet files (round-robin)."""
     df.repartition(n).write.mode("overwrite").parquet(path)
@@ -62,7 +71,7 @@ def write_partitioned(df: DataFrame, path: str, by: str, name: str | None = None
     Meant for aggregates (a row per day and zone); raw trips use the lake
     writers, which do not gather a partition into one task.
     """
-    out = df.repartition(by)
+    out = df.repartition(writer_tasks(df), by)
     if name is not None:
         replace_table(out, name, path, partition_by=[by])
     else:
@@ -80,7 +89,7 @@ def write_clustered(df: DataFrame, path: str, day_of: str, cluster_by: Sequence[
     """
     keys = [day_col, *cluster_by, *tie_break]
     out = (df.withColumn(day_col, F.to_date(F.col(day_of)))
-           .repartitionByRange(*keys).sortWithinPartitions(*keys))
+           .repartitionByRange(writer_tasks(df), *keys).sortWithinPartitions(*keys))
     if name is not None:
         replace_table(out, name, path, partition_by=[day_col])
     else:

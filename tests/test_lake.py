@@ -64,3 +64,27 @@ def test_database_load_is_repeatable(spark, sf001):
     second = lake.load_green_month_to_database(spark, sf001, url=url, batch_size=100_000)
     assert second.count() == first > 0
     assert dict(second.dtypes)["lpep_pickup_datetime"] == "timestamp"
+
+
+def test_csv_months_land_in_the_lake(spark, sf001, scratch_dir):
+    from farebox.jobs.lake import write_monthly_csv
+    from farebox.plans.ingest import csv_months_to_lake
+    from farebox.schemas import FHV_TEXT_COLUMNS
+    fhv = spark.read.parquet(f"{sf001}/fhv_trips.parquet")
+    csv_root = f"{scratch_dir}/fhv_csv"
+    write_monthly_csv(fhv, csv_root, FHV_TEXT_COLUMNS)
+    periods = [(2019, 1), (2019, 8)]
+    # The writer names folders source_file=<file>; point the reader at them.
+    import farebox.sources.files as files
+    template = "{root}/source_file={service}_tripdata_{y:04d}-{m:02d}.csv.gz"
+    rows = files.scan_csv_months(spark, csv_root, "fhv", periods, template=template)
+    assert rows.count() == fhv.filter(fhv.source_file.isin(
+        "fhv_tripdata_2019-01.csv.gz", "fhv_tripdata_2019-08.csv.gz")).count()
+    assert {(r.year, r.month) for r in rows.select("year", "month").distinct().collect()} \
+        == set(periods)
+    lake = csv_months_to_lake(spark, csv_root, f"{scratch_dir}/lake", periods, template=template)
+    landed = spark.read.parquet(lake)
+    assert landed.count() == rows.count()
+    assert landed.filter("pulocationid IS NULL").count() == 0
+    with pytest.raises(Exception):
+        csv_months_to_lake(spark, csv_root, f"{scratch_dir}/lake", [(2031, 1)], template=template)
