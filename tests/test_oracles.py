@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.jobs import lake, models, quality, questions, streams, warehouse
+from farebox.jobs import demand, lake, models, quality, questions, streams, warehouse
 from tests.conftest import duck
 from tests.helpers import rows_of, sql_rows
 
@@ -65,6 +65,9 @@ CASES = {
     "stream_rejected_messages": (streams.stream_rejected_messages,
                                  streams.REJECTED_MESSAGES_SQL),
     "stream_long_trip_count": (streams.stream_long_trip_count, streams.LONG_TRIP_COUNTS_SQL),
+    "fhv_base_monthly_trips": (demand.fhv_base_monthly_trips, demand.FHV_BASE_MONTHLY_TRIPS_SQL),
+    "hourly_demand_profile": (demand.hourly_demand_profile, demand.HOURLY_DEMAND_PROFILE_SQL),
+    "payment_type_mix": (demand.payment_type_mix, demand.PAYMENT_TYPE_MIX_SQL),
 }
 
 # Streaming jobs whose every window closes equal the batch answer when all
