@@ -1,4 +1,4 @@
-"""The bucketed sessionizer against a brute-force reference on small rows."""
+"""The bucketed sessionizer against a brute-force computation on small rows."""
 
 from __future__ import annotations
 
