@@ -24,7 +24,6 @@ from farebox.streaming.topic import (
     publish_trips,
     read_message_stream,
     read_published,
-    rejected_messages,
 )
 from farebox.streaming.windows import (
     batch_session_pickup_counts,
@@ -201,19 +200,35 @@ def _stream_to_sink(spark: SparkSession, df: DataFrame, job: str, sink_name: str
                     output_mode: str = "append") -> DataFrame:
     loc = run_dir(spark, job)
     sink = f"{loc}/{sink_name}"
-    runner.run_available(df, f"{loc}/_checkpoint", sink, output_mode=output_mode)
+    q = runner.run_available(df, f"{loc}/_checkpoint", sink, output_mode=output_mode)
+    for p in q.recentProgress:
+        if p.observedMetrics:
+            log.info("%s batch %s: %s", job, p.batchId,
+                     {k: v.asDict() for k, v in p.observedMetrics.items()})
     return spark.read.schema(df.schema).parquet(sink)
 
 
+def counted_messages(messages: DataFrame) -> DataFrame:
+    """Classified messages with per-batch counts of all and rejected messages.
+
+    The counts are observed metrics of the streaming query's progress, so
+    rejections are counted while the stream runs, at no extra pass.
+    """
+    return classify_messages(messages).observe(
+        "messages", F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+
+
 def decode_trip_stream(spark: SparkSession, root: str) -> DataFrame:
     """Decode the topic as a stream from its earliest offset; valid messages only."""
-    return _stream_to_sink(spark, decode_trip_messages(_topic_stream(spark, root)),
-                           "decode_stream", "decoded").select(*DECODED_COLUMNS)
+    valid = counted_messages(_topic_stream(spark, root)).filter(F.col("reason").isNull())
+    return _stream_to_sink(spark, valid.select(*DECODED_COLUMNS), "decode_stream", "decoded")
 
 
 def stream_rejected_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages that cannot be windowed, with the reason, collected while streaming."""
-    return _stream_to_sink(spark, rejected_messages(_topic_stream(spark, root)),
+    rejected = counted_messages(_topic_stream(spark, root)).filter(F.col("reason").isNotNull())
+    return _stream_to_sink(spark, rejected.select("msg_offset", "reason", "value"),
                            "rejected_stream", "rejected_messages")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.jobs import demand, lake, models, quality, questions, streams, warehouse
+from farebox.jobs import demand, lake, models, quality, questions, reports, streams, warehouse
 from tests.conftest import duck
 from tests.helpers import rows_of, sql_rows
 
@@ -68,6 +68,10 @@ CASES = {
     "fhv_base_monthly_trips": (demand.fhv_base_monthly_trips, demand.FHV_BASE_MONTHLY_TRIPS_SQL),
     "hourly_demand_profile": (demand.hourly_demand_profile, demand.HOURLY_DEMAND_PROFILE_SQL),
     "payment_type_mix": (demand.payment_type_mix, demand.PAYMENT_TYPE_MIX_SQL),
+    "yellow_month_batch_report": (reports.yellow_month_batch_report,
+                                  reports.YELLOW_MONTH_REPORT_SQL),
+    "green_month_warehouse_report": (reports.green_month_warehouse_report,
+                                     reports.GREEN_MONTH_REPORT_SQL),
 }
 
 # Streaming jobs whose every window closes equal the batch answer when all
