@@ -12,12 +12,14 @@ from farebox.plans.warehouse import (
     build_models,
     days_of,
     land_months,
+    months_holding,
     read_lake,
     restrict_to_days,
     with_file_month,
+    write_day_index,
 )
 from farebox.schemas import STAGED_FHV, STAGED_GREEN, STAGED_YELLOW
-from farebox.sinks.lake import create_view, replace_table, stored_table, write_partitioned, writer_tasks
+from farebox.sinks.lake import create_view, replace_table, write_partitioned, writer_tasks
 
 REVENUE_COLUMNS = ["pickup_date", "Borough", "Zone", "daily_revenue", "total_distance", "trip_count"]
 
@@ -329,28 +331,33 @@ def service_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                                 frames["stg_fhv_tripdata"], frames["fact_fhv_trips"])))
 
 
-def refresh_revenue_days(spark: SparkSession, lake: str, new_rows: DataFrame, zones: DataFrame,
-                         revenue_table: str, revenue_path: str,
-                         pickup: str = "lpep_pickup_datetime") -> DataFrame:
+def refresh_revenue_days(spark: SparkSession, lake: str, day_index: str, new_rows: DataFrame,
+                         zones: DataFrame, revenue_table: str, revenue_path: str,
+                         pickup: str = "lpep_pickup_datetime") -> None:
     """Reload one month into the raw lake and rewrite only the affected revenue days.
 
-    Affected days are the pickup dates of the month's old rows (taken before
-    the reload, and checkpointed) and of its new rows. Each affected day is
-    recomputed from every raw row of that day, whatever its file, and only
-    those day partitions are overwritten; a day left without rows is
-    overwritten with nothing. Other partitions are not touched.
+    Affected days are the pickup dates of the month's old rows (read from
+    the day index before the reload) and of its new rows. Each affected day
+    is recomputed from every raw row of that day, whatever its file: the day
+    index names the months holding those days, so only those month
+    partitions are read. Only the affected day partitions are overwritten;
+    a day left without rows is overwritten with nothing.
     """
     month = with_file_month(new_rows).select("year", "month").distinct()
-    old = read_lake(spark, lake).join(month, ["year", "month"], "left_semi")
-    old_days = days_of(old, pickup).checkpoint(eager=True)
+    old_days = (spark.read.parquet(day_index).join(month, ["year", "month"], "left_semi")
+                .select("pickup_date").distinct().checkpoint(eager=True))
     land_months(new_rows, lake, keep_source_file=True)
+    write_day_index(new_rows, day_index, pickup)
     affected = old_days.unionByName(days_of(new_rows, pickup)).distinct().checkpoint(eager=True)
-    bounds = affected.agg(F.min("pickup_date").alias("lo"), F.max("pickup_date").alias("hi")).first()
-    if bounds["lo"] is None:
-        return stored_table(spark, revenue_table)
+    months = months_holding(spark, day_index, affected)
+    if not months:
+        return
     raw = read_lake(spark, lake)
-    raw = raw.filter((F.col(pickup) >= F.lit(bounds["lo"]).cast("timestamp_ntz"))
-                     & (F.col(pickup) < F.date_add(F.lit(bounds["hi"]), 1).cast("timestamp_ntz")))
+    in_months = None
+    for y, m in months:
+        cond = (F.col("year") == y) & (F.col("month") == m)
+        in_months = cond if in_months is None else in_months | cond
+    raw = raw.filter(in_months)
     fresh = models.daily_zone_revenue(restrict_to_days(raw, affected, pickup), zones, pickup)
     fresh = fresh.checkpoint(eager=True)
     (fresh.repartition(writer_tasks(fresh), "pickup_date").write.mode("overwrite")
@@ -365,7 +372,6 @@ def refresh_revenue_days(spark: SparkSession, lake: str, new_rows: DataFrame, zo
                   f"SELECT {measures} WHERE false")
     spark.catalog.recoverPartitions(revenue_table)
     spark.catalog.refreshTable(revenue_table)
-    return stored_table(spark, revenue_table)
 
 
 def refresh_daily_revenue_for_month(spark: SparkSession, root: str,
@@ -380,9 +386,12 @@ def refresh_daily_revenue_for_month(spark: SparkSession, root: str,
     green = table(spark, root, "green_trips")
     zones = table(spark, root, "taxi_zones")
     lake = land_months(green, f"{loc}/lake/green", keep_source_file=True)
+    day_index = f"{loc}/lake/green_pickup_days"
+    write_day_index(read_lake(spark, lake), day_index, "lpep_pickup_datetime")
     revenue_path = f"{loc}/fact_daily_revenue"
     write_partitioned(models.daily_zone_revenue(read_lake(spark, lake), zones),
                       revenue_path, "pickup_date", name="fact_daily_revenue")
     new_rows = green.filter(F.col("source_file") == source_file)
-    refresh_revenue_days(spark, lake, new_rows, zones, "fact_daily_revenue", revenue_path)
+    refresh_revenue_days(spark, lake, day_index, new_rows, zones, "fact_daily_revenue",
+                         revenue_path)
     return spark.read.parquet(revenue_path).select(*REVENUE_COLUMNS)

@@ -98,6 +98,28 @@ def build_models(spark: SparkSession, green: DataFrame, yellow: DataFrame, fhv:
     return out
 
 
+def write_day_index(rows: DataFrame, path: str, pickup: str) -> None:
+    """Record which pickup dates each landed month holds, replacing those months.
+
+    The index is tiny (a row per month and day) and lets a refresh read only
+    the months that hold a given day instead of scanning the whole lake.
+    """
+    index = (with_file_month(rows) if "year" not in rows.columns else rows) \
+        .select("year", "month", F.to_date(pickup).alias("pickup_date")).distinct()
+    replace_period(index, path)
+
+
+def months_holding(spark: SparkSession, index_path: str, days: DataFrame) -> list[tuple[int, int]]:
+    """The (year, month) partitions whose rows include any of ``days``.
+
+    The answer is bounded by the number of landed months, so it is brought
+    to the driver and used as a partition filter.
+    """
+    index = spark.read.parquet(index_path)
+    hit = index.join(sized_broadcast(days), "pickup_date", "left_semi")
+    return [(r["year"], r["month"]) for r in hit.select("year", "month").distinct().collect()]
+
+
 def days_of(df: DataFrame, pickup: str) -> DataFrame:
     """Distinct pickup dates of a frame."""
     return df.select(F.to_date(pickup).alias("pickup_date")).distinct()

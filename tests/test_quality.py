@@ -37,3 +37,13 @@ def test_profile_counts_nulls_not_nans(spark):
     df = spark.createDataFrame([(float("nan"), None), (None, "x")], "d double, s string")
     rows = [tuple(r) for r in profile_columns(df).collect()]
     assert rows == [(1, "d", "double", 1), (2, "s", "string", 1)]
+
+
+def test_reconcile_reports_missing_and_short_periods(spark):
+    from farebox.operators.quality import reconcile_load
+    expected = spark.createDataFrame([(2019, 1), (2019, 2), (2019, 3)], "year int, month int")
+    source = spark.createDataFrame([(2019, 1), (2019, 1), (2019, 2)], "year int, month int")
+    target = spark.createDataFrame([(2019, 1), (2019, 1), (2019, 4)], "year int, month int")
+    rows = sorted(tuple(r) for r in reconcile_load(expected, source, target).collect())
+    assert rows == [(2019, 1, 2, 2, "loaded"), (2019, 2, 1, 0, "loaded"),
+                    (2019, 3, 0, 0, "missing")]

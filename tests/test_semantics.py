@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import pathlib
 
 import pytest
 
@@ -150,3 +151,42 @@ def test_cross_service_collision(spark, tiny_root):
     rows = quality.cross_service_key_collisions(spark, tiny_root).collect()
     assert [(r["vendor_id"], r["pickup_datetime"], r["green_rows"], r["yellow_rows"])
             for r in rows] == [(1, D(2024, 3, 5, 7), 1, 1)]
+
+
+def test_refresh_rewrites_only_affected_days_and_empties_vanished_ones(spark, tiny_root,
+                                                                       scratch_dir):
+    from pyspark.sql import functions as F
+
+    from farebox.jobs.models import REVENUE_COLUMNS, refresh_revenue_days
+    from farebox.plans import models as m
+    from farebox.plans.warehouse import land_months, read_lake, write_day_index
+    from farebox.sinks.lake import write_partitioned
+    from tests.helpers import rows_of
+
+    loc = f"{scratch_dir}/refresh"
+    g = spark.read.parquet(f"{tiny_root}/green_trips.parquet")
+    z = spark.read.parquet(f"{tiny_root}/taxi_zones.parquet")
+    lake = land_months(g, f"{loc}/lake", keep_source_file=True)
+    index = f"{loc}/days"
+    write_day_index(read_lake(spark, lake), index, "lpep_pickup_datetime")
+    revenue = f"{loc}/revenue"
+    write_partitioned(m.daily_zone_revenue(read_lake(spark, lake), z), revenue, "pickup_date",
+                      name="tiny_daily_revenue")
+    untouched = {p.name for p in pathlib.Path(revenue).iterdir()
+                 if p.name.startswith("pickup_date=2024")}
+    before = {n: sorted(f.stat().st_mtime_ns for f in (pathlib.Path(revenue) / n)
+                        .iterdir()) for n in untouched}
+    # The reloaded November file lost its 30 November trip and gained one on 5 November.
+    nov = g.filter(F.col("source_file") == "green_tripdata_2025-11.parquet")
+    new = nov.filter(F.to_date("lpep_pickup_datetime") != F.lit("2025-11-30").cast("date")) \
+        .unionByName(nov.limit(1).withColumn(
+            "lpep_pickup_datetime", F.lit("2025-11-05 07:00:00").cast("timestamp_ntz")))
+    refresh_revenue_days(spark, lake, index, new, z, "tiny_daily_revenue", revenue)
+    after_raw = g.filter(F.col("source_file") != "green_tripdata_2025-11.parquet").unionByName(new)
+    expected = m.daily_zone_revenue(after_raw, z)
+    got = spark.read.parquet(revenue).select(*REVENUE_COLUMNS)
+    assert rows_of(got) == rows_of(expected.select(*REVENUE_COLUMNS))
+    for n in untouched:
+        now = sorted(f.stat().st_mtime_ns for f in (pathlib.Path(revenue) / n)
+                     .iterdir())
+        assert now == before[n]
