@@ -10,6 +10,7 @@ no column values.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,24 +78,30 @@ def build_yellow_tables(spark: SparkSession, raw: DataFrame, files: Sequence[str
 
 def build_models(spark: SparkSession, green: DataFrame, yellow: DataFrame, fhv: DataFrame,
                  zones: DataFrame, location: str, fhv_year: int = 2019) -> dict[str, DataFrame]:
-    """Store every staging and core model once, in dependency order.
+    """Store every staging and core model once, level by level.
 
-    Each model is written before the next reads it, which cuts the lineage:
-    the facts read the stored staging output rather than recomputing it.
+    Models of one level do not depend on each other, so their writes are
+    submitted together and Spark runs the jobs side by side; each model is
+    stored before the next level reads it, which cuts the lineage: the facts
+    read the stored staging output rather than recomputing it.
     """
-    def store(name: str, df: DataFrame) -> DataFrame:
-        replace_table(df, name, f"{location}/{name}")
-        return stored_table(spark, name)
-
-    out: dict[str, DataFrame] = {}
-    out["stg_green_tripdata"] = store("stg_green_tripdata", models.stage_green(green))
-    out["stg_yellow_tripdata"] = store("stg_yellow_tripdata", models.stage_yellow(yellow))
-    out["stg_fhv_tripdata"] = store("stg_fhv_tripdata", models.stage_fhv(fhv, fhv_year))
-    out["dim_zones"] = store("dim_zones", models.dim_zones(zones))
-    out["fact_trips"] = store("fact_trips", models.fact_trips(
-        out["stg_green_tripdata"], out["stg_yellow_tripdata"], out["dim_zones"]))
-    out["fact_fhv_trips"] = store("fact_fhv_trips", models.fact_fhv_trips(
-        out["stg_fhv_tripdata"], out["dim_zones"]))
+    def store(level: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            list(pool.map(lambda kv: replace_table(kv[1], kv[0], f"{location}/{kv[0]}"),
+                          level.items()))
+        return {name: stored_table(spark, name) for name in level}
+
+    out = store({
+        "stg_green_tripdata": models.stage_green(green),
+        "stg_yellow_tripdata": models.stage_yellow(yellow),
+        "stg_fhv_tripdata": models.stage_fhv(fhv, fhv_year),
+        "dim_zones": models.dim_zones(zones),
+    })
+    out.update(store({
+        "fact_trips": models.fact_trips(out["stg_green_tripdata"], out["stg_yellow_tripdata"],
+                                        out["dim_zones"]),
+        "fact_fhv_trips": models.fact_fhv_trips(out["stg_fhv_tripdata"], out["dim_zones"]),
+    }))
     return out
 
 
