@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farebox.jobs.common import YELLOW_HALF_YEAR_FILES, of_files, run_dir, table
 from farebox.plans import questions as q
 from farebox.plans.warehouse import build_yellow_tables, land_months, read_lake
+from farebox.sinks.lake import write_clustered
 
 _FILES = ", ".join(f"'{f}'" for f in YELLOW_HALF_YEAR_FILES)
 _HALF_YEAR = f"(SELECT * FROM yellow_trips WHERE source_file IN ({_FILES}))"
@@ -95,9 +96,11 @@ def partitioned_half_year(spark: SparkSession, root: str, job: str) -> dict[str,
 def vendors_in_dropoff_range(spark: SparkSession, root: str, lo: str = "2024-03-01",
                              hi: str = "2024-03-15") -> DataFrame:
     """Distinct vendors with drop-off in ``[lo, hi]``, reading only those day partitions."""
-    tables = partitioned_half_year(spark, root, "vendors_in_range")
-    return q.vendors_in_dropoff_range(tables["yellow_tripdata_partitioned_clustered"], lo, hi,
-                                      day_col="dropoff_day")
+    raw = of_files(table(spark, root, "yellow_trips"), YELLOW_HALF_YEAR_FILES)
+    path = f"{run_dir(spark, 'vendors_in_range')}/partitioned"
+    write_clustered(raw, path, "tpep_dropoff_datetime", ["VendorID"], day_col="dropoff_day",
+                    tie_break=["tpep_pickup_datetime"])
+    return q.vendors_in_dropoff_range(spark.read.parquet(path), lo, hi, day_col="dropoff_day")
 
 
 def build_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:

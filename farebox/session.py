@@ -25,6 +25,11 @@ def configure(spark: SparkSession) -> SparkSession:
     # Merge session windows inside each input partition before the shuffle,
     # so a busy pickup location reaches the state store as a few sessions.
     spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    # List partition folders with at most one task per core: a day-partitioned
+    # table has hundreds of folders, and a task per folder costs more than
+    # the listing itself.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                   str(spark.sparkContext.defaultParallelism))
     return spark
 
 
