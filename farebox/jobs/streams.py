@@ -3,6 +3,7 @@
 The topic is the ``trip_messages`` table, read as a file stream from its
 earliest message. Streaming jobs write checkpointed append-mode sinks and
 are closed with an end-of-stream marker so that every window is emitted.
+``max_files_per_trigger`` bounds each micro-batch on a topic of many files.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.jobs.common import GREEN_OCTOBER_FILE, run_dir, table
+from farebox.jobs.lake import in_process_database_url
 from farebox.plans import questions as q
+from farebox.sources.jdbc import scan_jdbc
 from farebox.streaming import runner
 from farebox.streaming.delivery import ensure_table, idempotent_jdbc_writer
 from farebox.streaming.topic import (
@@ -257,28 +260,36 @@ def run_windowed(spark: SparkSession, topic_folder: str, topic_glob: str, locati
 
 
 def _windowed_job(spark: SparkSession, root: str, job: str,
-                  aggregate: Callable[[DataFrame], DataFrame], sink_name: str) -> DataFrame:
+                  aggregate: Callable[[DataFrame], DataFrame], sink_name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     loc = run_dir(spark, job)
     sink, schema, _ = run_windowed(spark, root.rstrip("/"), f"{TOPIC}.parquet", loc,
-                                   aggregate, sink_name)
+                                   aggregate, sink_name,
+                                   max_files_per_trigger=max_files_per_trigger)
     spark.sql(f"DROP TABLE IF EXISTS {sink_name}")
     spark.catalog.createTable(sink_name, path=sink, source="parquet", schema=schema)
     return spark.read.schema(schema).parquet(sink)
 
 
-def stream_pickup_counts_tumbling(spark: SparkSession, root: str) -> DataFrame:
+def stream_pickup_counts_tumbling(spark: SparkSession, root: str,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """5-minute pickup counts of the stream, appended to ``pickup_location_counts``."""
-    return _windowed_job(spark, root, "tumbling", tumbling_pickup_counts, "pickup_location_counts")
+    return _windowed_job(spark, root, "tumbling", tumbling_pickup_counts, "pickup_location_counts",
+                         max_files_per_trigger)
 
 
-def stream_pickup_sessions(spark: SparkSession, root: str) -> DataFrame:
+def stream_pickup_sessions(spark: SparkSession, root: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-location 5-minute-gap sessions of the stream, appended to ``session_window_counts``."""
-    return _windowed_job(spark, root, "sessions", session_pickup_counts, "session_window_counts")
+    return _windowed_job(spark, root, "sessions", session_pickup_counts, "session_window_counts",
+                         max_files_per_trigger)
 
 
-def stream_hourly_tips(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_tips(spark: SparkSession, root: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly tip totals of the stream, appended to ``hourly_tip_amounts``."""
-    return _windowed_job(spark, root, "hourly_tips", hourly_tip_totals, "hourly_tip_amounts")
+    return _windowed_job(spark, root, "hourly_tips", hourly_tip_totals, "hourly_tip_amounts",
+                         max_files_per_trigger)
 
 
 def stream_long_trip_count(spark: SparkSession, root: str, over: float = 5.0) -> DataFrame:
@@ -303,7 +314,6 @@ def stream_windows_to_database(spark: SparkSession, root: str, url: str | None =
     is used. Restarting from the checkpoint or replaying a batch inserts no
     window twice.
     """
-    from farebox.jobs.lake import in_process_database_url
     url = url or in_process_database_url()
     loc = run_dir(spark, "to_database")
     schema_df = tumbling_pickup_counts(decode_trip_messages(table(spark, root, TOPIC))).limit(0)
@@ -311,7 +321,6 @@ def stream_windows_to_database(spark: SparkSession, root: str, url: str | None =
     writer = idempotent_jdbc_writer(url, target, ["window_start", "PULocationID"], "window_start")
     run_windowed(spark, root.rstrip("/"), f"{TOPIC}.parquet", loc, tumbling_pickup_counts,
                  target, foreach_batch=writer)
-    from farebox.sources.jdbc import scan_jdbc
     return scan_jdbc(spark, url, target)
 
 
@@ -327,7 +336,8 @@ def stream_late_row_count(spark: SparkSession, root: str) -> DataFrame:
                       ("hourly_tips", hourly_tip_totals)):
         loc = run_dir(spark, f"late_{name}")
         _, _, runs = run_windowed(spark, root.rstrip("/"), f"{TOPIC}.parquet", loc, agg, "out")
-        inputs = sum(int(p.numInputRows) for r in runs for p in r.recentProgress)
+        inputs = sum(int(src.numInputRows) for r in runs for p in r.recentProgress
+                     for src in p.sources if "/control" not in src.description)
         rows.append((name, inputs, sum(runner.late_rows(r) for r in runs)))
     return spark.createDataFrame(rows, "aggregation string, input_rows long, late_rows long")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
