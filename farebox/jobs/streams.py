@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from farebox.jobs.common import GREEN_OCTOBER_FILE, run_dir, table
 from farebox.jobs.lake import in_process_database_url
 from farebox.plans import questions as q
+from farebox.sources.catalog import external_table
 from farebox.sources.jdbc import scan_jdbc
 from farebox.streaming import runner
 from farebox.streaming.delivery import ensure_table, idempotent_jdbc_writer
@@ -266,8 +267,7 @@ def _windowed_job(spark: SparkSession, root: str, job: str,
     sink, schema, _ = run_windowed(spark, root.rstrip("/"), f"{TOPIC}.parquet", loc,
                                    aggregate, sink_name,
                                    max_files_per_trigger=max_files_per_trigger)
-    spark.sql(f"DROP TABLE IF EXISTS {sink_name}")
-    spark.catalog.createTable(sink_name, path=sink, source="parquet", schema=schema)
+    external_table(spark, sink_name, sink, schema=schema)
     return spark.read.schema(schema).parquet(sink)
 
 

@@ -19,6 +19,7 @@ from farebox.functions.scalar import file_period
 from farebox.operators.relational import sized_broadcast
 from farebox.plans import models
 from farebox.sinks.lake import replace_period, replace_table, stored_table, write_clustered
+from farebox.sources.catalog import external_table
 
 MODEL_NAMES = ("stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata",
                "dim_zones", "fact_trips", "fact_fhv_trips")
@@ -61,10 +62,7 @@ def build_yellow_tables(spark: SparkSession, raw: DataFrame, files: Sequence[str
       drop-off day and sorted by vendor within each day.
     """
     lake = land_months(raw, f"{location}/lake/yellow", files, keep_source_file=True)
-    spark.sql("DROP TABLE IF EXISTS external_yellow_tripdata")
-    spark.catalog.createTable("external_yellow_tripdata", path=lake, source="parquet")
-    spark.catalog.recoverPartitions("external_yellow_tripdata")
-    ext = stored_table(spark, "external_yellow_tripdata")
+    ext = external_table(spark, "external_yellow_tripdata", lake, partitioned=True)
     replace_table(ext, "yellow_tripdata_non_partitioned", f"{location}/native")
     write_clustered(ext, f"{location}/partitioned", "tpep_dropoff_datetime", ["VendorID"],
                     day_col="dropoff_day", name="yellow_tripdata_partitioned_clustered",

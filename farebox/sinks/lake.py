@@ -54,7 +54,17 @@ def append_table(df: DataFrame, name: str, path: str | None = None) -> None:
 
 def replace_table(df: DataFrame, name: str, path: str | None = None,
                   partition_by: Sequence[str] = ()) -> None:
-    """Full refresh of a catalog table."""
+    """Full refresh of a catalog table stored at ``path``.
+
+    Tables this library writes are external (they live at a given path). A
+    managed table of the same name is refused rather than overwritten, as
+    that would delete files the library did not write.
+    """
+    spark = df.sparkSession
+    if path is not None and spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table; not replacing it")
     w = df.write.mode("overwrite").format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)

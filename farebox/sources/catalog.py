@@ -7,12 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.sinks.lake import stored_table
 
 
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Drop a table that only points at files; a managed table is refused,
+    since dropping it would delete data this library did not write."""
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind not in ("EXTERNAL", "TEMPORARY", "VIEW"):
+        raise ValueError(f"{name} is a {kind.lower()} table; not replacing it")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def external_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
-                   replace: bool = True, partitioned: bool = False) -> DataFrame:
+                   replace: bool = True, partitioned: bool = False, schema=None) -> DataFrame:
     """Expose files in place as a catalog table; dropping it keeps the files."""
     if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source=fmt)
+        drop_external_table(spark, name)
+    spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
     if partitioned:
         spark.catalog.recoverPartitions(name)
     return stored_table(spark, name)

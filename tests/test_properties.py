@@ -54,3 +54,23 @@ def test_published_messages_write_every_field(spark, sf001):
         assert list(json.loads(t)) == topic.PUBLISHED_FIELDS
     assert any("null" in t for t in texts)
     assert streams.publish_trips_to_topic(spark, sf001).count() == g.count()
+
+
+def test_a_managed_table_is_never_dropped_for_an_external_one(spark):
+    import pytest
+
+    from farebox.sources.catalog import external_table
+    spark.range(3).write.mode("overwrite").saveAsTable("kept_managed_table")
+    with pytest.raises(ValueError):
+        external_table(spark, "kept_managed_table", "/nonexistent")
+    assert spark.table("kept_managed_table").count() == 3
+
+
+def test_a_managed_table_is_never_replaced_by_a_stored_model(spark):
+    import pytest
+
+    from farebox.sinks.lake import replace_table
+    spark.range(2).write.mode("overwrite").saveAsTable("kept_managed_model")
+    with pytest.raises(ValueError):
+        replace_table(spark.range(5), "kept_managed_model", "/tmp/never-written")
+    assert spark.table("kept_managed_model").count() == 2
