@@ -242,9 +242,12 @@ def run_windowed(spark: SparkSession, topic_folder: str, topic_glob: str, locati
     """Run a watermarked window aggregation over a topic folder into an append sink.
 
     Rerunning with the same ``location`` resumes from its checkpoint. With
-    ``close`` the run is followed by the end-of-stream marker and a final
-    run, which emits every remaining window. Returns the sink path and the
-    streaming queries that ran.
+    ``close`` every remaining window is emitted at the end: the end-of-stream
+    marker follows the topic. When micro-batches are unbounded the marker is
+    written first and read in the same batch as the rest of the topic, so
+    one run suffices (rows are filtered by the watermark of earlier batches,
+    as they would be with the marker in a batch of its own). Returns the sink
+    path, the result schema and the streaming queries that ran.
     """
     control = f"{location}/control"
     runner.create_control_source(spark, control)
@@ -253,8 +256,11 @@ def run_windowed(spark: SparkSession, topic_folder: str, topic_glob: str, locati
     agg = aggregate(events)
     sink = f"{location}/{sink_name}"
     ck = f"{location}/_checkpoint"
+    one_batch = close and max_files_per_trigger is None
+    if one_batch:
+        runner.close(spark, control)
     runs = [runner.run_available(agg, ck, sink, foreach_batch=foreach_batch)]
-    if close:
+    if close and not one_batch:
         runner.close(spark, control)
         runs.append(runner.run_available(agg, ck, sink, foreach_batch=foreach_batch))
     return sink, agg.schema, runs
