@@ -22,6 +22,9 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    # Store timestamps as INT64 microseconds: unlike the INT96 default they
+    # keep min/max statistics, so time filters skip Parquet row groups.
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     # Merge session windows inside each input partition before the shuffle,
     # so a busy pickup location reaches the state store as a few sessions.
     spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")

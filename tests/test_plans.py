@@ -64,3 +64,15 @@ def test_no_python_evaluation(spark, sf001, name):
     p = plan(job(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in p
+
+
+def test_stored_fact_times_allow_row_group_skipping(spark, sf001, scratch_dir):
+    import pyarrow.parquet as pq
+    import glob
+    fact = models.build_fact_trips(spark, sf001)
+    path = f"{scratch_dir}/fact_copy"
+    fact.write.mode("overwrite").parquet(path)
+    meta = pq.ParquetFile(glob.glob(f"{path}/*.parquet")[0]).metadata
+    col = [meta.row_group(0).column(i) for i in range(meta.num_columns)
+           if meta.row_group(0).column(i).path_in_schema == "pickup_datetime"][0]
+    assert col.physical_type == "INT64" and col.statistics.has_min_max
