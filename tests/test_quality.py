@@ -47,3 +47,10 @@ def test_reconcile_reports_missing_and_short_periods(spark):
     rows = sorted(tuple(r) for r in reconcile_load(expected, source, target).collect())
     assert rows == [(2019, 1, 2, 2, "loaded"), (2019, 2, 1, 0, "loaded"),
                     (2019, 3, 0, 0, "missing")]
+
+
+def test_profile_handles_awkward_column_names(spark):
+    # Made-up column names with a quote, a blank and a dot.
+    df = spark.createDataFrame([(None, 1, "x")], "`it's` string, `a b` int, `c.d` string")
+    rows = [tuple(r) for r in profile_columns(df).collect()]
+    assert rows == [(1, "it's", "string", 1), (2, "a b", "int", 0), (3, "c.d", "string", 0)]
