@@ -337,7 +337,8 @@ def refresh_revenue_days(spark: SparkSession, lake: str, day_index: str, new_row
     """Reload one month into the raw lake and rewrite only the affected revenue days.
 
     Affected days are the pickup dates of the month's old rows (read from
-    the day index before the reload) and of its new rows. Each affected day
+    the day index, which is updated only once the refresh is done, so a
+    rerun after a failure finds them again) and of its new rows. Each affected day
     is recomputed from every raw row of that day, whatever its file: the day
     index names the months holding those days, so only those month
     partitions are read. Only the affected day partitions are overwritten;
@@ -347,11 +348,9 @@ def refresh_revenue_days(spark: SparkSession, lake: str, day_index: str, new_row
     old_days = (spark.read.parquet(day_index).join(month, ["year", "month"], "left_semi")
                 .select("pickup_date").distinct().checkpoint(eager=True))
     land_months(new_rows, lake, keep_source_file=True)
-    write_day_index(new_rows, day_index, pickup)
     affected = old_days.unionByName(days_of(new_rows, pickup)).distinct().checkpoint(eager=True)
-    months = months_holding(spark, day_index, affected)
-    if not months:
-        return
+    reloaded = [(r["year"], r["month"]) for r in month.collect()]
+    months = sorted(set(months_holding(spark, day_index, affected)) | set(reloaded))
     raw = read_lake(spark, lake)
     in_months = None
     for y, m in months:
@@ -372,6 +371,8 @@ def refresh_revenue_days(spark: SparkSession, lake: str, day_index: str, new_row
                   f"SELECT {measures} WHERE false")
     spark.catalog.recoverPartitions(revenue_table)
     spark.catalog.refreshTable(revenue_table)
+    # Last: a run that fails before this point finds the old days again.
+    write_day_index(new_rows, day_index, pickup)
 
 
 def refresh_daily_revenue_for_month(spark: SparkSession, root: str,

@@ -182,6 +182,8 @@ def test_refresh_rewrites_only_affected_days_and_empties_vanished_ones(spark, ti
         .unionByName(nov.limit(1).withColumn(
             "lpep_pickup_datetime", F.lit("2025-11-05 07:00:00").cast("timestamp_ntz")))
     refresh_revenue_days(spark, lake, index, new, z, "tiny_daily_revenue", revenue)
+    # Running the same reload again (as after a failed attempt) changes nothing.
+    refresh_revenue_days(spark, lake, index, new, z, "tiny_daily_revenue", revenue)
     after_raw = g.filter(F.col("source_file") != "green_tripdata_2025-11.parquet").unionByName(new)
     expected = m.daily_zone_revenue(after_raw, z)
     got = spark.read.parquet(revenue).select(*REVENUE_COLUMNS)
