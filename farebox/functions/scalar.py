@@ -21,9 +21,9 @@ def _col(c: str | Column) -> Column:
 
 
 def surrogate_key(*cols: str | Column) -> Column:
-    """A deterministic string key: md5 of the parts joined by ``-``.
+    """A deterministic string key: md5 of the parts' text joined by ``-``.
 
-    Timestamps are rendered in the wire format so the key depends on the
+    Callers pass times formatted to the second, so the key depends on the
     wall-clock second only; NULL parts hash as a fixed marker.
     """
     parts = []

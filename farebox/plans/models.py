@@ -4,7 +4,9 @@ Staging types, renames and deduplicates each service; the core layer adds
 the zone dimension and the trip facts. Every model is a function from
 frames to a frame, so a fact table is one Catalyst plan: the staging
 dedupes shuffle on the trip key, the zone joins are broadcasts of a
-size-checked dimension, and the fact dedupe shuffles on the trip key again.
+size-checked dimension, and the fact dedupe runs on the partitioning the
+staging left (the union and the broadcast joins keep it), without another
+shuffle.
 """
 
 from __future__ import annotations
