@@ -3,12 +3,20 @@
 A session of one key is a maximal run of events in which each event follows
 the previous one by at most ``gap``. A plain ``lag`` over a window
 partitioned by the key would send every event of a hot key to one task.
-Instead events are cut into segments inside (key, time bucket) partitions,
-which spreads a hot key over as many tasks as it has buckets; then the few
-segments per key are merged across bucket edges by a second, small window.
+Instead:
+
+1. events are counted per (key, event time), combined in each task before
+   the shuffle, so repeated or simultaneous events of a hot key travel as
+   one weighted row; a time bucket then holds at most one row per distinct
+   instant, however many events share it;
+2. the weighted instants are cut into segments inside (key, time bucket)
+   partitions, which spreads a hot key over as many tasks as it has
+   buckets;
+3. the few segments per key are merged across bucket edges by a second,
+   small window.
 
 The segment frame is grouped on columns that include the bucket keys, so it
-reuses the first shuffle's partitioning: events are shuffled exactly once.
+reuses the bucket shuffle's partitioning.
 """
 
 from __future__ import annotations
@@ -33,6 +41,7 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
     width = int(bucket_seconds) * 1_000_000
     ev = (df.select(F.col(key).alias("_k"), F.unix_micros(F.col(ts)).alias("_t"))
           .filter(F.col("_t").isNotNull())
+          .groupBy("_k", "_t").agg(F.count(F.lit(1)).alias("_w"))
           .withColumn("_b", F.floor(F.col("_t") / F.lit(width))))
 
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_t")
@@ -41,7 +50,7 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
                            F.lit(False)).cast("int"))
     ev = ev.withColumn("_seg", F.sum("_new").over(in_bucket.rowsBetween(_UNBOUNDED, _CURRENT)))
     seg = ev.groupBy("_k", "_b", "_seg").agg(
-        F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+        F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.sum("_w").alias("_n"))
 
     per_key = Window.partitionBy("_k").orderBy("_lo")
     seg = seg.withColumn("_prev_hi", F.max("_hi").over(per_key.rowsBetween(_UNBOUNDED, -1)))
