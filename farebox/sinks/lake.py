@@ -93,13 +93,17 @@ def write_clustered(df: DataFrame, path: str, day_of: str, cluster_by: Sequence[
                     tie_break: Sequence[str] = ()) -> None:
     """Partition by the calendar day of ``day_of``, clustered by ``cluster_by``.
 
-    Rows are range-partitioned on (day, cluster columns, tie-breaks) and
-    sorted within each task, so a large day spreads over several tasks
-    while every file holds one contiguous, sorted range of the cluster key.
+    Rows are range-partitioned on (day, cluster columns, tie-breaks, a row
+    id) and sorted within each task, so a large day spreads over several
+    tasks while every file holds one contiguous, sorted range of the cluster
+    key. The row id (stable for a given input) lets even a run of identical
+    rows split across neighbouring files.
     """
-    keys = [day_col, *cluster_by, *tie_break]
+    keys = [day_col, *cluster_by, *tie_break, "_row"]
     out = (df.withColumn(day_col, F.to_date(F.col(day_of)))
-           .repartitionByRange(writer_tasks(df), *keys).sortWithinPartitions(*keys))
+           .withColumn("_row", F.monotonically_increasing_id())
+           .repartitionByRange(writer_tasks(df), *keys).sortWithinPartitions(*keys)
+           .drop("_row"))
     if name is not None:
         replace_table(out, name, path, partition_by=[day_col])
     else:

@@ -88,3 +88,23 @@ def test_csv_months_land_in_the_lake(spark, sf001, scratch_dir):
     assert landed.filter("pulocationid IS NULL").count() == 0
     with pytest.raises(Exception):
         csv_months_to_lake(spark, csv_root, f"{scratch_dir}/lake", [(2031, 1)], template=template)
+
+
+def test_clustered_days_split_a_run_of_identical_rows(spark, scratch_dir):
+    import datetime as dt
+    from farebox.sinks.lake import write_clustered
+    # Made-up rows: one trip copied 4,000 times plus a few others on the same day.
+    t = dt.datetime(2024, 3, 2, 8)
+    rows = [(1, t, t)] * 4000 + [(2, t, t + dt.timedelta(hours=1))] * 10
+    df = spark.createDataFrame(rows, "VendorID long, tpep_pickup_datetime timestamp_ntz, "
+                               "tpep_dropoff_datetime timestamp_ntz").repartition(4)
+    path = f"{scratch_dir}/clustered_copies"
+    write_clustered(df, path, "tpep_dropoff_datetime", ["VendorID"], day_col="dropoff_day",
+                    tie_break=["tpep_pickup_datetime"])
+    files = (spark.read.parquet(path).groupBy("_metadata.file_name")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("VendorID").alias("lo"),
+                  F.max("VendorID").alias("hi")).collect())
+    assert sum(r["n"] for r in files) == 4010
+    assert max(r["n"] for r in files) < 4000
+    assert spark.read.parquet(path).columns == ["VendorID", "tpep_pickup_datetime",
+                                                "tpep_dropoff_datetime", "dropoff_day"]
