@@ -18,6 +18,7 @@ from farebox.functions.scalar import (
 
 
 def test_parse_timestamp_accepts_only_the_exact_form(spark):
+    # Made-up times, most deliberately malformed.
     texts = ["2019-01-01 00:00:00", "2019-01-01T00:00:00", "2019-01-01 00:00:00.000",
              "01/01/2019 00:00", "", None, "2019-02-30 10:00:00", "2019-1-01 00:00:00",
              "2025-10-05T09:08:06.250Z"]
@@ -28,6 +29,7 @@ def test_parse_timestamp_accepts_only_the_exact_form(spark):
 
 
 def test_parse_integer_text(spark):
+    # Made-up zone id texts, some deliberately malformed.
     texts = ["132", "132.0", "132.5", "abc", None, "", "-4", "7.00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_integer_text("t")).collect()]
@@ -57,6 +59,7 @@ def test_nan_to_null_only_touches_floating_columns(spark):
 
 
 def test_is_json_object(spark):
+    # Made-up message texts, some deliberately cut off or not objects.
     texts = ['{"a": 1}', '{"a": 1', "[1, 2]", "3", "", '{"lpep_pickup_datetime"']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(is_json_object(F.col("t"))).collect()]

@@ -7,6 +7,7 @@ from farebox.operators.quality import check_orphans, profile_columns, data_test_
 
 
 def test_every_kind_of_test_can_fail(spark):
+    # Made-up, deliberately dirty fact rows.
     df = spark.createDataFrame(
         [("a", "Green"), ("a", "Yellow"), (None, "Blue"), ("b", None)],
         "trip_id string, service_type string")

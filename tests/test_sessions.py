@@ -39,6 +39,7 @@ def run(spark, events, gap, bucket):
 
 
 def test_events_exactly_one_gap_apart_share_a_session(spark):
+    # Made-up events: a pair exactly one gap apart, one just over, NULL keys.
     s = datetime.timedelta(seconds=1)
     events = [(1, T0), (1, T0 + 300 * s), (1, T0 + 601 * s), (None, T0), (None, T0)]
     assert run(spark, events, 300, 60) == brute_force(events, 300)
