@@ -3,12 +3,16 @@
 Trip times are wall-clock values. Every job pins the session time zone to
 UTC so that a wall-clock time and its ``timestamp`` form print the same.
 
-Jobs that write tables, lakes or stream checkpoints do so under the shared
-folder the cluster names in ``spark.checkpoint.dir``. When a session has no
-such setting (a laptop or a test), one is set under the session's warehouse
-directory, never in a machine-local temporary folder.
+Jobs that write tables, lakes or stream checkpoints do so under
+``spark.farebox.output.dir`` when the session sets it, else under the shared
+folder the cluster names in ``spark.checkpoint.dir``. When a session has
+neither (a laptop or a test), a checkpoint folder is set under the session's
+warehouse directory, never in a machine-local temporary folder. Each run
+gets a fresh folder; old run folders are left for the operator to remove.
 """
 
+OUTPUT_DIR_SETTING = "spark.farebox.output.dir"
+
 from __future__ import annotations
 
 import uuid
@@ -50,7 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of a job."""
-    return f"{shared_dir(spark)}/farebox/{job}-{uuid.uuid4().hex[:12]}"
+    base = spark.conf.get(OUTPUT_DIR_SETTING, None)
+    root = base.rstrip("/") if base else f"{shared_dir(spark)}/farebox"
+    shared_dir(spark)
+    return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(root: str, name: str) -> str:

@@ -74,3 +74,15 @@ def test_a_managed_table_is_never_replaced_by_a_stored_model(spark):
     with pytest.raises(ValueError):
         replace_table(spark.range(5), "kept_managed_model", "/tmp/never-written")
     assert spark.table("kept_managed_model").count() == 2
+
+
+def test_outputs_follow_the_output_setting(spark, sf001, scratch_dir):
+    from farebox.jobs import models
+    from farebox.session import OUTPUT_DIR_SETTING
+    spark.conf.set(OUTPUT_DIR_SETTING, f"{scratch_dir}/outputs")
+    try:
+        models.build_zone_dimension(spark, sf001).count()
+        files = spark.read.parquet(f"{scratch_dir}/outputs/dim_zones-*").inputFiles()
+        assert files and all(f"{scratch_dir}/outputs/" in f for f in files)
+    finally:
+        spark.conf.unset(OUTPUT_DIR_SETTING)
