@@ -89,3 +89,22 @@ def test_replayed_batch_inserts_nothing_twice(spark):
     write(counts, 0)
     ensure_table(spark, counts.limit(0), url, "pickup_location_counts")
     assert rows_of(scan_jdbc(spark, url, "pickup_location_counts")) == rows_of(counts)
+
+
+def test_database_delivery_survives_a_restart(spark, scratch_dir):
+    topic = f"{scratch_dir}/db_restart/topic"
+    loc = f"{scratch_dir}/db_restart/run"
+    url = in_process_database_url()
+    first = [message(i, i * 0.5, i % 2) for i in range(30)]
+    second = [message(30 + i, 16 + i * 0.5, i % 2) for i in range(30)]
+    counts = batch_counts(spark, first + second)
+    ensure_table(spark, counts.limit(0), url, "pickup_location_counts")
+    write = idempotent_jdbc_writer(url, "pickup_location_counts",
+                                   ["window_start", "PULocationID"], "window_start")
+    publish(spark, topic, first)
+    run_windowed(spark, topic, "*.parquet", loc, tumbling_pickup_counts, "counts",
+                 close=False, foreach_batch=write)
+    publish(spark, topic, second)
+    run_windowed(spark, topic, "*.parquet", loc, tumbling_pickup_counts, "counts",
+                 close=True, foreach_batch=write)
+    assert rows_of(scan_jdbc(spark, url, "pickup_location_counts")) == rows_of(counts)
