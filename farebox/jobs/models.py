@@ -266,6 +266,36 @@ MODEL_TESTS = {
 }
 
 
+_MODEL_SQL = {
+    "taxi_zone_lookup": 'SELECT "LocationID" AS locationid FROM taxi_zones',
+    "stg_green_tripdata": STAGED_GREEN_SQL,
+    "stg_yellow_tripdata": STAGED_YELLOW_SQL,
+    "stg_fhv_tripdata": STAGED_FHV_SQL,
+    "dim_zones": ZONE_DIMENSION_SQL,
+    "fact_trips": FACT_TRIPS_SQL,
+    "fact_fhv_trips": FACT_FHV_TRIPS_SQL,
+}
+
+
+def _failures_sql(model: str, test: str, col: str, arg) -> str:
+    src = f"({_MODEL_SQL[model]})"
+    if test == "unique":
+        count = (f"(SELECT count(*) FROM (SELECT {col} FROM {src} WHERE {col} IS NOT NULL "
+                 f"GROUP BY {col} HAVING count(*) > 1))")
+    elif test == "not_null":
+        count = f"(SELECT count(*) FROM {src} WHERE {col} IS NULL)"
+    else:
+        values = ", ".join(f"'{v}'" for v in arg)
+        count = f"(SELECT count(*) FROM {src} WHERE {col} IS NOT NULL AND {col} NOT IN ({values}))"
+    return (f"SELECT '{model}' AS model, '{test}' AS test, '{col}' AS column_name, "
+            f"CAST({count} AS BIGINT) AS failures")
+
+
+# Failures of every declared data test over the models.
+MODEL_DATA_TESTS_SQL = "SELECT *, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+    _failures_sql(m, t, c, a) for m, tests in MODEL_TESTS.items() for t, c, a in tests) + "\n)"
+
+
 def run_data_tests(frames: dict[str, DataFrame]) -> DataFrame:
     """Every declared test over stored models: failures per test, and whether it passed."""
     parts = [data_test_failures(frames[m], m, [(t, c, a) for t, c, a in tests])

@@ -27,6 +27,7 @@ CASES = {
     "monthly_service_revenue": (models.monthly_service_revenue, models.MONTHLY_SERVICE_REVENUE_SQL),
     "borough_flow_counts": (models.borough_flow_counts, models.BOROUGH_FLOW_COUNTS_SQL),
     "service_reconciliation": (models.service_reconciliation, models.SERVICE_RECONCILIATION_SQL),
+    "run_model_data_tests": (models.run_model_data_tests, models.MODEL_DATA_TESTS_SQL),
     "refresh_daily_revenue_for_month": (models.refresh_daily_revenue_for_month,
                                         models.DAILY_ZONE_REVENUE_SQL),
     "total_records": (warehouse.total_records, warehouse.TOTAL_RECORDS_SQL),
