@@ -53,6 +53,7 @@ CASES = {
     "append_month_to_raw": (lake.append_month_to_raw, lake.APPENDED_RAW_SQL),
     "replace_month_in_raw": (lake.replace_month_in_raw, lake.REPLACED_RAW_SQL),
     "fhv_csv_to_lake": (lake.fhv_csv_to_lake, lake.FHV_LAKE_SQL),
+    "backfill_fhv_months": (lake.backfill_fhv_months, lake.BACKFILL_FHV_MONTHS_SQL),
     "load_green_month_to_database": (lake.load_green_month_to_database,
                                      lake.GREEN_MONTH_LOADED_SQL),
     "publish_trips_to_topic": (streams.publish_trips_to_topic, streams.PUBLISHED_MESSAGES_SQL),
