@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.operators.clean import conform_schema
 from farebox.session import table_path
 
 
@@ -79,3 +80,47 @@ def scan_csv_months(spark: SparkSession, root: str, service: str,
     pattern = r".*_(\d{4})-(\d{2})\.csv"
     return df.withColumns({"year": F.regexp_extract(path, pattern, 1).cast("int"),
                            "month": F.regexp_extract(path, pattern, 2).cast("int")})
+
+
+def scan_periods(spark: SparkSession, root: str, service: str,
+                 periods: Sequence[tuple[int, int]], schema: T.StructType,
+                 skip_missing: bool = False) -> DataFrame:
+    """Monthly files of one service, Parquet or gzip CSV, read as one table.
+
+    Both formats are listed with one glob each (``<service>_tripdata_*``),
+    conformed by name to ``schema`` (a month written with other column
+    types still lines up) and unioned; ``year`` and ``month`` come from each
+    file's name and only the requested months are kept. A requested month
+    with no file raises, unless ``skip_missing``; the months found are one
+    small aggregation, so the check never reads trip rows on the driver.
+    """
+    base = root.rstrip("/")
+    wanted = {(y, m) for y, m in periods}
+    parts = []
+    for pattern, reader in ((f"{base}/{service}_tripdata_*.parquet", spark.read.parquet),
+                            (f"{base}/{service}_tripdata_*.csv.gz",
+                             lambda p: scan_csv_gzip(spark, p))):
+        try:
+            df = reader(pattern)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                continue
+            raise
+        path = F.col("_metadata.file_path")
+        rx = r".*_(\d{4})-(\d{2})\.(parquet|csv)"
+        typed = conform_schema(df, schema).withColumns({
+            "year": F.regexp_extract(path, rx, 1).cast("int"),
+            "month": F.regexp_extract(path, rx, 2).cast("int")})
+        parts.append(typed)
+    if not parts:
+        raise FileNotFoundError(f"no {service} files under {base}")
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    rows = rows.filter((F.col("year") * 100 + F.col("month")).isin(
+        [y * 100 + m for y, m in sorted(wanted)]))
+    found = {(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()}
+    missing = sorted(wanted - found)
+    if missing and not skip_missing:
+        raise FileNotFoundError(f"no {service} files for months {missing}")
+    return rows

@@ -108,3 +108,30 @@ def test_clustered_days_split_a_run_of_identical_rows(spark, scratch_dir):
     assert max(r["n"] for r in files) < 4000
     assert spark.read.parquet(path).columns == ["VendorID", "tpep_pickup_datetime",
                                                 "tpep_dropoff_datetime", "dropoff_day"]
+
+
+def test_periods_mix_parquet_and_csv_months(spark, sf001, scratch_dir):
+    from farebox.schemas import YELLOW_RAW
+    from farebox.sources.files import scan_periods
+    root = f"{scratch_dir}/mixed_months"
+    y = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    month = {m: y.filter(F.col("source_file") == f"yellow_tripdata_2024-0{m}.parquet")
+             .drop("source_file") for m in (1, 2, 3)}
+    month[1].write.parquet(f"{root}/yellow_tripdata_2024-01.parquet")
+    # February is written with its codes as double, as a drifted month would be.
+    month[2].withColumn("payment_type", F.col("payment_type").cast("double")) \
+        .write.parquet(f"{root}/yellow_tripdata_2024-02.parquet")
+    month[3].write.option("header", True).option("compression", "gzip") \
+        .csv(f"{root}/yellow_tripdata_2024-03.csv.gz")
+    schema = YELLOW_RAW
+    rows = scan_periods(spark, root, "yellow", [(2024, 1), (2024, 2), (2024, 3)], schema)
+    counts = {(r["year"], r["month"]): r["count"] for r in rows.groupBy("year", "month").count()
+              .collect()}
+    assert counts == {(2024, m): month[m].count() for m in (1, 2, 3)}
+    assert dict(rows.dtypes)["payment_type"] == "bigint"
+    march = rows.filter("month = 3").drop("year", "month", "source_file")
+    assert march.exceptAll(month[3]).count() == 0 and month[3].exceptAll(march).count() == 0
+    with pytest.raises(FileNotFoundError):
+        scan_periods(spark, root, "yellow", [(2024, 1), (2024, 4)], schema)
+    assert scan_periods(spark, root, "yellow", [(2024, 1), (2024, 4)], schema,
+                        skip_missing=True).count() == month[1].count()
