@@ -20,9 +20,15 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
 
 def external_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
                    replace: bool = True, partitioned: bool = False, schema=None) -> DataFrame:
-    """Expose files in place as a catalog table; dropping it keeps the files."""
+    """Expose files in place as a catalog table; dropping it keeps the files.
+
+    With ``replace`` an existing external table of that name is replaced;
+    without it an existing table is kept and returned (create if absent).
+    """
     if replace:
         drop_external_table(spark, name)
+    elif spark.catalog.tableExists(name):
+        return stored_table(spark, name)
     spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
     if partitioned:
         spark.catalog.recoverPartitions(name)

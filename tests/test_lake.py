@@ -135,3 +135,33 @@ def test_periods_mix_parquet_and_csv_months(spark, sf001, scratch_dir):
         scan_periods(spark, root, "yellow", [(2024, 1), (2024, 4)], schema)
     assert scan_periods(spark, root, "yellow", [(2024, 1), (2024, 4)], schema,
                         skip_missing=True).count() == month[1].count()
+
+
+def test_parquet_file_stats_count_records_per_file(spark, sf001, scratch_dir):
+    from farebox.jobs.lake import parquet_file_stats
+    y = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    path = f"{scratch_dir}/stats_parquet"
+    y.repartition(3).write.parquet(path)
+    stats = parquet_file_stats(spark, path).collect()
+    assert len(stats) == 3 and sum(r["records"] for r in stats) == y.count()
+    assert all(r["stored_bytes"] > 0 for r in stats)
+
+
+def test_external_table_create_if_absent_keeps_the_first(spark, sf001, scratch_dir):
+    from farebox.sources.catalog import external_table
+    a = f"{scratch_dir}/ext_a"
+    b = f"{scratch_dir}/ext_b"
+    spark.range(2).write.parquet(a)
+    spark.range(5).write.parquet(b)
+    assert external_table(spark, "ext_once", a).count() == 2
+    assert external_table(spark, "ext_once", b, replace=False).count() == 2
+    assert external_table(spark, "ext_once", b).count() == 5
+
+
+def test_lowercasing_refuses_colliding_names(spark):
+    from farebox.operators.clean import lowercase_columns
+    df = spark.createDataFrame([(1, 2)], "`VendorID` int, `vendorid_x` int")
+    assert lowercase_columns(df).columns == ["vendorid", "vendorid_x"]
+    clash = spark.createDataFrame([(1, 2)], "a int, b int").toDF("Zone", "zone")
+    with pytest.raises(ValueError):
+        lowercase_columns(clash)
