@@ -31,6 +31,7 @@ from farebox.streaming.topic import (
 )
 from farebox.streaming.windows import (
     batch_session_pickup_counts,
+    behind_watermark,
     hourly_tip_totals,
     long_trip_counts,
     session_pickup_counts,
@@ -333,9 +334,14 @@ def stream_windows_to_database(spark: SparkSession, root: str, url: str | None =
 def stream_late_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Messages each windowed aggregation dropped behind its 5-second watermark.
 
-    Counts come from the streaming queries' own progress metrics; they
-    depend on how messages were split into micro-batches as they arrived.
+    ``late_rows`` comes from the streaming queries' own progress metrics and
+    depends on how messages were split into micro-batches as they arrived.
+    ``behind_in_order`` is fixed by the data: valid messages more than 5
+    seconds behind the latest event time of all earlier messages, the most
+    a watermark could drop had each message arrived alone.
     """
+    behind = behind_watermark(_decoded(spark, root)).agg(
+        F.count_if("behind").alias("behind_in_order")).first()["behind_in_order"]
     rows = []
     for name, agg in (("tumbling_5_minutes", tumbling_pickup_counts),
                       ("session_5_minutes", session_pickup_counts),
@@ -344,6 +350,6 @@ def stream_late_row_count(spark: SparkSession, root: str) -> DataFrame:
         _, _, runs = run_windowed(spark, root.rstrip("/"), f"{TOPIC}.parquet", loc, agg, "out")
         inputs = sum(int(src.numInputRows) for r in runs for p in r.recentProgress
                      for src in p.sources if "/control" not in src.description)
-        rows.append((name, inputs, sum(runner.late_rows(r) for r in runs)))
-    return spark.createDataFrame(rows, "aggregation string, input_rows long, late_rows long")
-
+        rows.append((name, inputs, sum(runner.late_rows(r) for r in runs), behind))
+    return spark.createDataFrame(
+        rows, "aggregation string, input_rows long, late_rows long, behind_in_order long")

@@ -108,3 +108,26 @@ def test_database_delivery_survives_a_restart(spark, scratch_dir):
     run_windowed(spark, topic, "*.parquet", loc, tumbling_pickup_counts, "counts",
                  close=True, foreach_batch=write)
     assert rows_of(scan_jdbc(spark, url, "pickup_location_counts")) == rows_of(counts)
+
+
+def test_behind_watermark_matches_a_running_maximum(spark):
+    import random
+
+    from farebox.streaming.windows import behind_watermark
+    rng = random.Random(7)
+    # Made-up offsets and event times, with some messages arriving late.
+    rows = []
+    for off in range(400):
+        rows.append((off, T0 + dt_seconds(rng.randint(0, 600) if rng.random() < 0.2 else off)))
+    df = spark.createDataFrame(rows, "msg_offset long, event_timestamp timestamp")
+    got = {r["msg_offset"] for r in behind_watermark(df, 5, bucket=37).filter("behind").collect()}
+    want, top = set(), None
+    for off, t in rows:
+        if top is not None and t <= top - dt_seconds(5):
+            want.add(off)
+        top = t if top is None else max(top, t)
+    assert got == want and want
+
+
+def dt_seconds(s):
+    return datetime.timedelta(seconds=s)
