@@ -63,10 +63,16 @@ def build_yellow_tables(spark: SparkSession, raw: DataFrame, files: Sequence[str
     """
     lake = land_months(raw, f"{location}/lake/yellow", files, keep_source_file=True)
     ext = external_table(spark, "external_yellow_tripdata", lake, partitioned=True)
-    replace_table(ext, "yellow_tripdata_non_partitioned", f"{location}/native")
-    write_clustered(ext, f"{location}/partitioned", "tpep_dropoff_datetime", ["VendorID"],
-                    day_col="dropoff_day", name="yellow_tripdata_partitioned_clustered",
-                    tie_break=["tpep_pickup_datetime"])
+    copies = [
+        lambda: replace_table(ext, "yellow_tripdata_non_partitioned", f"{location}/native"),
+        lambda: write_clustered(ext, f"{location}/partitioned", "tpep_dropoff_datetime",
+                                ["VendorID"], day_col="dropoff_day",
+                                name="yellow_tripdata_partitioned_clustered",
+                                tie_break=["tpep_pickup_datetime"]),
+    ]
+    # The two copies only read the landed files, so Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=len(copies)) as pool:
+        list(pool.map(lambda write: write(), copies))
     return {
         "external_yellow_tripdata": ext,
         "yellow_tripdata_non_partitioned": stored_table(spark, "yellow_tripdata_non_partitioned"),
