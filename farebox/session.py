@@ -35,14 +35,29 @@ def configure(spark: SparkSession) -> SparkSession:
     # List partition folders with at most one task per core: a day-partitioned
     # table has hundreds of folders, and a task per folder costs more than
     # the listing itself.
-    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
-                   str(spark.sparkContext.defaultParallelism))
+    cores = _default_parallelism(spark)
+    if cores:
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
     return spark
 
 
+def _default_parallelism(spark: SparkSession) -> int | None:
+    """The cluster's core count, or None where the session exposes no
+    SparkContext (a Spark Connect client)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect client: the server owns the checkpoint folder.
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        return (base or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints").rstrip("/")
     base = sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
