@@ -8,6 +8,7 @@ are closed with an end-of-stream marker so that every window is emitted.
 
 from __future__ import annotations
 
+import datetime
 import logging
 from collections.abc import Callable
 
@@ -32,6 +33,7 @@ from farebox.streaming.topic import (
 from farebox.streaming.windows import (
     batch_session_pickup_counts,
     behind_watermark,
+    with_prior_max,
     hourly_tip_totals,
     long_trip_counts,
     session_pickup_counts,
@@ -159,6 +161,27 @@ FROM green_trips WHERE source_file = 'green_tripdata_2025-10.parquet'
 """
 
 
+# Valid messages more than a day outside the busiest month, and whether they
+# raised the largest event time seen so far (in offset order).
+EVENT_TIME_OUTLIERS_SQL = f"""
+WITH v AS ({DECODED_MESSAGES_SQL}),
+p AS (SELECT CAST(date_trunc('month', event_timestamp) AS DATE) AS m FROM v
+      GROUP BY 1 ORDER BY count(*) DESC, m ASC LIMIT 1),
+o AS (SELECT msg_offset, event_timestamp, CAST(event_timestamp AS DATE) AS d,
+             max(event_timestamp) OVER (ORDER BY msg_offset
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM v),
+x AS (SELECT o.*, CAST(CASE WHEN d < p.m THEN -datediff('day', d, p.m)
+                            WHEN d >= p.m + INTERVAL 1 MONTH
+                            THEN datediff('day', CAST(p.m + INTERVAL 1 MONTH AS DATE), d) + 1
+                            ELSE 0 END AS INTEGER) AS days_outside
+      FROM o, p)
+SELECT msg_offset, event_timestamp, days_outside,
+       prior IS NULL OR event_timestamp > prior AS advances_watermark
+FROM x WHERE abs(days_outside) > 1
+"""
+
+
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
     return decode_trip_messages(table(spark, root, TOPIC))
 
@@ -331,6 +354,37 @@ def stream_windows_to_database(spark: SparkSession, root: str, url: str | None =
     return scan_jdbc(spark, url, target)
 
 
+def stream_event_time_outliers(spark: SparkSession, root: str,
+                               tolerance_days: int = 1) -> DataFrame:
+    """Valid messages dated more than ``tolerance_days`` outside the topic's period.
+
+    The period is the calendar month holding the most valid messages (one
+    small aggregation). ``days_outside`` is negative before the period and
+    positive after it; ``advances_watermark`` is true when the message's
+    event time exceeds every earlier message's, the messages that push a
+    watermark ahead of the rest of the stream.
+    """
+    valid = _decoded(spark, root).select("msg_offset", "event_timestamp")
+    busiest = (valid.groupBy(F.trunc(F.to_date("event_timestamp"), "month").alias("m"))
+               .agg(F.count(F.lit(1)).alias("n"))
+               .orderBy(F.col("n").desc(), F.col("m").asc()).first())
+    flagged = with_prior_max(valid)
+    if busiest is None:
+        start = end = None
+    else:
+        start = busiest["m"]
+        end = (start.replace(day=28) + datetime.timedelta(days=4)).replace(day=1)
+    day = F.to_date("event_timestamp")
+    outside = (F.when(day < F.lit(start), -F.datediff(F.lit(start), day))
+               .when(day >= F.lit(end), F.datediff(day, F.lit(end)) + 1)
+               .otherwise(F.lit(0)))
+    return flagged.withColumn("days_outside", outside.cast("int")).filter(
+        F.abs("days_outside") > tolerance_days).select(
+        "msg_offset", "event_timestamp", "days_outside",
+        (F.col("prior_max").isNull() | (F.col("event_timestamp") > F.col("prior_max")))
+        .alias("advances_watermark"))
+
+
 def stream_late_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Messages each windowed aggregation dropped behind its 5-second watermark.
 
