@@ -33,6 +33,19 @@ FROM yellow_trips GROUP BY source_file, payment_type
 """
 
 
+# The ten busiest (pickup zone, drop-off zone) routes per service in the trip fact.
+TOP_ROUTES_SQL = f"""
+SELECT * FROM (
+  SELECT service_type,
+         CAST(row_number() OVER (PARTITION BY service_type
+                                 ORDER BY count(*) DESC, pickup_zone, dropoff_zone) AS INTEGER)
+           AS route_rank,
+         pickup_zone, dropoff_zone, CAST(count(*) AS BIGINT) AS trip_count
+  FROM ({FACT_TRIPS_SQL}) GROUP BY service_type, pickup_zone, dropoff_zone
+) WHERE route_rank <= 10
+"""
+
+
 def fhv_base_monthly_trips(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """Staged for-hire trips per dispatching base and pickup month.
 
@@ -57,6 +70,25 @@ def hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
         F.sum("total_amount").cast("decimal(38,9)").alias("total_revenue"))
 
 
+def top_routes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` busiest (pickup zone, drop-off zone) routes of each service.
+
+    Routes are counted with a partial aggregate; the ranking window runs
+    over one row per route (at most zones squared per service), not trips.
+    Ties rank by pickup zone, then drop-off zone.
+    """
+    fact = models.fact_trips(models.stage_green(table(spark, root, "green_trips")),
+                             models.stage_yellow(table(spark, root, "yellow_trips")),
+                             models.dim_zones(table(spark, root, "taxi_zones")))
+    routes = fact.groupBy("service_type", "pickup_zone", "dropoff_zone").agg(
+        F.count(F.lit(1)).alias("trip_count"))
+    rank = Window.partitionBy("service_type").orderBy(
+        F.col("trip_count").desc(), "pickup_zone", "dropoff_zone")
+    return routes.withColumn("route_rank", F.row_number().over(rank)).filter(
+        F.col("route_rank") <= k).select("service_type", "route_rank", "pickup_zone",
+                                         "dropoff_zone", "trip_count")
+
+
 def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
     """Yellow trips per monthly file and payment code, and the code's share of the file.
 

@@ -70,6 +70,7 @@ CASES = {
     "fhv_base_monthly_trips": (demand.fhv_base_monthly_trips, demand.FHV_BASE_MONTHLY_TRIPS_SQL),
     "hourly_demand_profile": (demand.hourly_demand_profile, demand.HOURLY_DEMAND_PROFILE_SQL),
     "payment_type_mix": (demand.payment_type_mix, demand.PAYMENT_TYPE_MIX_SQL),
+    "top_routes": (demand.top_routes, demand.TOP_ROUTES_SQL),
     "stream_event_time_outliers": (streams.stream_event_time_outliers,
                                    streams.EVENT_TIME_OUTLIERS_SQL),
     "yellow_month_batch_report": (reports.yellow_month_batch_report,
