@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.jobs.common import table
-from farebox.jobs.models import FACT_TRIPS_SQL, STAGED_FHV_SQL
-from farebox.plans import models
+from farebox.jobs.models import FACT_TRIPS_SQL, STAGED_FHV_SQL, planned_fact_trips
+from farebox.plans import fact_reports, models
 
 # Staged 2019 for-hire trips per dispatching base and pickup month.
 FHV_BASE_MONTHLY_TRIPS_SQL = f"""
@@ -62,31 +62,12 @@ def fhv_base_monthly_trips(spark: SparkSession, root: str, year: int = 2019) ->
 
 def hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
     """Fact trips and revenue per service and pickup hour of the day (wall clock)."""
-    fact = models.fact_trips(models.stage_green(table(spark, root, "green_trips")),
-                             models.stage_yellow(table(spark, root, "yellow_trips")),
-                             models.dim_zones(table(spark, root, "taxi_zones")))
-    return fact.groupBy("service_type", F.hour("pickup_datetime").alias("pickup_hour")).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("total_amount").cast("decimal(38,9)").alias("total_revenue"))
+    return fact_reports.hourly_profile(planned_fact_trips(spark, root))
 
 
 def top_routes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The ``k`` busiest (pickup zone, drop-off zone) routes of each service.
-
-    Routes are counted with a partial aggregate; the ranking window runs
-    over one row per route (at most zones squared per service), not trips.
-    Ties rank by pickup zone, then drop-off zone.
-    """
-    fact = models.fact_trips(models.stage_green(table(spark, root, "green_trips")),
-                             models.stage_yellow(table(spark, root, "yellow_trips")),
-                             models.dim_zones(table(spark, root, "taxi_zones")))
-    routes = fact.groupBy("service_type", "pickup_zone", "dropoff_zone").agg(
-        F.count(F.lit(1)).alias("trip_count"))
-    rank = Window.partitionBy("service_type").orderBy(
-        F.col("trip_count").desc(), "pickup_zone", "dropoff_zone")
-    return routes.withColumn("route_rank", F.row_number().over(rank)).filter(
-        F.col("route_rank") <= k).select("service_type", "route_rank", "pickup_zone",
-                                         "dropoff_zone", "trip_count")
+    """The ``k`` busiest (pickup zone, drop-off zone) routes of each service."""
+    return fact_reports.top_routes(planned_fact_trips(spark, root), k)
 
 
 def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:

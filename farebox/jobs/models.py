@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.jobs.common import GREEN_NOVEMBER_FILE, run_dir, table
 from farebox.operators.quality import data_test_failures
-from farebox.plans import models
+from farebox.plans import fact_reports, models
 from farebox.plans.warehouse import (
     build_models,
     days_of,
@@ -314,29 +314,21 @@ def run_model_data_tests(spark: SparkSession, root: str) -> DataFrame:
     return run_data_tests(frames)
 
 
-def monthly_service_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Trips, revenue and distance of the trip fact per service and pickup month."""
-    fact = models.fact_trips(models.stage_green(table(spark, root, "green_trips")),
+def planned_fact_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The trip fact as a plan over the raw tables (not stored)."""
+    return models.fact_trips(models.stage_green(table(spark, root, "green_trips")),
                              models.stage_yellow(table(spark, root, "yellow_trips")),
                              models.dim_zones(table(spark, root, "taxi_zones")))
-    return fact.groupBy(
-        "service_type",
-        F.year("pickup_datetime").alias("pickup_year"),
-        F.month("pickup_datetime").alias("pickup_month"),
-    ).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("total_amount").cast("decimal(38,9)").alias("total_revenue"),
-        F.sum("trip_distance").cast("decimal(38,9)").alias("total_distance"),
-    )
+
+
+def monthly_service_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, revenue and distance of the trip fact per service and pickup month."""
+    return fact_reports.monthly_service_revenue(planned_fact_trips(spark, root))
 
 
 def borough_flow_counts(spark: SparkSession, root: str) -> DataFrame:
     """Fact trips per (pickup borough, drop-off borough) pair."""
-    fact = models.fact_trips(models.stage_green(table(spark, root, "green_trips")),
-                             models.stage_yellow(table(spark, root, "yellow_trips")),
-                             models.dim_zones(table(spark, root, "taxi_zones")))
-    return fact.groupBy("pickup_borough", "dropoff_borough").agg(
-        F.count(F.lit(1)).alias("trip_count"))
+    return fact_reports.borough_flows(planned_fact_trips(spark, root))
 
 
 def service_reconciliation(spark: SparkSession, root: str) -> DataFrame:
