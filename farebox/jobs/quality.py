@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from farebox.jobs.common import run_dir, table
 from farebox.operators.clean import drop_invalid_trips as keep_valid_trips
-from farebox.operators.quality import check_accepted_values, duplicate_keys, profile_columns
+from farebox.operators.quality import (
+    check_accepted_values,
+    duplicate_keys,
+    profile_columns,
+    shared_names,
+    stray_rows_per_file,
+)
 from farebox.schemas import YELLOW_RAW
 
 log = logging.getLogger("farebox")
@@ -115,29 +121,18 @@ def code_values_outside_list(spark: SparkSession, root: str, column: str = "paym
     return check_accepted_values(table(spark, root, table_name), column, accepted)
 
 
-def _stray(df: DataFrame, service: str, pickup: str) -> DataFrame:
-    file_month = F.regexp_extract("source_file", r"(\d{4}-\d{2})\.", 1)
-    return df.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.date_format(pickup, "yyyy-MM") != file_month).alias("stray_rows"),
-        F.min(pickup).alias("earliest_pickup"),
-        F.max(pickup).alias("latest_pickup"),
-    ).select(F.lit(service).alias("service"), "source_file", "total_rows", "stray_rows",
-             "earliest_pickup", "latest_pickup")
-
-
 def stray_month_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per monthly file, rows picked up outside the file's own month."""
-    return _stray(table(spark, root, "yellow_trips"), "yellow", "tpep_pickup_datetime") \
-        .unionByName(_stray(table(spark, root, "green_trips"), "green", "lpep_pickup_datetime"))
+    yellow = stray_rows_per_file(table(spark, root, "yellow_trips"), "yellow",
+                                 "tpep_pickup_datetime")
+    green = stray_rows_per_file(table(spark, root, "green_trips"), "green",
+                                "lpep_pickup_datetime")
+    return yellow.unionByName(green)
 
 
 def shared_zone_names(spark: SparkSession, root: str) -> DataFrame:
     """Zone names carried by more than one location id."""
-    return table(spark, root, "taxi_zones").groupBy("Zone").agg(
-        F.count(F.lit(1)).alias("id_count"), F.min("LocationID").alias("min_id"),
-        F.max("LocationID").alias("max_id"),
-    ).filter(F.col("id_count") > 1)
+    return shared_names(table(spark, root, "taxi_zones"))
 
 
 def cross_service_key_collisions(spark: SparkSession, root: str) -> DataFrame:
