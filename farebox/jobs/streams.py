@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from farebox.jobs.common import GREEN_OCTOBER_FILE, run_dir, table
 from farebox.jobs.lake import in_process_database_url
 from farebox.plans import questions as q
+from farebox.session import table_path
 from farebox.sources.catalog import external_table
 from farebox.sources.jdbc import scan_jdbc
 from farebox.streaming import runner
@@ -29,6 +30,7 @@ from farebox.streaming.topic import (
     publish_trips,
     read_message_stream,
     read_published,
+    topic_source,
 )
 from farebox.streaming.windows import (
     batch_session_pickup_counts,
@@ -220,8 +222,12 @@ def publish_trips_to_topic(spark: SparkSession, root: str,
     return read_published(spark, topic)
 
 
+def _topic(spark: SparkSession, root: str) -> tuple[str, str]:
+    return topic_source(spark, table_path(root, TOPIC))
+
+
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_message_stream(spark, root.rstrip("/"), f"{TOPIC}.parquet")
+    return read_message_stream(spark, *_topic(spark, root))
 
 
 def _stream_to_sink(spark: SparkSession, df: DataFrame, job: str, sink_name: str,
@@ -294,8 +300,7 @@ def _windowed_job(spark: SparkSession, root: str, job: str,
                   aggregate: Callable[[DataFrame], DataFrame], sink_name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     loc = run_dir(spark, job)
-    sink, schema, _ = run_windowed(spark, root.rstrip("/"), f"{TOPIC}.parquet", loc,
-                                   aggregate, sink_name,
+    sink, schema, _ = run_windowed(spark, *_topic(spark, root), loc, aggregate, sink_name,
                                    max_files_per_trigger=max_files_per_trigger)
     external_table(spark, sink_name, sink, schema=schema)
     return spark.read.schema(schema).parquet(sink)
@@ -349,8 +354,8 @@ def stream_windows_to_database(spark: SparkSession, root: str, url: str | None =
     schema_df = tumbling_pickup_counts(decode_trip_messages(table(spark, root, TOPIC))).limit(0)
     ensure_table(spark, schema_df, url, target)
     writer = idempotent_jdbc_writer(url, target, ["window_start", "PULocationID"], "window_start")
-    run_windowed(spark, root.rstrip("/"), f"{TOPIC}.parquet", loc, tumbling_pickup_counts,
-                 target, foreach_batch=writer)
+    run_windowed(spark, *_topic(spark, root), loc, tumbling_pickup_counts, target,
+                 foreach_batch=writer)
     return scan_jdbc(spark, url, target)
 
 
@@ -401,7 +406,7 @@ def stream_late_row_count(spark: SparkSession, root: str) -> DataFrame:
                       ("session_5_minutes", session_pickup_counts),
                       ("hourly_tips", hourly_tip_totals)):
         loc = run_dir(spark, f"late_{name}")
-        _, _, runs = run_windowed(spark, root.rstrip("/"), f"{TOPIC}.parquet", loc, agg, "out")
+        _, _, runs = run_windowed(spark, *_topic(spark, root), loc, agg, "out")
         inputs = sum(int(src.numInputRows) for r in runs for p in r.recentProgress
                      for src in p.sources if "/control" not in src.description)
         rows.append((name, inputs, sum(runner.late_rows(r) for r in runs), behind))

@@ -72,6 +72,21 @@ def read_message_stream(spark: SparkSession, folder: str, glob: str = "*.parquet
     return reader.parquet(folder)
 
 
+def topic_source(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The (folder, file-name glob) a file stream reads for a message table.
+
+    A table stored as one file is read from its parent folder, filtered to
+    that name; a table stored as a folder of part files (the usual layout)
+    is read from the folder itself. Only the file listing is consulted.
+    """
+    path = path.rstrip("/")
+    name = path.rsplit("/", 1)[-1]
+    files = spark.read.schema(MESSAGES).parquet(path).inputFiles()
+    if any(f"/{name}/" in f for f in files):
+        return path, "*.parquet"
+    return path.rsplit("/", 1)[0], name
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Stream a Kafka topic from the earliest offset as message rows."""
     return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)

@@ -131,3 +131,13 @@ def test_behind_watermark_matches_a_running_maximum(spark):
 
 def dt_seconds(s):
     return datetime.timedelta(seconds=s)
+
+
+def test_stream_jobs_read_a_topic_table_stored_as_a_folder(spark, sf001, scratch_dir):
+    from farebox.jobs import streams
+    root = f"{scratch_dir}/folder_topic"
+    spark.read.parquet(f"{sf001}/trip_messages.parquet").repartition(3) \
+        .write.parquet(f"{root}/trip_messages.parquet")
+    batch = streams.batch_pickup_window_counts(spark, root)
+    assert rows_of(streams.stream_pickup_counts_tumbling(spark, root)) == rows_of(batch)
+    assert streams.decode_trip_stream(spark, root).count() == streams._decoded(spark, root).count()
