@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.functions.scalar import decode_json, format_timestamp, is_json_object, nan_to_null, parse_timestamp
 from farebox.schemas import MESSAGES, TRIP_MESSAGE_FIELDS
@@ -96,10 +97,10 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
                     F.col("value").cast("string").alias("value")))
 
 
-def rejection_reason(value: Column, pickup_text: Column) -> Column:
-    """Why a message cannot be windowed, or NULL when it can."""
-    return (F.when(~is_json_object(value), F.lit(NOT_JSON))
-            .when(parse_timestamp(pickup_text).isNull(), F.lit(BAD_PICKUP_TIME)))
+# Decode schema: the wire fields plus a column that holds the text of a
+# message the typed parse could not fully read.
+_CORRUPT = "_corrupt"
+_PARSE_SCHEMA = T.StructType(TRIP_MESSAGE_FIELDS.fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -107,13 +108,23 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
     Adds the eight typed fields and ``event_timestamp``, the pickup time read
     as a UTC wall-clock value. Works on batch and streaming frames alike.
+
+    Each message is parsed once: the parse sits in a generator, below which
+    Catalyst does not push filters on its output, so a later filter on
+    ``reason`` does not parse the text again. Whether the text is a JSON
+    object at all is asked only of messages the typed parse could not fully
+    read (cut off, not an object, or a field of the wrong kind).
     """
-    decoded = messages.withColumn("_m", decode_json("value", TRIP_MESSAGE_FIELDS))
-    fields = {f: F.col(f"_m.{f}") for f in PUBLISHED_FIELDS}
-    return decoded.withColumns({
-        **fields,
-        "event_timestamp": parse_timestamp(F.col("_m.lpep_pickup_datetime")),
-        "reason": rejection_reason(F.col("value"), F.col("_m.lpep_pickup_datetime")),
+    parsed = messages.select("*", F.inline(F.array(F.struct(
+        F.from_json("value", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+        .alias("_m")))))
+    read_whole = F.col("_m").isNotNull() & F.col(f"_m.{_CORRUPT}").isNull()
+    is_object = F.when(read_whole, F.lit(True)).otherwise(is_json_object(F.col("value")))
+    event_ts = parse_timestamp(F.col("_m.lpep_pickup_datetime"))
+    return parsed.withColumns({
+        **{f: F.col(f"_m.{f}") for f in PUBLISHED_FIELDS},
+        "event_timestamp": event_ts,
+        "reason": F.when(~is_object, F.lit(NOT_JSON)).when(event_ts.isNull(), F.lit(BAD_PICKUP_TIME)),
     }).drop("_m")
 
 
