@@ -47,21 +47,26 @@ def _first_per_trip(df: DataFrame, columns: list[str], key: str = "trip_id") ->
 def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, columns: list[str]) -> DataFrame:
     """Shared staging of green and yellow trips."""
     df = nan_to_null(raw.filter(F.col("VendorID").isNotNull()))
+    # try_cast: a value a long or decimal(38,9) cannot hold becomes NULL
+    # instead of failing the whole job on one corrupt row.
+    def as_long(c: str) -> Column:
+        return F.col(c).try_cast("long")
+
     src = {
-        "vendor_id": F.col("VendorID").cast("long"),
-        "rate_code_id": F.col("RatecodeID").cast("long"),
-        "pickup_location_id": F.col("PULocationID").cast("long"),
-        "dropoff_location_id": F.col("DOLocationID").cast("long"),
+        "vendor_id": as_long("VendorID"),
+        "rate_code_id": as_long("RatecodeID"),
+        "pickup_location_id": as_long("PULocationID"),
+        "dropoff_location_id": as_long("DOLocationID"),
         "pickup_datetime": F.col(pickup).cast("timestamp"),
         "dropoff_datetime": F.col(dropoff).cast("timestamp"),
         "store_and_fwd_flag": F.col("store_and_fwd_flag"),
-        "passenger_count": F.col("passenger_count").cast("long"),
-        "trip_type": F.col("trip_type").cast("long") if "trip_type" in raw.columns else None,
-        "payment_type_id": F.col("payment_type").cast("long"),
+        "passenger_count": as_long("passenger_count"),
+        "trip_type": as_long("trip_type") if "trip_type" in raw.columns else None,
+        "payment_type_id": as_long("payment_type"),
     }
     for c in _MONEY_COLUMNS:
         if c in raw.columns:
-            src[c] = F.col(c).cast(MONEY)
+            src[c] = F.col(c).try_cast(MONEY)
     staged = df.select(
         surrogate_key("VendorID", F.date_format(F.col(pickup), "yyyy-MM-dd HH:mm:ss")).alias("trip_id"),
         *[src[c].alias(c) for c in columns if c != "trip_id"],

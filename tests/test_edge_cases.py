@@ -150,3 +150,15 @@ def test_dedupe_survivor_does_not_depend_on_partitioning(spark):
         r = models.stage_yellow(full.repartition(n).sortWithinPartitions(F.rand(n))).first()
         answers.add((r["dropoff_datetime"], r["pickup_location_id"]))
     assert answers == {(dt.datetime(2024, 1, 1, 0, 3), 4)}
+
+
+def test_staging_survives_a_value_too_large_for_its_type(spark):
+    # A made-up corrupt row: a passenger count and a fare no column type can hold.
+    row = {f.name: None for f in YELLOW_RAW.fields}
+    row.update(VendorID=1, tpep_pickup_datetime=dt.datetime(2024, 1, 1, 1),
+               tpep_dropoff_datetime=dt.datetime(2024, 1, 1, 2), passenger_count=1e20,
+               fare_amount=1e35, total_amount=2.5, source_file="yellow_tripdata_2024-01.parquet")
+    raw = spark.createDataFrame([tuple(row[f.name] for f in YELLOW_RAW.fields)], YELLOW_RAW)
+    staged = models.stage_yellow(raw).first()
+    assert staged["passenger_count"] is None and staged["fare_amount"] is None
+    assert float(staged["total_amount"]) == 2.5
