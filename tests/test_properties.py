@@ -86,3 +86,19 @@ def test_outputs_follow_the_output_setting(spark, sf001, scratch_dir):
         assert files and all(f"{scratch_dir}/outputs/" in f for f in files)
     finally:
         spark.conf.unset(OUTPUT_DIR_SETTING)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from farebox.jobs import models, streams
+    from tests.helpers import rows_of
+    jobs = [models.daily_zone_revenue, models.stage_green_trips, streams.batch_pickup_sessions,
+            quality.duplicate_trip_keys]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([rows_of(job(spark, sf001)) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
