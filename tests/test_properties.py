@@ -102,3 +102,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_dedupe_is_idempotent_and_union_keeps_service_sums(spark, sf001):
+    from farebox.operators.relational import union_all
+    from farebox.plans import models as m
+    from farebox.schemas import STAGED_GREEN
+    from tests.helpers import rows_of
+    green = m.stage_green(spark.read.parquet(f"{sf001}/green_trips.parquet"))
+    again = m._first_per_trip(green, STAGED_GREEN)
+    assert rows_of(again) == rows_of(green)
+    yellow = m.stage_yellow(spark.read.parquet(f"{sf001}/yellow_trips.parquet"))
+    both = union_all(green.withColumn("service_type", F.lit("Green")),
+                     yellow.withColumn("service_type", F.lit("Yellow")))
+    sums = {r["service_type"]: r["s"] for r in
+            both.groupBy("service_type").agg(F.sum("total_amount").alias("s")).collect()}
+    assert sums["Green"] == green.agg(F.sum("total_amount")).first()[0]
+    assert sums["Yellow"] == yellow.agg(F.sum("total_amount")).first()[0]
