@@ -88,13 +88,20 @@ def topic_source(spark: SparkSession, path: str) -> tuple[str, str]:
     return path.rsplit("/", 1)[0], name
 
 
-def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Stream a Kafka topic from the earliest offset as message rows."""
-    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic).option("startingOffsets", "earliest").load()
-            .select(F.col("offset").alias("msg_offset"),
-                    F.col("timestamp").alias("published_at"),
-                    F.col("value").cast("string").alias("value")))
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Kafka topic from the earliest offset as message rows.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a large backlog
+    is read in batches of a known size rather than all at once.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger is not None:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(F.col("offset").alias("msg_offset"),
+                                F.col("timestamp").alias("published_at"),
+                                F.col("value").cast("string").alias("value"))
 
 
 # Decode schema: the wire fields plus a column that holds the text of a
