@@ -76,3 +76,12 @@ def test_stored_fact_times_allow_row_group_skipping(spark, sf001, scratch_dir):
     col = [meta.row_group(0).column(i) for i in range(meta.num_columns)
            if meta.row_group(0).column(i).path_in_schema == "pickup_datetime"][0]
     assert col.physical_type == "INT64" and col.statistics.has_min_max
+
+
+def test_messages_are_parsed_once(spark, sf001):
+    from farebox.streaming.topic import decode_trip_messages
+    messages = spark.read.parquet(f"{sf001}/trip_messages.parquet")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        decode_trip_messages(messages).explain()
+    assert buf.getvalue().count("from_json(") == 1
