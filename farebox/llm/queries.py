@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import chat, copies, language, near_copies, packing, secrets
+from farebox.llm import byte_pairs, chat, copies, language, lines, near_copies, neighbours, packing, secrets
 from farebox.session import table_path
 
 
@@ -72,3 +72,24 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     return whole.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                         F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
                         "formatted_chars")
+
+
+def fuzzy_line_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the lines that go because a similar one stays elsewhere."""
+    return lines.repeated_lines(_texts(spark, root))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all."""
+    vectors = spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding")
+    return neighbours.nearest_vectors(vectors, F.col("vec_id") % 100 == 0)
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its number of tokens, their digest, and the digest of
+    the text decoded from them."""
+    ranks = byte_pairs.read_ranks()
+    encoded = byte_pairs.encode(_texts(spark, root), ranks).select("doc_id", "tokens")
+    ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2(byte_pairs.decode(F.col("tokens"), ranks), 256).alias("decoded_sha256"))
