@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import byte_pairs, chat, copies, language, lines, near_copies, neighbours, packing, secrets
+from farebox.llm import byte_pairs, chat, copies, language, lines, near_copies, neighbours, packing, repeats, secrets
 from farebox.session import table_path
 
 
@@ -93,3 +93,10 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
     return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2(byte_pairs.decode(F.col("tokens"), ranks), 256).alias("decoded_sha256"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, what is left once passages of 200 bytes that stand in
+    the corpus more than once are taken out."""
+    left = repeats.remove_repeats(_texts(spark, root))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
