@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,16 +119,35 @@ def _anchored(length: int, anchor: int):
     return rows
 
 
+def _joined(spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The spans' union, as few spans; touching ones join."""
+    start = stop = None
+    for a, b in sorted(spans):
+        if stop is None or a > stop:
+            if stop is not None:
+                yield start, stop
+            start, stop = a, b
+        stop = max(stop, b)
+    if stop is not None:
+        yield start, stop
+
+
 def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted stretches."""
+    """The bytes of the stretches to compare, and the spans of recurring
+    ones, which have no bytes and pass through the search as they are."""
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
     for batch in batches:
-        texts = batch["text"].cast(pa.binary())
-        out = [(row, w["anchor"], w["start"], w["centre"], w["weight"], text[w["start"]:w["start"] + w["size"]])
-               for row, wanted in enumerate(batch["wanted"]) for text in [texts[row].as_py()] for w in wanted.as_py()]
-        rows, *columns = zip(*out) if out else ((),) * 6
+        texts, out = batch["text"].cast(pa.binary()), []
+        for row, marks in enumerate(batch["marks"]):
+            marks, text = marks.as_py(), texts[row].as_py()
+            out += [(row, m["anchor"], m["start"], 0, m["centre"], m["weight"], text[m["start"]:m["start"] + m["size"]])
+                    for m in marks if m["compare"]]
+            again = _joined([(m["start"], m["start"] + m["size"]) for m in marks if m["weight"] > 1])
+            out += [(row, marks[0]["anchor"], start, stop, 0, 0, None) for start, stop in again]
+        rows, *columns = zip(*out) if out else ((),) * 7
         yield pa.RecordBatch.from_arrays(
-            [batch["key"].take(pa.array(rows, pa.int64())), *map(pa.array, columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
-            ["key", "anchor", "start", "centre", "weight", "stretch"])
+            [batch["key"].take(pa.array(rows, pa.int64())), *map(pa.array, columns, types)],
+            ["key", "anchor", "start", "stop", "centre", "weight", "stretch"])
 
 
 def _related(group: list[tuple[int, int, int, bytes]], low: int, high: int, length: int) -> Iterator[tuple[bool, list]]:
@@ -157,6 +177,7 @@ def _searched(length: int, anchor: int):
     width = length - anchor + 1
 
     def search(held: pa.Table) -> pa.RecordBatch:
+        held = held.filter(pc.greater(held["weight"], 0))
         anchors, begins = held["anchor"].to_numpy(), held["start"].to_numpy()
         weights, texts = held["weight"].to_pylist(), held["stretch"].to_pylist()
         members = list(zip(range(len(held)), held["centre"].to_pylist(), weights, texts))
@@ -194,6 +215,7 @@ def _searched(length: int, anchor: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
         for batch in batches:
+            yield batch.filter(pc.equal(batch["weight"], 0)).select(["key", "start", "stop"])
             held = pa.concat_tables([*([held] if held else []), pa.Table.from_batches([batch])])
             anchors = held["anchor"].to_numpy()
             last = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
@@ -210,12 +232,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for text, spans in zip(batch["text"].cast(pa.binary()), batch["spans"]):
-            text, at, end, kept, runs = text.as_py(), 0, -1, [], 0
-            for span in sorted((s["start"], s["stop"]) for s in spans.as_py() or ()):
-                if span[0] > end:
-                    kept.append(text[at:span[0]])
-                    runs += 1
-                end = at = max(end, span[1])
+            text, at, kept, runs = text.as_py(), 0, [], 0
+            for start, stop in _joined([(s["start"], s["stop"]) for s in spans.as_py() or ()]):
+                kept.append(text[at:start])
+                at, runs = stop, runs + 1
             kept.append(text[at:])
             left = b"".join(kept)
             out.append((len(text), len(text) - len(left), runs, left))
@@ -240,15 +260,16 @@ def remove_repeats(documents: DataFrame, text_column: str = "text", length: int
     counted = (filed.repartition("anchor")
                .withColumns({"n": F.sum("copies").over(same), "turn": F.row_number().over(same.orderBy("start"))})
                .withColumns({"fewest": F.min("n").over(related), "least": F.min("print").over(related), "most": F.max("print").over(related)}))
-    recurring = counted.where("n > 1").select("key", "start", (F.col("start") + F.col("size")).alias("stop"))
     # Of equal stretches one is enough to compare the others with.
-    wanted = (counted.where("least != most and fewest = 1 and turn = 1")
-              .groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "size", "centre", F.least("n", F.lit(2)).cast("int").alias("weight"))).alias("wanted")))
-    partly = (texts.join(wanted, "key")
-              .mapInArrow(_fetched, f"{KEY}, anchor long, start long, centre int, weight int, stretch binary")
-              .repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_searched(length, anchor), f"{KEY}, start long, stop long"))
-    spans = recurring.union(partly).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    compare = F.expr("least != most and fewest = 1 and turn = 1")
+    marks = (counted.where((F.col("n") > 1) | compare).groupBy("key")
+             .agg(F.collect_list(F.struct("anchor", "start", "size", "centre", F.least("n", F.lit(2)).cast("int").alias("weight"),
+                                          compare.alias("compare"))).alias("marks")))
+    spans = (texts.join(marks, "key")
+             .mapInArrow(_fetched, f"{KEY}, anchor long, start long, stop long, centre int, weight int, stretch binary")
+             .repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_searched(length, anchor), f"{KEY}, start long, stop long")
+             .groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     cut = texts.join(spans, "key", "left").mapInArrow(_cut, f"{KEY}, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     rows = documents.select(F.struct(F.lit(0).alias("_"), *keep_columns(documents, ADDED)).alias("row"), key.alias("key"))
     return rows.join(cut, "key").select("row.*", *ADDED).drop("_")
