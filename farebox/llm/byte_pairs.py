@@ -23,7 +23,9 @@ from farebox.llm.keys import keep_columns
 SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Encoded pieces that a Python worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
+#: Texts encoded at a time.
+ROWS = 1000
 TOKENS = "tokens"
 
 
@@ -64,7 +66,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _encoder(ranks: dict[bytes, int]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, list[int]] = {}
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
             pieces = batch["pieces"]
             coded = pieces.flatten().cast(pa.binary()).dictionary_encode()
             if len(known) > REMEMBERED:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +32,15 @@ def with_row(documents: DataFrame, added: list[str]) -> DataFrame:
     """The input's remaining columns packed in one struct column ``row``, so
     that no working column can clash with them."""
     return documents.select(F.struct(*[F.col(f"`{c}`") for c in keep_columns(documents, added)]).alias("row"))
+
+
+def row_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """(first row, number of rows) of runs that hold up to ``most_bytes`` of
+    text, or one longer text: what a Python worker handles at a time."""
+    sizes = pc.binary_length(texts.cast(pa.binary())).fill_null(0).to_numpy(zero_copy_only=False)
+    ends, first = np.cumsum(sizes, dtype=np.int64), 0
+    while first < len(sizes):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield first, last - first
+        first = last

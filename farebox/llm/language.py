@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from farebox.llm.keys import row_slices
+
 UNDETERMINED = "und"
 NGRAM_BYTES = 5
 #: Bits of the filter's cell number, and how many cells each n-gram sets.
@@ -105,7 +107,7 @@ class LanguageModel:
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(*part) for whole in batches for part in row_slices(whole["text"], 1 << 22)):
         names = batch["lang"].to_numpy(zero_copy_only=False)
         for name in np.unique(names.astype(str)):
             grams, n = np.unique(ngrams(batch["text"].filter(pa.array(names == name)))[0], return_counts=True)
@@ -137,7 +139,11 @@ def predicted(model: LanguageModel, text: Column) -> Column:
     """A struct of ``lang`` and ``score`` for each text."""
     @F.arrow_udf(StructType([StructField("lang", StringType()), StructField("score", DoubleType())]))
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores = model.predict(texts)
+        names, scores = [], []
+        for part in row_slices(texts):
+            found = model.predict(texts.slice(*part))
+            names += found[0]
+            scores += found[1].tolist()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                           ["lang", "score"])
     return predict(text)
