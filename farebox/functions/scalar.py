@@ -129,10 +129,33 @@ def is_json_object(c: str | Column) -> Column:
     return F.json_object_keys(_col(c)).isNotNull()
 
 
-def decode_json(c: str | Column, schema: T.StructType) -> Column:
-    """Typed fields of a JSON object; a field of the wrong kind is NULL.
+def parse_objects(c: str | Column, schema: T.StructType) -> Column:
+    """The JSON objects a text holds, as an array; NULL for malformed text.
 
-    Field names are matched case-sensitively. Other fields still parse when
-    one fails (Spark keeps partial results of a record).
+    The text is read as the content of an array, so anything after the first
+    object is either an error or a further element. Single quotes and bare NaN
+    are malformed. Text fields are read as variants, which keep their kind.
     """
-    return F.from_json(_col(c), schema)
+    fields = [T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+              for f in schema.fields]
+    return F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), T.ArrayType(T.StructType(fields)),
+                       {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+
+
+def single_object(objects: Column, schema: T.StructType) -> Column:
+    """The typed fields of a parsed text that holds exactly one object, else
+    NULL. A field of the wrong kind is NULL."""
+    first = F.get(objects, F.lit(0))
+
+    def field(f: T.StructField) -> Column:
+        value = first[f.name]
+        if isinstance(f.dataType, T.StringType):
+            value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        return value.alias(f.name)
+    return F.when((F.size(objects) == 1) & first.isNotNull(), F.struct(*map(field, schema.fields)))
+
+
+def decode_json(c: str | Column, schema: T.StructType) -> Column:
+    """Typed fields of a text that is exactly one JSON object, else NULL; a
+    field of the wrong kind is NULL. Names are matched case-sensitively."""
+    return single_object(parse_objects(c, schema), schema)

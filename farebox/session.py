@@ -60,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
         return (base or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints").rstrip("/")
     base = sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(base)
     elif sc.getCheckpointDir() is None:

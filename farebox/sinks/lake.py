@@ -31,9 +31,13 @@ def write_repartitioned(df: DataFrame, path: str, n: int = 4) -> None:
 
 
 def write_lake(df: DataFrame, root: str, service: str, mode: str = "overwrite") -> str:
-    """Land trips under ``<root>/<service>`` partitioned by ``year`` and ``month``."""
+    """Land trips under ``<root>/<service>`` partitioned by ``year`` and
+    ``month``. Overwriting replaces the months in ``df`` and keeps the others."""
     target = f"{root.rstrip('/')}/{service}"
-    df.write.mode(mode).partitionBy("year", "month").parquet(target)
+    if mode == "overwrite":
+        replace_period(df, target)
+    else:
+        df.write.mode(mode).partitionBy("year", "month").parquet(target)
     return target
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from farebox.functions.scalar import decode_json, format_timestamp, is_json_object, nan_to_null, parse_timestamp
+from farebox.functions.scalar import (
+    decode_json, format_timestamp, nan_to_null, parse_objects, parse_timestamp, single_object)
 from farebox.schemas import MESSAGES, TRIP_MESSAGE_FIELDS
 
 # The eight trip fields a message carries, in wire order.
@@ -104,29 +104,21 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
                                 F.col("value").cast("string").alias("value"))
 
 
-# Decode schema: the wire fields plus a column that holds the text of a
-# message the typed parse could not fully read.
-_CORRUPT = "_corrupt"
-_PARSE_SCHEMA = T.StructType(TRIP_MESSAGE_FIELDS.fields + [T.StructField(_CORRUPT, T.StringType())])
-
-
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Decode each message and flag it: ``reason`` is NULL for valid messages.
 
     Adds the eight typed fields and ``event_timestamp``, the pickup time read
     as a UTC wall-clock value. Works on batch and streaming frames alike.
 
-    Each message is parsed once: the parse sits in a generator, below which
-    Catalyst does not push filters on its output, so a later filter on
-    ``reason`` does not parse the text again. Whether the text is a JSON
-    object at all is asked only of messages the typed parse could not fully
-    read (cut off, not an object, or a field of the wrong kind).
+    A message is valid JSON only if it is exactly one object. Each is parsed
+    once: the parse sits in a generator, below which Catalyst does not push
+    filters on its output, so a later filter on ``reason`` does not parse the
+    text again.
     """
     parsed = messages.select("*", F.inline(F.array(F.struct(
-        F.from_json("value", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-        .alias("_m")))))
-    read_whole = F.col("_m").isNotNull() & F.col(f"_m.{_CORRUPT}").isNull()
-    is_object = F.when(read_whole, F.lit(True)).otherwise(is_json_object(F.col("value")))
+        parse_objects("value", TRIP_MESSAGE_FIELDS).alias("_objects")))))
+    parsed = parsed.withColumn("_m", single_object(F.col("_objects"), TRIP_MESSAGE_FIELDS)).drop("_objects")
+    is_object = F.col("_m").isNotNull()
     event_ts = parse_timestamp(F.col("_m.lpep_pickup_datetime"))
     return parsed.withColumns({
         **{f: F.col(f"_m.{f}") for f in PUBLISHED_FIELDS},

@@ -72,3 +72,22 @@ def test_file_period(spark):
     year, month = file_period("f")
     got = [tuple(r) for r in df.select(year, month).collect()]
     assert got == [(2019, 8), (2024, 3), (None, None)]
+
+
+def test_messages_must_be_one_json_object(spark):
+    from farebox.schemas import TRIP_MESSAGE_FIELDS
+    from farebox.functions.scalar import decode_json
+    # Made-up messages, most of them deliberately malformed.
+    good = '{"lpep_pickup_datetime": "2025-10-01 00:00:00", "lpep_dropoff_datetime": 5, "tip_amount": "NaN", "trip_distance": 2.5}'
+    bad = [good + " tail", good + good, good + "," + good, "{'tip_amount': 1}", '{"tip_amount": NaN}', "5", "null", "", None]
+    rows = spark.createDataFrame([(v,) for v in [good, *bad]], "value string").select(
+        decode_json("value", TRIP_MESSAGE_FIELDS).alias("m")).collect()
+    m = rows[0].m
+    assert (m.lpep_pickup_datetime, m.lpep_dropoff_datetime, m.tip_amount, m.trip_distance) == ("2025-10-01 00:00:00", None, None, 2.5)
+    assert all(r.m is None for r in rows[1:])
+
+
+def test_unreadable_integers_are_null_and_missing_ones_zero(spark):
+    from farebox.operators.clean import fill_cast_ints
+    df = spark.createDataFrame([("7",), ("abc",), (None,)], "code string")
+    assert [r.code for r in fill_cast_ints(df, ["code"]).collect()] == [7, None, 0]

@@ -165,3 +165,10 @@ def test_lowercasing_refuses_colliding_names(spark):
     clash = spark.createDataFrame([(1, 2)], "a int, b int").toDF("Zone", "zone")
     with pytest.raises(ValueError):
         lowercase_columns(clash)
+
+
+def test_landing_a_second_month_keeps_the_first(spark, scratch_dir):
+    from farebox.sinks.lake import write_lake
+    for month in (1, 2, 2):
+        target = write_lake(spark.range(3).selectExpr("id", "2024 year", f"{month} month"), f"{scratch_dir}/two_months", "green")
+    assert sorted((r.month, r["count"]) for r in spark.read.parquet(target).groupBy("month").count().collect()) == [(1, 3), (2, 3)]
