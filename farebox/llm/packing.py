@@ -35,7 +35,7 @@ class Bucket:
 
 def count_words(text: Column) -> Column:
     """Words parted by white space; 0 for null and blank texts."""
-    return F.when(F.trim(text) == "", 0).otherwise(F.coalesce(F.size(F.split(F.trim(text), r"\s+")), F.lit(0))).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")).cast("long")
 
 
 def _length_bin(length: Column) -> Column:
