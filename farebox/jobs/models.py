@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.jobs.common import GREEN_NOVEMBER_FILE, run_dir, table
 from farebox.operators.quality import data_test_failures
+from farebox.operators.relational import union_all
 from farebox.plans import fact_reports, models
 from farebox.plans.warehouse import (
     build_models,
@@ -18,8 +21,8 @@ from farebox.plans.warehouse import (
     with_file_month,
     write_day_index,
 )
-from farebox.schemas import STAGED_FHV, STAGED_GREEN, STAGED_YELLOW
-from farebox.sinks.lake import create_view, replace_table, write_partitioned, writer_tasks
+from farebox.schemas import STAGED_FHV, STAGED_GREEN, STAGED_YELLOW, TRIP_ENDS, ZONE_COLUMNS
+from farebox.sinks.lake import clear_month, create_view, replace_table, write_partitioned, writer_tasks
 
 REVENUE_COLUMNS = ["pickup_date", "Borough", "Zone", "daily_revenue", "total_distance", "trip_count"]
 
@@ -321,6 +324,15 @@ def planned_fact_trips(spark: SparkSession, root: str) -> DataFrame:
                              models.dim_zones(table(spark, root, "taxi_zones")))
 
 
+def planned_trip_ends(spark: SparkSession, root: str) -> DataFrame:
+    """The trip fact's times and places alone: the same trips, with less to
+    shuffle. Rows of one trip that tie on these columns are alike in them."""
+    return models.fact_trips(models.stage_green(table(spark, root, "green_trips"), TRIP_ENDS),
+                             models.stage_yellow(table(spark, root, "yellow_trips"), TRIP_ENDS),
+                             models.dim_zones(table(spark, root, "taxi_zones")),
+                             [*TRIP_ENDS, "service_type", *ZONE_COLUMNS])
+
+
 def monthly_service_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Trips, revenue and distance of the trip fact per service and pickup month."""
     return fact_reports.monthly_service_revenue(planned_fact_trips(spark, root))
@@ -328,34 +340,30 @@ def monthly_service_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def borough_flow_counts(spark: SparkSession, root: str) -> DataFrame:
     """Fact trips per (pickup borough, drop-off borough) pair."""
-    return fact_reports.borough_flows(planned_fact_trips(spark, root))
+    return fact_reports.borough_flows(planned_trip_ends(spark, root))
 
 
 def service_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Row counts per service through the raw, staged and fact layers."""
-    frames = _models_of(spark, root, "reconciliation")
-
-    def counts(service: str, raw: DataFrame, staged: DataFrame, fact: DataFrame) -> DataFrame:
-        layers = [("raw_rows", raw), ("staged_rows", staged), ("fact_rows", fact)]
-        out = None
-        for name, df in layers:
-            one = df.agg(F.count(F.lit(1)).alias(name)).withColumn("service", F.lit(service))
-            out = one if out is None else out.join(one, "service")
-        return out.select("service", "raw_rows", "staged_rows", "fact_rows")
-
-    fact = frames["fact_trips"]
-    return (counts("green", table(spark, root, "green_trips"), frames["stg_green_tripdata"],
-                   fact.filter(F.col("service_type") == "Green"))
-            .unionByName(counts("yellow", table(spark, root, "yellow_trips"),
-                                frames["stg_yellow_tripdata"],
-                                fact.filter(F.col("service_type") == "Yellow")))
-            .unionByName(counts("fhv", table(spark, root, "fhv_trips"),
-                                frames["stg_fhv_tripdata"], frames["fact_fhv_trips"])))
+    zones = models.dim_zones(table(spark, root, "taxi_zones"))
+    raw = {name: table(spark, root, f"{name}_trips") for name in ("green", "yellow", "fhv")}
+    fhv = models.stage_fhv(raw["fhv"], columns=TRIP_ENDS)
+    staged = {"green": models.stage_green(raw["green"], TRIP_ENDS), "yellow": models.stage_yellow(raw["yellow"], TRIP_ENDS),
+              "fhv": fhv}
+    facts = union_all(planned_trip_ends(spark, root).select(F.lower("service_type").alias("service")),
+                      models.fact_fhv_trips(fhv, zones, TRIP_ENDS).select(F.lit("fhv").alias("service")))
+
+    def layer(frames: dict[str, DataFrame], name: str) -> DataFrame:
+        return union_all(*[df.agg(F.count(F.lit(1)).alias(name)).withColumn("service", F.lit(s)) for s, df in frames.items()])
+    counts = layer(raw, "raw_rows").join(layer(staged, "staged_rows"), "service").join(
+        facts.groupBy("service").agg(F.count(F.lit(1)).alias("fact_rows")), "service", "left")
+    return counts.select("service", "raw_rows", "staged_rows", F.coalesce("fact_rows", F.lit(0).cast("long")).alias("fact_rows"))
 
 
 def refresh_revenue_days(spark: SparkSession, lake: str, day_index: str, new_rows: DataFrame,
                          zones: DataFrame, revenue_table: str, revenue_path: str,
-                         pickup: str = "lpep_pickup_datetime") -> None:
+                         pickup: str = "lpep_pickup_datetime",
+                         reloaded: tuple[int, int] | None = None) -> None:
     """Reload one month into the raw lake and rewrite only the affected revenue days.
 
     Affected days are the pickup dates of the month's old rows (read from
@@ -364,15 +372,22 @@ def refresh_revenue_days(spark: SparkSession, lake: str, day_index: str, new_row
     is recomputed from every raw row of that day, whatever its file: the day
     index names the months holding those days, so only those month
     partitions are read. Only the affected day partitions are overwritten;
-    a day left without rows is overwritten with nothing.
+    a day left without rows is overwritten with nothing. ``reloaded`` names the
+    file's (year, month), which a file without rows can't tell.
     """
-    month = with_file_month(new_rows).select("year", "month").distinct()
+    if reloaded is None:
+        month = with_file_month(new_rows).select("year", "month").distinct()
+    else:
+        month = spark.createDataFrame([reloaded], "year int, month int")
     old_days = (spark.read.parquet(day_index).join(month, ["year", "month"], "left_semi")
                 .select("pickup_date").distinct().checkpoint(eager=True))
-    land_months(new_rows, lake, keep_source_file=True)
+    emptied = reloaded is not None and new_rows.isEmpty()
+    if emptied:
+        clear_month(spark, lake, *reloaded)
+    else:
+        land_months(new_rows, lake, keep_source_file=True)
     affected = old_days.unionByName(days_of(new_rows, pickup)).distinct().checkpoint(eager=True)
-    reloaded = [(r["year"], r["month"]) for r in month.collect()]
-    months = sorted(set(months_holding(spark, day_index, affected)) | set(reloaded))
+    months = sorted(set(months_holding(spark, day_index, affected)) | {(r["year"], r["month"]) for r in month.collect()})
     raw = read_lake(spark, lake)
     in_months = None
     for y, m in months:
@@ -384,17 +399,23 @@ def refresh_revenue_days(spark: SparkSession, lake: str, day_index: str, new_row
     (fresh.repartition(writer_tasks(fresh), "pickup_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_date")
      .parquet(revenue_path))
-    emptied = affected.join(fresh.select("pickup_date").distinct(), "pickup_date", "left_anti")
+    vanished = affected.join(fresh.select("pickup_date").distinct(), "pickup_date", "left_anti")
     measures = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in fresh.dtypes
                          if c != "pickup_date")
-    for row in emptied.collect():
+    for row in vanished.collect():
         spark.sql(f"INSERT OVERWRITE TABLE {revenue_table} PARTITION "
                   f"(pickup_date = DATE '{row['pickup_date'].isoformat()}') "
                   f"SELECT {measures} WHERE false")
-    spark.catalog.recoverPartitions(revenue_table)
+    days = [r["pickup_date"].isoformat() for r in fresh.select("pickup_date").distinct().collect()]
+    if days:
+        added = " ".join(f"PARTITION (pickup_date = DATE '{day}')" for day in days)
+        spark.sql(f"ALTER TABLE {revenue_table} ADD IF NOT EXISTS {added}")
     spark.catalog.refreshTable(revenue_table)
     # Last: a run that fails before this point finds the old days again.
-    write_day_index(new_rows, day_index, pickup)
+    if emptied:
+        clear_month(spark, day_index, *reloaded)
+    else:
+        write_day_index(new_rows, day_index, pickup)
 
 
 def refresh_daily_revenue_for_month(spark: SparkSession, root: str,
@@ -415,6 +436,7 @@ def refresh_daily_revenue_for_month(spark: SparkSession, root: str,
     write_partitioned(models.daily_zone_revenue(read_lake(spark, lake), zones),
                       revenue_path, "pickup_date", name="fact_daily_revenue")
     new_rows = green.filter(F.col("source_file") == source_file)
+    year, month = re.search(r"(\d{4})-(\d{2})\.", source_file).groups()
     refresh_revenue_days(spark, lake, day_index, new_rows, zones, "fact_daily_revenue",
-                         revenue_path)
+                         revenue_path, reloaded=(int(year), int(month)))
     return spark.read.parquet(revenue_path).select(*REVENUE_COLUMNS)

@@ -9,7 +9,6 @@ are closed with an end-of-stream marker so that every window is emitted.
 from __future__ import annotations
 
 import datetime
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +41,6 @@ from farebox.streaming.windows import (
     tumbling_pickup_counts,
 )
 
-log = logging.getLogger("farebox")
 
 TOPIC = "trip_messages"
 
@@ -234,19 +232,15 @@ def _stream_to_sink(spark: SparkSession, df: DataFrame, job: str, sink_name: str
                     output_mode: str = "append") -> DataFrame:
     loc = run_dir(spark, job)
     sink = f"{loc}/{sink_name}"
-    q = runner.run_available(df, f"{loc}/_checkpoint", sink, output_mode=output_mode)
-    for p in q.recentProgress:
-        if p.observedMetrics:
-            log.info("%s batch %s: %s", job, p.batchId,
-                     {k: v.asDict() for k, v in p.observedMetrics.items()})
+    runner.run_available(df, f"{loc}/_checkpoint", sink, output_mode=output_mode)
     return spark.read.schema(df.schema).parquet(sink)
 
 
 def counted_messages(messages: DataFrame) -> DataFrame:
     """Classified messages with per-batch counts of all and rejected messages.
 
-    The counts are observed metrics of the streaming query's progress, so
-    rejections are counted while the stream runs, at no extra pass.
+    The counts are observed metrics of the streaming query's progress, which
+    a query listener gets for every batch, at no extra pass.
     """
     return classify_messages(messages).observe(
         "messages", F.count(F.lit(1)).alias("messages"),
@@ -390,25 +384,31 @@ def stream_event_time_outliers(spark: SparkSession, root: str,
         .alias("advances_watermark"))
 
 
+def late_messages(spark: SparkSession, topic_folder: str, topic_glob: str, location: str,
+                  aggregate: Callable[[DataFrame], DataFrame], valid: int) -> int:
+    """How many of the topic's ``valid`` messages a windowed aggregation with a
+    ``num_trips`` column leaves out of its windows, each file arriving alone."""
+    sink, schema, _ = run_windowed(spark, topic_folder, topic_glob, location, aggregate, "out", max_files_per_trigger=1)
+    return valid - (spark.read.schema(schema).parquet(sink).agg(F.sum("num_trips")).first()[0] or 0)
+
+
 def stream_late_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Messages each windowed aggregation dropped behind its 5-second watermark.
 
-    ``late_rows`` comes from the streaming queries' own progress metrics and
-    depends on how messages were split into micro-batches as they arrived.
-    ``behind_in_order`` is fixed by the data: valid messages more than 5
-    seconds behind the latest event time of all earlier messages, the most
-    a watermark could drop had each message arrived alone.
+    ``late_rows`` is what the emitted windows lack of the ``input_rows`` valid
+    messages; it depends on how the topic was split into files, as each is a
+    micro-batch. ``behind_in_order`` is fixed by the data: valid messages more
+    than 5 seconds behind the latest event time of all earlier messages, the
+    most a watermark could drop had each message arrived alone.
     """
-    behind = behind_watermark(_decoded(spark, root)).agg(
-        F.count_if("behind").alias("behind_in_order")).first()["behind_in_order"]
+    counted = behind_watermark(_decoded(spark, root)).agg(
+        F.count(F.lit(1)).alias("valid"), F.count_if("behind").alias("behind")).first()
     rows = []
+    # Lateness depends on a message's window alone, so hours are counted per location, too.
     for name, agg in (("tumbling_5_minutes", tumbling_pickup_counts),
                       ("session_5_minutes", session_pickup_counts),
-                      ("hourly_tips", hourly_tip_totals)):
-        loc = run_dir(spark, f"late_{name}")
-        _, _, runs = run_windowed(spark, *_topic(spark, root), loc, agg, "out")
-        inputs = sum(int(src.numInputRows) for r in runs for p in r.recentProgress
-                     for src in p.sources if "/control" not in src.description)
-        rows.append((name, inputs, sum(runner.late_rows(r) for r in runs), behind))
+                      ("hourly_tips", lambda events: tumbling_pickup_counts(events, "1 hour"))):
+        late = late_messages(spark, *_topic(spark, root), run_dir(spark, f"late_{name}"), agg, counted["valid"])
+        rows.append((name, counted["valid"], late, counted["behind"]))
     return spark.createDataFrame(
         rows, "aggregation string, input_rows long, late_rows long, behind_in_order long")

@@ -3,8 +3,8 @@
 Months are landed as files in a year/month lake, exposed in place as an
 external table, copied into a native table and into one partitioned by
 drop-off day and clustered by vendor. Questions then read only what they
-need: a count reads no column, a distinct count one column, and the
-drop-off range query only the day partitions in range.
+need: a count reads the file name alone, a distinct count one column more,
+and the drop-off range query only the day partitions in range.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.jobs.common import YELLOW_HALF_YEAR_FILES, of_files, run_dir, table
 from farebox.plans import questions as q
-from farebox.plans.warehouse import build_yellow_tables, land_months, read_lake
+from farebox.plans.warehouse import build_yellow_tables
 from farebox.sinks.lake import write_clustered
 
 _FILES = ", ".join(f"'{f}'" for f in YELLOW_HALF_YEAR_FILES)
@@ -66,26 +66,24 @@ FROM {_HALF_YEAR}
 """
 
 
-def half_year_lake(spark: SparkSession, root: str, job: str) -> DataFrame:
-    """The six months landed as files in a year/month lake, read in place."""
-    lake = land_months(table(spark, root, "yellow_trips"), f"{run_dir(spark, job)}/lake/yellow",
-                       YELLOW_HALF_YEAR_FILES)
-    return read_lake(spark, lake)
+def half_year(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the six monthly files, picked in the scan by their file name."""
+    return of_files(table(spark, root, "yellow_trips"), YELLOW_HALF_YEAR_FILES)
 
 
 def total_records(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the January-June 2024 yellow files; the count reads no column values."""
-    return q.total_records(half_year_lake(spark, root, "total_records"))
+    """Rows of the January-June 2024 yellow files; the count reads no column but the file name."""
+    return q.total_records(half_year(spark, root))
 
 
 def distinct_pickup_locations(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct pickup ids of the six months, reading only that column."""
-    return q.distinct_pickup_locations(half_year_lake(spark, root, "distinct_pickups"))
+    return q.distinct_pickup_locations(half_year(spark, root))
 
 
 def zero_fare_count(spark: SparkSession, root: str) -> DataFrame:
     """Trips of the six months with a fare of exactly zero."""
-    return q.zero_fare_count(half_year_lake(spark, root, "zero_fares"))
+    return q.zero_fare_count(half_year(spark, root))
 
 
 def partitioned_half_year(spark: SparkSession, root: str, job: str) -> dict[str, DataFrame]:
@@ -96,7 +94,7 @@ def partitioned_half_year(spark: SparkSession, root: str, job: str) -> dict[str,
 def vendors_in_dropoff_range(spark: SparkSession, root: str, lo: str = "2024-03-01",
                              hi: str = "2024-03-15") -> DataFrame:
     """Distinct vendors with drop-off in ``[lo, hi]``, reading only those day partitions."""
-    raw = of_files(table(spark, root, "yellow_trips"), YELLOW_HALF_YEAR_FILES)
+    raw = half_year(spark, root)
     path = f"{run_dir(spark, 'vendors_in_range')}/partitioned"
     write_clustered(raw, path, "tpep_dropoff_datetime", ["VendorID"], day_col="dropoff_day",
                     tie_break=["tpep_pickup_datetime"])
@@ -141,6 +139,5 @@ def yellow_half_year_warehouse_report(spark: SparkSession, root: str) -> DataFra
 def approx_distinct_pickup_locations(spark: SparkSession, root: str,
                                      rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct pickup ids of the six months (1% standard error)."""
-    rows = of_files(table(spark, root, "yellow_trips"), YELLOW_HALF_YEAR_FILES)
-    return rows.agg(F.approx_count_distinct("PULocationID", rsd).alias(
+    return half_year(spark, root).agg(F.approx_count_distinct("PULocationID", rsd).alias(
         "approx_distinct_pickup_locations"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,3 +48,72 @@ def top_routes(fact: DataFrame, k: int = 10) -> DataFrame:
     return routes.withColumn("route_rank", F.row_number().over(rank)).filter(
         F.col("route_rank") <= k).select("service_type", "route_rank", "pickup_zone",
                                          "dropoff_zone", "trip_count")
+
+
+def _zone_days(fact: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    """Pickups per zone id and day, for the days from ``first`` to ``last``."""
+    return (fact.select("pickup_location_id", F.to_date("pickup_datetime").alias("day"))
+            .where(F.col("day").between(F.lit(first), F.lit(last)))
+            .groupBy("pickup_location_id", "day").agg(F.count(F.lit(1)).alias("pickups")))
+
+
+def daily_demand_percentiles(fact: DataFrame, zones: DataFrame, first: str, last: str) -> DataFrame:
+    """Per zone, the median, 90th and 99th percentile and maximum of its daily pickups.
+
+    A percentile is the smallest daily value that so many of all days don't
+    exceed; days without pickups count as 0. A zone's values are gathered only
+    after counting, so there is at most one per day.
+    """
+    start, end = datetime.date.fromisoformat(first), datetime.date.fromisoformat(last)
+    days = (end - start).days + 1
+    values = _zone_days(fact, start, end).groupBy("pickup_location_id").agg(
+        F.sort_array(F.collect_list("pickups")).alias("pickups"))
+
+    def percentile(percent: int) -> Column:
+        place = F.lit(-(-days * percent // 100) - days) + F.size("pickups")
+        value = F.when(place > 0, F.element_at("pickups", F.greatest(place, F.lit(1))))
+        return F.coalesce(value, F.lit(0)).cast("long")
+    return (zones.select(F.col("locationid").cast("long").alias("pickup_location_id"), "borough", "zone")
+            .join(values, "pickup_location_id", "left")
+            .select("pickup_location_id", "borough", "zone", percentile(50).alias("p50_pickups"), percentile(90).alias("p90_pickups"),
+                    percentile(99).alias("p99_pickups"), percentile(100).alias("max_pickups")))
+
+
+def demand_forecast(fact: DataFrame, zones: DataFrame, month: str, weeks: int = 8) -> DataFrame:
+    """Each zone's pickups per day of a month, predicted and actual.
+
+    The prediction is the zone's mean on the same weekday over the ``weeks``
+    weeks before the month, so no later trip touches it.
+    """
+    start = datetime.date.fromisoformat(month).replace(day=1)
+    end = (start + datetime.timedelta(days=31)).replace(day=1) - datetime.timedelta(days=1)
+    daily = _zone_days(fact, start - datetime.timedelta(weeks=weeks), end)
+    before = (daily.where(F.col("day") < F.lit(start)).groupBy("pickup_location_id", F.dayofweek("day").alias("weekday"))
+              .agg((F.sum("pickups") / weeks).alias("predicted_pickups")))
+    wanted = zones.select(F.col("locationid").cast("long").alias("pickup_location_id"),
+                          F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")).withColumn("weekday", F.dayofweek("day"))
+    return (wanted.join(before, ["pickup_location_id", "weekday"], "left").join(daily, ["pickup_location_id", "day"], "left")
+            .select("pickup_location_id", "day", F.coalesce("predicted_pickups", F.lit(0.0)).alias("predicted_pickups"),
+                    F.coalesce("pickups", F.lit(0)).cast("long").alias("actual_pickups")))
+
+
+def peak_in_progress(fact: DataFrame) -> DataFrame:
+    """Per service and day, the largest number of trips under way at once and
+    the first instant it was reached.
+
+    A trip is under way from its pickup up to, not including, its drop-off, on
+    every day it touches. Starts and ends are first summed per instant, so a
+    day's window holds one row per second at most, however many trips it saw.
+    """
+    trips = fact.where(F.col("dropoff_datetime") > F.col("pickup_datetime")).select(
+        "service_type", "pickup_datetime", "dropoff_datetime",
+        F.explode(F.sequence(F.to_date("pickup_datetime"), F.to_date(F.col("dropoff_datetime") - F.expr("INTERVAL 1 MICROSECOND"))))
+        .alias("day"))
+    ends_today = F.to_date("dropoff_datetime") == F.col("day")
+    turns = F.array(F.struct(F.greatest("pickup_datetime", F.col("day").cast("timestamp")).alias("at"), F.lit(1).alias("change")),
+                    F.when(ends_today, F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("change"))))
+    instants = (trips.select("service_type", "day", F.inline(F.array_compact(turns)))
+                .groupBy("service_type", "day", "at").agg(F.sum("change").alias("change")))
+    until = Window.partitionBy("service_type", "day").orderBy("at")
+    return (instants.withColumn("trips", F.sum("change").over(until)).groupBy("service_type", "day")
+            .agg(F.max("trips").alias("peak_trips"), F.min_by("at", F.struct(-F.col("trips"), "at")).alias("peak_time")))

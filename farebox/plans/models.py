@@ -74,17 +74,17 @@ def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, columns: list[str]) -
     return _first_per_trip(staged, columns)
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
+def stage_green(raw: DataFrame, columns: list[str] = STAGED_GREEN) -> DataFrame:
     """Staged green trips: 21 typed columns, one row per (vendor, pickup second)."""
-    return _stage_taxi(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime", STAGED_GREEN)
+    return _stage_taxi(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime", columns)
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
+def stage_yellow(raw: DataFrame, columns: list[str] = STAGED_YELLOW) -> DataFrame:
     """Staged yellow trips: 19 typed columns, one row per (vendor, pickup second)."""
-    return _stage_taxi(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime", STAGED_YELLOW)
+    return _stage_taxi(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime", columns)
 
 
-def stage_fhv(raw: DataFrame, year: int = 2019) -> DataFrame:
+def stage_fhv(raw: DataFrame, year: int = 2019, columns: list[str] = STAGED_FHV) -> DataFrame:
     """Staged for-hire trips from CSV text: 8 typed columns, one pickup year.
 
     Times parse only in the exact wire form; location ids accept integer
@@ -104,9 +104,9 @@ def stage_fhv(raw: DataFrame, year: int = 2019) -> DataFrame:
     staged = df.select(
         surrogate_key("dispatching_base_num",
                       F.date_format("pickup_datetime", "yyyy-MM-dd HH:mm:ss")).alias("trip_id"),
-        *[c for c in STAGED_FHV if c != "trip_id"],
+        *[c for c in columns if c != "trip_id"],
     )
-    return _first_per_trip(staged, STAGED_FHV)
+    return _first_per_trip(staged, columns)
 
 
 def dim_zones(lookup: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def known_zones(dim: DataFrame) -> DataFrame:
     return dim.filter(F.col("borough").isNotNull() & (F.col("borough") != "Unknown"))
 
 
-def fact_trips(green: DataFrame, yellow: DataFrame, dim: DataFrame) -> DataFrame:
+def fact_trips(green: DataFrame, yellow: DataFrame, dim: DataFrame, columns: list[str] = FACT_TRIPS) -> DataFrame:
     """The trip fact over staged green and yellow trips.
 
     Services are unioned by name (yellow gets NULL trip_type and ehail_fee),
@@ -141,15 +141,15 @@ def fact_trips(green: DataFrame, yellow: DataFrame, dim: DataFrame) -> DataFrame
     deduped = dedupe_first(joined, ["trip_id"],
                            [F.col("pickup_datetime").asc_nulls_first(),
                             F.col("service_type").asc_nulls_first()])
-    return deduped.select(*FACT_TRIPS)
+    return deduped.select(*columns)
 
 
-def fact_fhv_trips(fhv: DataFrame, dim: DataFrame) -> DataFrame:
+def fact_fhv_trips(fhv: DataFrame, dim: DataFrame, columns: list[str] = FACT_FHV_TRIPS) -> DataFrame:
     """The for-hire fact: staged rows with both ends in known zones, no second dedupe."""
     joined = join_pickup_dropoff(fhv, known_zones(dim), "pickup_location_id",
                                  "dropoff_location_id", zone_key="locationid",
                                  columns=("borough", "zone"))
-    return joined.select(*FACT_FHV_TRIPS)
+    return joined.select(*columns)
 
 
 def daily_zone_revenue(trips: DataFrame, zones: DataFrame,

@@ -102,6 +102,8 @@ STAGED_FHV = [
     "trip_id", "dispatching_base_num", "pickup_datetime", "dropoff_datetime",
     "pickup_location_id", "dropoff_location_id", "sr_flag", "affiliated_base_number",
 ]
+# When and where a trip began and ended.
+TRIP_ENDS = ["trip_id", "pickup_location_id", "dropoff_location_id", "pickup_datetime", "dropoff_datetime"]
 ZONE_COLUMNS = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]
 FACT_TRIPS = STAGED_GREEN + ["service_type"] + ZONE_COLUMNS
 FACT_FHV_TRIPS = STAGED_FHV + ZONE_COLUMNS

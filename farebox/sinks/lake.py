@@ -48,6 +48,13 @@ def replace_period(df: DataFrame, path: str, by: Sequence[str] = ("year", "month
      .partitionBy(*by).parquet(path))
 
 
+def clear_month(spark: SparkSession, path: str, year: int, month: int) -> None:
+    """Leave a month of a lake without rows, as a reloaded file without rows
+    asks for: replacing partitions touches only those that get some."""
+    schema = spark.read.parquet(path).drop("year", "month").schema
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/year={year}/month={month}")
+
+
 def append_table(df: DataFrame, name: str, path: str | None = None) -> None:
     """Append rows to a catalog table (a rerun appends again)."""
     w = df.write.mode("append").format("parquet")

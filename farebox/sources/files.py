@@ -6,8 +6,10 @@ select and filter after the read and the scan only decodes what is used.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,65 +64,67 @@ def scan_csv_gzip(spark: SparkSession, path: str | list[str],
 
 
 MONTH_FILE_TEMPLATE = "{root}/{service}_tripdata_{y:04d}-{m:02d}.csv.gz"
+Period = tuple[int, int]
 
 
-def scan_csv_months(spark: SparkSession, root: str, service: str,
-                    periods: Sequence[tuple[int, int]],
-                    schema: T.StructType | None = None,
-                    template: str = MONTH_FILE_TEMPLATE) -> DataFrame:
-    """Many monthly gzip CSV files read as one table, in one job.
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` opens, or None if its path doesn't exist."""
+    try:
+        return read()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def union_months(months: dict[Period, DataFrame]) -> DataFrame:
+    """Monthly frames as one, matched by column name whatever their order and
+    case; ``year`` and ``month`` name the file's period."""
+    dated = [df.withColumns({"year": F.lit(y), "month": F.lit(m)}) for (y, m), df in months.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dated)
+
+
+def _present(found: dict[Period, DataFrame | None], what: str, skip_missing: bool) -> dict[Period, DataFrame]:
+    missing = sorted(period for period, df in found.items() if df is None)
+    if missing and not skip_missing:
+        raise FileNotFoundError(f"no {what} files for months {missing}")
+    return {period: df for period, df in found.items() if df is not None}
 
-    Each row's ``year`` and ``month`` come from its file path. A requested
-    month whose file is absent raises an error before any row is read.
+
+def open_csv_months(spark: SparkSession, root: str, service: str, periods: Sequence[Period],
+                    template: str = MONTH_FILE_TEMPLATE, skip_missing: bool = False) -> dict[Period, DataFrame]:
+    """Each month's gzip CSV file under its own header; only headers are read.
+
+    A requested month without a file raises, unless ``skip_missing``.
     """
-    paths = [template.format(root=root.rstrip("/"), service=service, y=y, m=m)
-             for y, m in periods]
-    df = scan_csv_gzip(spark, paths, schema)
-    path = F.col("_metadata.file_path")
-    pattern = r".*_(\d{4})-(\d{2})\.csv"
-    return df.withColumns({"year": F.regexp_extract(path, pattern, 1).cast("int"),
-                           "month": F.regexp_extract(path, pattern, 2).cast("int")})
+    def path(y: int, m: int) -> str:
+        return template.format(root=root.rstrip("/"), service=service, y=y, m=m)
+    found = {(y, m): if_present(lambda y=y, m=m: scan_csv_gzip(spark, path(y, m))) for y, m in periods}
+    return _present(found, service, skip_missing)
+
+
+def scan_csv_months(spark: SparkSession, root: str, service: str, periods: Sequence[Period],
+                    template: str = MONTH_FILE_TEMPLATE) -> DataFrame:
+    """Many monthly gzip CSV files read as one table of text, in one job."""
+    return union_months(open_csv_months(spark, root, service, periods, template))
 
 
 def scan_periods(spark: SparkSession, root: str, service: str,
-                 periods: Sequence[tuple[int, int]], schema: T.StructType,
+                 periods: Sequence[Period], schema: T.StructType,
                  skip_missing: bool = False) -> DataFrame:
     """Monthly files of one service, Parquet or gzip CSV, read as one table.
 
-    Both formats are listed with one glob each (``<service>_tripdata_*``),
-    conformed by name to ``schema`` (a month written with other column
-    types still lines up) and unioned; ``year`` and ``month`` come from each
-    file's name and only the requested months are kept. A requested month
-    with no file raises, unless ``skip_missing``; the months found are one
-    small aggregation, so the check never reads trip rows on the driver.
+    Each ``<service>_tripdata_<period>`` file is opened with its own column
+    types and then conformed by name to ``schema``, so months written with
+    other types line up. A requested month without a file raises, unless
+    ``skip_missing``; with no file at all it raises in any case.
     """
-    base = root.rstrip("/")
-    wanted = {(y, m) for y, m in periods}
-    parts = []
-    for pattern, reader in ((f"{base}/{service}_tripdata_*.parquet", spark.read.parquet),
-                            (f"{base}/{service}_tripdata_*.csv.gz",
-                             lambda p: scan_csv_gzip(spark, p))):
-        try:
-            df = reader(pattern)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                continue
-            raise
-        path = F.col("_metadata.file_path")
-        rx = r".*_(\d{4})-(\d{2})\.(parquet|csv)"
-        typed = conform_schema(df, schema).withColumns({
-            "year": F.regexp_extract(path, rx, 1).cast("int"),
-            "month": F.regexp_extract(path, rx, 2).cast("int")})
-        parts.append(typed)
-    if not parts:
-        raise FileNotFoundError(f"no {service} files under {base}")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    rows = rows.filter((F.col("year") * 100 + F.col("month")).isin(
-        [y * 100 + m for y, m in sorted(wanted)]))
-    found = {(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()}
-    missing = sorted(wanted - found)
-    if missing and not skip_missing:
-        raise FileNotFoundError(f"no {service} files for months {missing}")
-    return rows
+    def month(y: int, m: int) -> DataFrame | None:
+        name = f"{root.rstrip('/')}/{service}_tripdata_{y:04d}-{m:02d}"
+        stored = if_present(lambda: spark.read.parquet(f"{name}.parquet"))
+        return stored if stored is not None else if_present(lambda: scan_csv_gzip(spark, f"{name}.csv.gz"))
+
+    found = _present({(y, m): month(y, m) for y, m in periods}, service, skip_missing)
+    if not found:
+        raise FileNotFoundError(f"no {service} files under {root}")
+    return union_months({period: conform_schema(df, schema) for period, df in found.items()})

@@ -119,7 +119,7 @@ def test_periods_mix_parquet_and_csv_months(spark, sf001, scratch_dir):
              .drop("source_file") for m in (1, 2, 3)}
     month[1].write.parquet(f"{root}/yellow_tripdata_2024-01.parquet")
     # February is written with its codes as double, as a drifted month would be.
-    month[2].withColumn("payment_type", F.col("payment_type").cast("double")) \
+    month[2].withColumns({c: F.col(c).cast("double") for c in ("payment_type", "PULocationID")}) \
         .write.parquet(f"{root}/yellow_tripdata_2024-02.parquet")
     month[3].write.option("header", True).option("compression", "gzip") \
         .csv(f"{root}/yellow_tripdata_2024-03.csv.gz")
@@ -129,8 +129,9 @@ def test_periods_mix_parquet_and_csv_months(spark, sf001, scratch_dir):
               .collect()}
     assert counts == {(2024, m): month[m].count() for m in (1, 2, 3)}
     assert dict(rows.dtypes)["payment_type"] == "bigint"
-    march = rows.filter("month = 3").drop("year", "month", "source_file")
-    assert march.exceptAll(month[3]).count() == 0 and month[3].exceptAll(march).count() == 0
+    for m in (2, 3):
+        read = rows.filter(F.col("month") == m).drop("year", "month", "source_file")
+        assert read.exceptAll(month[m]).count() == 0 and month[m].exceptAll(read).count() == 0
     with pytest.raises(FileNotFoundError):
         scan_periods(spark, root, "yellow", [(2024, 1), (2024, 4)], schema)
     assert scan_periods(spark, root, "yellow", [(2024, 1), (2024, 4)], schema,
@@ -172,3 +173,28 @@ def test_landing_a_second_month_keeps_the_first(spark, scratch_dir):
     for month in (1, 2, 2):
         target = write_lake(spark.range(3).selectExpr("id", "2024 year", f"{month} month"), f"{scratch_dir}/two_months", "green")
     assert sorted((r.month, r["count"]) for r in spark.read.parquet(target).groupBy("month").count().collect()) == [(1, 3), (2, 3)]
+
+
+def test_taxi_csv_months_match_by_name_and_replace_only_theirs(spark, scratch_dir):
+    from farebox.plans.ingest import backfill_csv_months
+    root, lake = f"{scratch_dir}/taxi_csv", f"{scratch_dir}/taxi_csv_lake"
+    # Made-up files: another column order and case in February, codes that are no number.
+    files = {1: "VendorID,PULocationID,total_amount,store_and_fwd_flag\n1,,2.5,Y\n2.9,abc,,\n",
+             2: "TOTAL_AMOUNT,pulocationid,VendorID,store_and_fwd_flag\n7.5,8,1.0,N\n"}
+
+    def put(month, text):
+        spark.createDataFrame([(text.rstrip("\n"),)], "value string").coalesce(1).write.mode("overwrite") \
+            .option("compression", "gzip").text(f"{root}/yellow_tripdata_2024-{month:02d}.csv.gz")
+    for month, text in files.items():
+        put(month, text)
+    with pytest.raises(FileNotFoundError):
+        backfill_csv_months(spark, root, lake, ["yellow"], [(2024, 1), (2024, 3)])
+    report = backfill_csv_months(spark, root, lake, ["yellow"], [(2024, 1), (2024, 2), (2024, 3)], skip_missing=True)
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("yellow", 2024, 1, 2, 2, 2.5, "loaded"), ("yellow", 2024, 2, 1, 1, 7.5, "loaded"), ("yellow", 2024, 3, 0, 0, None, "missing")]
+    stored = spark.read.parquet(f"{lake}/yellow").orderBy("month", "vendorid")
+    assert [(r.vendorid, r.pulocationid, r.total_amount, r.store_and_fwd_flag) for r in stored.collect()] == [
+        (1, 0, 2.5, "Y"), (2, None, None, None), (1, 8, 7.5, "N")]
+    put(2, "VendorID,total_amount,store_and_fwd_flag\n")  # reloaded without rows
+    report = backfill_csv_months(spark, root, lake, ["yellow"], [(2024, 2)])
+    assert report.first().loaded_rows == 0 and spark.read.parquet(f"{lake}/yellow").count() == 2

@@ -30,6 +30,8 @@ CASES = {
     "run_model_data_tests": (models.run_model_data_tests, models.MODEL_DATA_TESTS_SQL),
     "refresh_daily_revenue_for_month": (models.refresh_daily_revenue_for_month,
                                         models.DAILY_ZONE_REVENUE_SQL),
+    "zone_daily_demand_percentiles": (demand.zone_daily_demand_percentiles, demand.ZONE_DAILY_DEMAND_PERCENTILES_SQL),
+    "peak_trips_in_progress": (demand.peak_trips_in_progress, demand.PEAK_TRIPS_SQL),
     "total_records": (warehouse.total_records, warehouse.TOTAL_RECORDS_SQL),
     "distinct_pickup_locations": (warehouse.distinct_pickup_locations,
                                   warehouse.DISTINCT_PICKUP_LOCATIONS_SQL),

@@ -18,14 +18,14 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
-def test_count_over_landed_months_reads_no_columns(spark, sf001):
+def test_count_reads_only_the_file_name(spark, sf001):
     p = plan(warehouse.total_records(spark, sf001))
-    assert "ReadSchema: struct<>" in p
+    assert "ReadSchema: struct<source_file:string>" in p
 
 
 def test_distinct_pickups_reads_one_column(spark, sf001):
     p = plan(warehouse.distinct_pickup_locations(spark, sf001))
-    assert "ReadSchema: struct<PULocationID:bigint>" in p
+    assert "ReadSchema: struct<PULocationID:bigint,source_file:string>" in p
 
 
 def test_dropoff_range_prunes_day_partitions(spark, sf001):

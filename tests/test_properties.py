@@ -119,3 +119,14 @@ def test_dedupe_is_idempotent_and_union_keeps_service_sums(spark, sf001):
             both.groupBy("service_type").agg(F.sum("total_amount").alias("s")).collect()}
     assert sums["Green"] == green.agg(F.sum("total_amount")).first()[0]
     assert sums["Yellow"] == yellow.agg(F.sum("total_amount")).first()[0]
+
+
+def test_forecast_beats_the_count_of_four_weeks_before(spark, sf001):
+    from farebox.jobs import demand
+    from farebox.jobs.models import planned_trip_ends
+    rows = demand.zone_demand_forecast(spark, sf001).toPandas()
+    trips = planned_trip_ends(spark, sf001).selectExpr("pickup_location_id", "to_date(pickup_datetime) + 28 AS day").toPandas()
+    before = trips.groupby(["pickup_location_id", "day"]).size().rename("naive").reset_index()
+    both = rows.merge(before, "left", ["pickup_location_id", "day"]).fillna({"naive": 0})
+    assert len(rows) == len(both) == 31 * rows.pickup_location_id.nunique()
+    assert ((both.predicted_pickups - both.actual_pickups) ** 2).mean() <= ((both.naive - both.actual_pickups) ** 2).mean()

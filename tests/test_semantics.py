@@ -184,11 +184,16 @@ def test_refresh_rewrites_only_affected_days_and_empties_vanished_ones(spark, ti
     refresh_revenue_days(spark, lake, index, new, z, "tiny_daily_revenue", revenue)
     # Running the same reload again (as after a failed attempt) changes nothing.
     refresh_revenue_days(spark, lake, index, new, z, "tiny_daily_revenue", revenue)
-    after_raw = g.filter(F.col("source_file") != "green_tripdata_2025-11.parquet").unionByName(new)
-    expected = m.daily_zone_revenue(after_raw, z)
+    others = g.filter(F.col("source_file") != "green_tripdata_2025-11.parquet")
+    expected = m.daily_zone_revenue(others.unionByName(new), z)
     got = spark.read.parquet(revenue).select(*REVENUE_COLUMNS)
     assert rows_of(got) == rows_of(expected.select(*REVENUE_COLUMNS))
     for n in untouched:
         now = sorted(f.stat().st_mtime_ns for f in (pathlib.Path(revenue) / n)
                      .iterdir())
         assert now == before[n]
+    # The file comes once more, now without rows.
+    refresh_revenue_days(spark, lake, index, new.limit(0), z, "tiny_daily_revenue", revenue, reloaded=(2025, 11))
+    left = m.daily_zone_revenue(others, z).select(*REVENUE_COLUMNS)
+    assert rows_of(spark.read.parquet(revenue).select(*REVENUE_COLUMNS)) == rows_of(left)
+    assert rows_of(spark.table("tiny_daily_revenue").select(*REVENUE_COLUMNS)) == rows_of(left)

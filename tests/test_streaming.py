@@ -8,10 +8,9 @@ import json
 from pyspark.sql import functions as F
 
 from farebox.jobs.lake import in_process_database_url
-from farebox.jobs.streams import run_windowed
+from farebox.jobs.streams import late_messages, run_windowed
 from farebox.schemas import MESSAGES
 from farebox.sources.jdbc import scan_jdbc
-from farebox.streaming import runner
 from farebox.streaming.delivery import ensure_table, idempotent_jdbc_writer
 from farebox.streaming.topic import decode_trip_messages
 from farebox.streaming.windows import session_pickup_counts, tumbling_pickup_counts
@@ -59,11 +58,19 @@ def test_late_rows_are_dropped_and_counted(spark, scratch_dir):
     run_windowed(spark, topic, "*.parquet", loc, tumbling_pickup_counts, "counts", close=False)
     late = [message(100, 1, 5)]  # 29 minutes behind the watermark
     publish(spark, topic, late)
-    sink, schema, runs = run_windowed(spark, topic, "*.parquet", loc, tumbling_pickup_counts,
-                                      "counts", close=True)
+    sink, schema, _ = run_windowed(spark, topic, "*.parquet", loc, tumbling_pickup_counts,
+                                   "counts", close=True)
     got = spark.read.schema(schema).parquet(sink)
     assert got.agg(F.sum("num_trips")).first()[0] == 30
-    assert sum(runner.late_rows(r) for r in runs) == 1
+
+
+def test_every_late_message_counts(spark, scratch_dir):
+    topic = f"{scratch_dir}/late_five/topic"
+    for part in ([message(i, i, 5) for i in range(10)], [message(10 + i, 30 + i, 5) for i in range(10)],
+                 [message(20 + i, 1, 5) for i in range(5)]):  # five late ones in one window
+        publish(spark, topic, part)
+    for name, aggregate in (("windows", tumbling_pickup_counts), ("sessions", session_pickup_counts)):
+        assert late_messages(spark, topic, "*.parquet", f"{scratch_dir}/late_five/{name}", aggregate, 25) == 5
 
 
 def test_stream_sessions_close_at_the_end(spark, scratch_dir):
