@@ -13,7 +13,7 @@ with a Burrows-Wheeler transform (see ``passages``).
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,11 +93,6 @@ def _anchored(length: int, anchor: int):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Equal texts of a batch are filed once, with their number.
-            keys = list(zip(batch["key"].field(0).to_pylist(), batch["key"].field(1).to_pylist()))
-            counts, first = Counter(keys), {key: row for row, key in enumerate(keys)}
-            batch = batch.take(pa.array(list(first.values()), pa.int64())).append_column(
-                "copies", pa.array([counts[key] for key in first], pa.int64()))
             held, size = [], 0
             for segment in segments(batch):
                 held.append(segment)
@@ -232,23 +227,24 @@ def _searched(length: int, anchor: int):
     return rows
 
 
-def _cut(text_column: str):
-    """Takes the repeated spans out of each row's text."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text, spans in zip(pc.struct_field(batch["row"], text_column).cast(pa.binary()), batch["spans"]):
-                text, at, kept, runs = text.as_py() or b"", 0, [], 0
-                for start, stop in _joined([(s["start"], s["stop"]) for s in spans.as_py() or ()]):
-                    kept.append(text[at:start])
-                    at, runs = stop, runs + 1
-                kept.append(text[at:])
-                left = b"".join(kept)
-                out.append((len(text), len(text) - len(left), runs, left))
-            columns = zip(*out) if out else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], *map(pa.array, columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["row", *ADDED])
-    return rows
+def _cut(length: int):
+    """Takes the repeated spans out of each text. Of a text that has copies all
+    strings are repeated."""
+    @F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_bytes:binary>")
+    def cut(texts: pa.Array, copies: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for text, n, found in zip(texts.cast(pa.binary()), copies.to_pylist(), spans):
+            text, at, kept, runs = text.as_py(), 0, [], 0
+            whole = [(0, len(text))] if n > 1 and len(text) >= length else None
+            for start, stop in whole or _joined([(s["start"], s["stop"]) for s in found.as_py() or ()]):
+                kept.append(text[at:start])
+                at, runs = stop, runs + 1
+            kept.append(text[at:])
+            left = b"".join(kept)
+            out.append((len(text), len(text) - len(left), runs, left))
+        columns = zip(*out) if out else ((),) * 4
+        return pa.StructArray.from_arrays([*map(pa.array, columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ADDED)
+    return cut
 
 
 def remove_repeats(documents: DataFrame, text_column: str = "text", length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
@@ -259,26 +255,27 @@ def remove_repeats(documents: DataFrame, text_column: str = "text", length: int
     repeated string go. Null texts are empty; texts shorter than ``length``
     stay whole, and texts that occur twice go whole otherwise.
     """
-    key = text_key(F.col(text_column))
-    keyed = documents.select(key.alias("key"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    filed = keyed.mapInArrow(_anchored(length, anchor), f"{KEY}, copies long, anchor long, print long, start long, size int, centre int")
+    # Nullable like a key that comes back from a Python worker: joins of the two then need no cast, nor a shuffle for it.
+    key = text_key(F.col(text_column)).cast("struct<a:bigint,b:bigint>")
+    # All that reads the texts reads this one shuffle of them, so each use needs all three columns.
+    texts = (documents.select(key.alias("key"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+             .groupBy("key").agg(F.max("text").alias("text"), F.count("*").alias("copies")))
+    filed = texts.mapInArrow(_anchored(length, anchor), f"{KEY}, copies long, anchor long, print long, start long, size int, centre int")
     same, related = Window.partitionBy("anchor", "print"), Window.partitionBy("anchor")
     counted = (filed.repartition("anchor")
                .withColumns({"n": F.sum("copies").over(same), "turn": F.row_number().over(same.orderBy("start"))})
                .withColumns({"fewest": F.min("n").over(related), "least": F.min("print").over(related), "most": F.max("print").over(related)}))
     # Of equal stretches one is enough to compare the others with.
     compare = F.expr("least != most and fewest = 1 and turn = 1")
-    marks = (counted.where((F.col("n") > 1) | compare).groupBy("key")
-             .agg(F.collect_set(F.struct("anchor", "start", "size", "centre", F.least("n", F.lit(2)).cast("int").alias("weight"),
-                                          compare.alias("compare"))).alias("marks")))
-    texts = keyed.groupBy("key").agg(F.max("text").alias("text"))
+    marks = (counted.where((F.col("n") > 1) & (F.col("copies") == 1) | compare).groupBy("key")
+             .agg(F.collect_list(F.struct("anchor", "start", "size", "centre", F.least("n", F.lit(2)).cast("int").alias("weight"),
+                                         compare.alias("compare"))).alias("marks")))
     spans = (texts.join(marks, "key")
              .mapInArrow(_fetched, f"{KEY}, anchor long, start long, stop long, centre int, weight int, stretch binary")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_searched(length, anchor), f"{KEY}, start long, stop long")
              .groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    # The texts stay where their shuffle put them; only the other columns in use move to them.
     rows = documents.select(F.struct(*keep_columns(documents, ADDED)).alias("row"), key.alias("key"))
-    kept = rows.schema["row"].dataType.simpleString()
-    return (rows.join(spans, "key", "left").select("row", "spans")
-            .mapInArrow(_cut(text_column), f"row {kept}, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
-            .select("row.*", *ADDED))
+    found = rows.join(texts.join(spans, "key", "left"), "key")
+    return found.select("row", _cut(length)("text", "copies", "spans").alias("cut")).select("row.*", "cut.*")
