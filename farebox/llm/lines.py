@@ -2,8 +2,13 @@
 
 Lines that say nearly the same are grouped and one line of each group stays.
 A line is described by its shingles: the characters that follow each word
-start. MinHash signatures of the shingles, cut into bands, propose pairs; the
-exact Jaccard similarity of their shingles decides; linked lines form groups.
+start. MinHash signatures of the shingles, cut into bands, bring lines together; the exact Jaccard similarity of their shingles decides; linked lines
+form groups.
+
+Every pair of lines that share a band is decided, but not every one is
+compared. Each line is first compared with its bands' first lines. Pairs that
+hang together by then need no comparison; of the others, sketches rule out
+those that can't be similar enough, and the rest are compared.
 
 Equal lines collapse to one before anything is compared, so a line that
 stands in a third of all documents costs no more than a rare one.
@@ -11,7 +16,7 @@ stands in a third of all documents costs no more than a rare one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
@@ -22,9 +27,10 @@ SHINGLE_CHARS = 9
 #: Lines as similar as 0.8 share one of 7 bands of 3 hashes with a chance of
 #: 0.993, at 0.9 of 0.9999.
 BANDS, BAND_ROWS = 7, 3
-#: Lines of one band that are ordered together, and how many neighbours in
-#: that order each is compared with, besides the band's first line.
-TOGETHER, NEIGHBOURS = 1024, 8
+#: Lines of one band that a task compares with the others at a time.
+TOGETHER = 1024
+#: 64-bit words of a sketch.
+SKETCH_WORDS = 16
 
 
 def shingles(line: Column) -> Column:
@@ -32,6 +38,11 @@ def shingles(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(rf"(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))\S+"), F.lit(1))
 
 
+def _each_shingle(distinct: DataFrame) -> DataFrame:
+    """(line_id, shingle): a row for each."""
+    return distinct.select("line_id", F.explode(shingles(F.col("line"))).alias("shingle"))
+
+
 def _numbered_lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """(doc_id, doc, line_no, line): the lines that aren't blank, from 0."""
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -44,8 +55,8 @@ def _numbered_lines(documents: DataFrame, id_column: str, text_column: str) -> D
 
 def _signatures(distinct: DataFrame) -> DataFrame:
     """(line_id, band): the hash of each band of a line's signature."""
-    each = distinct.select("line_id", F.explode(shingles(F.col("line"))).alias("shingle"))
-    hashed = each.select("line_id", *[F.xxhash64(F.lit(row), "shingle").alias(f"h{row}") for row in range(BAND_ROWS)])
+    hashed = (_each_shingle(distinct).select("line_id", F.xxhash64("shingle").alias("h0"))
+              .select("line_id", "h0", *[F.xxhash64(F.lit(row), "h0").alias(f"h{row}") for row in range(1, BAND_ROWS)]))
     # The smallest hash after XOR with a constant: another order for each band.
     flips = [(band * 0x9E3779B97F4A7C15 & (1 << 64) - 1) - (1 << 63) for band in range(1, BANDS + 1)]
     least = [F.min(F.col(f"h{row}").bitwiseXOR(F.lit(flip))).alias(f"m{band}_{row}")
@@ -55,33 +66,62 @@ def _signatures(distinct: DataFrame) -> DataFrame:
     return signed.select("line_id", F.explode(F.array(*bands)).alias("band"))
 
 
-def _proposed_pairs(bands: DataFrame) -> DataFrame:
-    """(a, b) pairs of lines that share a band: each with the band's first
-    line and with its neighbours, so that a band of many lines gives a few
-    pairs for each rather than all. Bands of up to nine lines give all."""
-    shared = (bands.groupBy("band").agg(F.count("*").alias("n"), F.min("line_id").alias("first"))
-              .where("n > 1"))
-    members = bands.join(shared, "band").withColumn(
-        "part", F.pmod(F.xxhash64("line_id"), F.ceil(F.col("n") / TOGETHER)))
-    order = Window.partitionBy("band", "part").orderBy("line_id")
-    others = F.array("first", *[F.lag("line_id", i).over(order) for i in range(1, NEIGHBOURS + 1)])
-    return (members.select(F.col("line_id").alias("a"), others.alias("others"))
-            .select("a", F.explode(F.array_distinct(F.array_compact("others"))).alias("b"))
-            .where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+def _sketches(distinct: DataFrame) -> DataFrame:
+    """(line_id, size, w0, w1, ...): the number of shingles, and words with a
+    bit set for each shingle's hash. Two lines' words differ in no more bits
+    than there are shingles that only one of the lines has."""
+    hashed = _each_shingle(distinct).select("line_id", F.xxhash64("shingle").alias("h"))
+    bit = F.expr("shiftleft(1L, cast(h & 63 as int))")
+    word = F.pmod(F.shiftright("h", 6), F.lit(SKETCH_WORDS))
+    return hashed.groupBy("line_id").agg(F.count("*").alias("size"), *[
+        F.bit_or(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(SKETCH_WORDS)])
 
 
-def similar_lines(distinct: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Links (a, b) between distinct lines (line_id, line) whose shingle sets
-    have at least the given Jaccard similarity."""
-    pairs = _proposed_pairs(_signatures(distinct))
+def _similar(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """The (a, b) pairs of lines that are similar enough."""
     left = distinct.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
     right = distinct.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
-    both = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", F.array_distinct(shingles(F.col("line_a"))).alias("x"), F.array_distinct(shingles(F.col("line_b"))).alias("y"))
+    sets = F.struct(F.array_distinct(shingles(F.col("line_a"))).alias("x"), F.array_distinct(shingles(F.col("line_b"))).alias("y"))
+    # As a generator's output the sets are made once, not at each use.
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", F.inline(F.array(sets)))
     common = F.size(F.array_intersect("x", "y"))
     return both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _pairs_apart(members: DataFrame, groups: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """(a, b) pairs that share a band but no group yet, without those whose
+    sketches differ too much. ``members`` has (line_id, band, n)."""
+    grouped = (members.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left")
+               .withColumn("component", F.coalesce("component", "line_id")))
+    apart = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("band"))
+    lines = grouped.join(apart, "band").select("line_id", "band", "component", F.ceil(F.col("n") / TOGETHER).alias("parts")).checkpoint()
+    sketched = lines.join(_sketches(distinct.join(lines.select("line_id").distinct(), "line_id", "left_semi")), "line_id")
+    # Each line meets every part of its band, so that a large band is dealt to many tasks.
+    left = sketched.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("x")
+    right = sketched.withColumn("part", F.pmod(F.xxhash64("line_id"), F.col("parts"))).alias("y")
+    differing = sum((F.bit_count(F.col(f"x.w{i}").bitwiseXOR(F.col(f"y.w{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    most = (1 - similarity) / (1 + similarity) * (F.col("x.size") + F.col("y.size")) + 1e-6
+    return (left.join(right, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") == F.col("y.part"))
+                      & (F.col("x.line_id") > F.col("y.line_id")) & (F.col("x.component") != F.col("y.component"))
+                      & (differing <= most))
+            .select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct())
+
+
+def similar_lines(distinct: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Links (a, b) that connect, directly or through others, all distinct
+    lines (line_id, line) that share a band and whose shingle sets have at
+    least the given Jaccard similarity."""
+    bands = _signatures(distinct).checkpoint()
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("line_id").alias("first")).where("n > 1")
+    members = bands.join(shared, "band").checkpoint()
+    firsts = members.where("line_id != first").select(F.col("line_id").alias("a"), F.col("first").alias("b")).distinct()
+    groups = connected_components(_similar(firsts, distinct, similarity))
+    # Bands of two lines are settled by now.
+    apart = _pairs_apart(members.where("n > 2").select("line_id", "band", "n"), groups, distinct, similarity)
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_similar(apart, distinct, similarity))
+
+
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    similarity: float = 0.8) -> DataFrame:
     """Per document: ``n_lines``, ``n_removed`` and ``removed``, the sorted

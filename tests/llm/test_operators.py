@@ -208,6 +208,18 @@ def test_one_line_of_similar_ones_stays(spark):
     assert rows[3].n_lines == 1
 
 
+def n_removed_lines(spark, some: list[str]) -> int:
+    table = spark.createDataFrame(list(enumerate(some)), "doc_id long, text string")
+    return lines.repeated_lines(table).agg(F.sum("n_removed")).first()[0]
+
+
+def test_near_copies_meet_among_many_lines_of_one_template(spark):
+    rng = random.Random(11)
+    template = sentence(41, 75)
+    own = [f"{template} {rng.randbytes(120).hex(' ', 4)}" for _ in range(600)]
+    assert n_removed_lines(spark, [*own, *[f"{line} again" for line in own]]) == len(own)
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages: each has its own syllables.
     kinds = {"xa": ["tion", "ing", "the", "sh"], "xb": ["eau", "oux", "le", "ment"]}
