@@ -1,8 +1,9 @@
 """Fuzzy line dedup.
 
 Lines that say nearly the same are grouped and one line of each group stays.
-A line is described by its shingles: the characters that follow each word
-start. MinHash signatures of the shingles, cut into bands, bring lines together; the exact Jaccard similarity of their shingles decides; linked lines
+A line is described by its shingles: the nine characters from each of its
+characters on. MinHash signatures of the shingles, cut into bands, bring lines
+together; the exact Jaccard similarity of their shingles decides; linked lines
 form groups.
 
 Every pair of lines that share a band is decided, but not every one is
@@ -34,13 +35,19 @@ SKETCH_WORDS = 16
 
 
 def shingles(line: Column) -> Column:
-    """Up to ``SHINGLE_CHARS`` characters from each word start on."""
-    return F.regexp_extract_all(line, F.lit(rf"(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))\S+"), F.lit(1))
+    """The ``SHINGLE_CHARS`` characters from each character on, as far as the
+    line has so many; a shorter line is one shingle."""
+    n = SHINGLE_CHARS
+    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{n}}}|\A.{{1,{n - 1}}}\z))."), F.lit(1))
 
 
 def _each_shingle(distinct: DataFrame) -> DataFrame:
-    """(line_id, shingle): a row for each."""
-    return distinct.select("line_id", F.explode(shingles(F.col("line"))).alias("shingle"))
+    """(line_id, shingle): the same shingles, a row for each. With four bytes
+    a character they are cut out without reading the line from its start."""
+    last = F.greatest(F.length("wide") / 4 - SHINGLE_CHARS, F.lit(0)).cast("int")
+    return (distinct.select("line_id", F.encode("line", "UTF-32").alias("wide"))
+            .select("line_id", "wide", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+            .select("line_id", F.substring("wide", F.col("at") * 4 + 1, F.lit(4 * SHINGLE_CHARS)).alias("shingle")))
 
 
 def _numbered_lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:

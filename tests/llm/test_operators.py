@@ -220,6 +220,11 @@ def test_near_copies_meet_among_many_lines_of_one_template(spark):
     assert n_removed_lines(spark, [*own, *[f"{line} again" for line in own]]) == len(own)
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    some = ["https://example.org/river", "https://example.org/stone", "河川の水位は毎日記録されています", "河川の水位は毎日変わりません", "ab", "cd"]
+    assert n_removed_lines(spark, some) == 0
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages: each has its own syllables.
     kinds = {"xa": ["tion", "ing", "the", "sh"], "xb": ["eau", "oux", "le", "ment"]}
