@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import copies, language, near_copies, packing, secrets
+from farebox.llm import byte_pairs, copies, language, near_copies, packing, secrets
 from farebox.session import new_run_dir, table_path
 
 
@@ -36,8 +36,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places each document in a padded batch."""
-    return packing.pack(docs)
+    """Places each document in a padded batch, by its number of tokens."""
+    return packing.pack_tokens(docs, byte_pairs.read_ranks())
 
 
 STAGES = [

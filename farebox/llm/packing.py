@@ -13,7 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.keys import keep_columns
+from farebox.llm import byte_pairs
+from farebox.llm.keys import keep_columns, with_row
+from farebox.session import new_run_dir
 
 #: Lengths below 2**BIN_BITS are counted one by one, longer ones in bins whose
 #: width is at most 1/2**(BIN_BITS-1) of the length: some thousand bins at most.
@@ -71,6 +73,20 @@ def length_buckets(longest: np.ndarray, rows: np.ndarray, tokens: np.ndarray, mo
     return out[::-1]
 
 
+def pack_tokens(documents: DataFrame, ranks: dict[bytes, int], budget_tokens: int = 65_536, buckets: int = 16,
+                text_column: str = "text", keep_text: bool = True) -> DataFrame:
+    """``pack`` with the lengths that ``byte_pairs.encode`` gives the texts.
+
+    The counted rows are stored first, as packing reads them twice and
+    encoding costs far more than reading.
+    """
+    coded = byte_pairs.encode(with_row(documents, ADDED), ranks, f"row.`{text_column}`")
+    counted = coded.select("row.*", F.size(byte_pairs.TOKENS).alias("_length"))
+    path = f"{new_run_dir(documents.sparkSession, 'packing')}/lengths"
+    (counted if keep_text else counted.drop(text_column)).write.parquet(path)
+    return pack(documents.sparkSession.read.parquet(path), budget_tokens, buckets, n_tokens=F.col("_length")).drop("_length")
+
+
 def plan_buckets(lengths: DataFrame, buckets: int = 16) -> list[Bucket]:
     """The buckets for a column ``n_tokens``, from the histogram of all rows."""
     histogram = (lengths.groupBy(_length_bin(F.col("n_tokens")).alias("bin"))

@@ -40,8 +40,7 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_batches(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the padded batch it is trained in."""
-    lengths = _texts(spark, root).select("doc_id", packing.count_words(F.col("text")).alias("words"))
-    return packing.pack(lengths, n_tokens=F.col("words")).drop("words")
+    return packing.pack_tokens(_texts(spark, root), byte_pairs.read_ranks(), keep_text=False)
 
 
 def held_out(doc_id: Column) -> Column:

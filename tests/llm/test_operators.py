@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from farebox.llm import (byte_pairs, chat, copies, language, lines, near_copies, neighbours, packing, passages, queries,
                          repeats, secrets)
 
@@ -163,6 +164,18 @@ def test_packing_keeps_the_budget_and_every_row(documents, texts):
     assert all(len(b) == 1 or sum(r.padded_tokens for r in b) <= 500 for b in batches.values())
 
 
+def test_batches_are_filled_with_tokens(spark, tmp_path):
+    # A made-up text without blanks: one word, yet many tokens.
+    some = ["0af3" * 500, "the river", "", None]
+    root = str(tmp_path)
+    spark.createDataFrame(list(enumerate(some)), "doc_id long, text string").write.parquet(f"{root}/documents.parquet")
+    table = spark.read.parquet(f"{root}/documents.parquet")
+    want = {r.doc_id: len(r.tokens) for r in byte_pairs.encode(table, byte_pairs.read_ranks()).collect()}
+    assert want[0] > 500
+    for result in (queries.packed_batches(spark, root), corpus_pipeline.batches(spark, table, root)):
+        assert {r.doc_id: r.n_tokens for r in result.collect()} == want
+
+
 def test_buckets_waste_least_padding():
     sizes, rows = np.array([1, 2, 5, 9, 10]), np.array([4, 1, 7, 2, 3])
 
