@@ -10,9 +10,12 @@ an operator adds replace input columns of the same name.
     repeats      byte passages that occur more than once, by a Burrows-Wheeler index
     near_copies  near copies by SimHash with pivot distance tables
     byte_pairs   byte-level BPE encoding and decoding
+    guessed_tokens  BPE encoding by longest matches that are checked, then merged where needed
     packing      length buckets of least padding and token-budget batches
     chat         chat template and one training example per assistant turn
     neighbours   nearest vectors by shifted space-filling curves
+    vector_codes compress vectors to a byte per part, exactly in integers
+    prefix_trie  which openings conversations share, by tree contraction
     lines        fuzzy line dedup by MinHash
     language     language identification by bitmask n-gram filters
     components   connected components of a link table

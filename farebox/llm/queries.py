@@ -7,10 +7,15 @@ their full output.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import byte_pairs, chat, copies, language, lines, near_copies, neighbours, packing, repeats, secrets
+from farebox.llm import (byte_pairs, chat, copies, guessed_tokens, language, lines, near_copies, neighbours, packing, prefix_trie,
+                         repeats, secrets, vector_codes)
 from farebox.session import table_path
 
 
@@ -99,3 +104,67 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     the corpus more than once are taken out."""
     left = repeats.remove_repeats(_texts(spark, root))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def guessed_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its number of tokens by guess and check, their digest,
+    and the digest of the text decoded from them."""
+    vocabulary = guessed_tokens.Vocabulary.read()
+    encoded = guessed_tokens.encode(_texts(spark, root), vocabulary).select("doc_id", "tokens")
+    ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2(guessed_tokens.decoded(F.col("tokens"), vocabulary), 256).alias("decoded_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's code and error, the error of all embeddings with its
+    label, and a digest of the codebooks."""
+    vectors = spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding", "label")
+    books = vector_codes.train_codebooks(vectors)
+    entries = "" if books is None else ",".join(map(str, books.entries.ravel().tolist()))
+    coded = vector_codes.compress(vectors, books).drop("embedding").withColumn("unlabelled", F.col("label").isNull())
+    coded = coded.withColumn("label", F.coalesce("label", F.lit(0)))
+    by_label = coded.groupBy("label", "unlabelled").agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, ["label", "unlabelled"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def _digests_in_order(parts: DataFrame) -> DataFrame:
+    """(conv_id, depth, sha256) of (conv_id, depth, part, text): the digest of a
+    node's texts, comma-joined by part. Each text is hashed as it is read, so a
+    node may have more of them than fit in memory."""
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, digest = None, None
+        for batch in batches:
+            done = []
+            for conv_id, depth, text in zip(*(batch[c].to_pylist() for c in ("conv_id", "depth", "text"))):
+                if (conv_id, depth) == node:
+                    digest.update(b",")
+                else:
+                    if node:
+                        done.append((*node, digest.hexdigest()))
+                    node, digest = (conv_id, depth), hashlib.sha256()
+                digest.update(text.encode())
+            yield _digest_batch(done)
+        if node:
+            yield _digest_batch([(*node, digest.hexdigest())])
+
+    ordered = parts.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "part")
+    return ordered.mapInArrow(digests, "conv_id long, depth long, sha256 string")
+
+
+def _digest_batch(rows: list[tuple]) -> pa.RecordBatch:
+    names = {"conv_id": pa.int64(), "depth": pa.int64(), "sha256": pa.string()}
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(names.values())], list(names))
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix tree of (conv_id, turn, role, text) rows, each node with a
+    digest of the conversations that end there."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    # Neighbouring ids are joined first, a bounded number at a time.
+    parts = ends.groupBy("conv_id", "depth", F.shiftright("ended", 12).alias("part")).agg(
+        F.array_join(F.sort_array(F.collect_list("ended")).cast("array<string>"), ",").alias("text"))
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return nodes.join(_digests_in_order(parts), ["conv_id", "depth"], "left").select(*nodes.columns, digest)
