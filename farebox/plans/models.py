@@ -31,7 +31,7 @@ _MONEY_COLUMNS = (
 )
 
 
-def _first_per_trip(df: DataFrame, columns: list[str], key: str = "trip_id") -> DataFrame:
+def first_per_trip(df: DataFrame, columns: list[str], key: str = "trip_id") -> DataFrame:
     """One row per trip key, survivor chosen by a total order.
 
     The order is drop-off time, pickup id, drop-off id, then every other
@@ -71,7 +71,7 @@ def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, columns: list[str]) -
         surrogate_key("VendorID", F.date_format(F.col(pickup), "yyyy-MM-dd HH:mm:ss")).alias("trip_id"),
         *[src[c].alias(c) for c in columns if c != "trip_id"],
     )
-    return _first_per_trip(staged, columns)
+    return first_per_trip(staged, columns)
 
 
 def stage_green(raw: DataFrame, columns: list[str] = STAGED_GREEN) -> DataFrame:
@@ -106,7 +106,7 @@ def stage_fhv(raw: DataFrame, year: int = 2019, columns: list[str] = STAGED_FHV)
                       F.date_format("pickup_datetime", "yyyy-MM-dd HH:mm:ss")).alias("trip_id"),
         *[c for c in columns if c != "trip_id"],
     )
-    return _first_per_trip(staged, columns)
+    return first_per_trip(staged, columns)
 
 
 def dim_zones(lookup: DataFrame) -> DataFrame:
