@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from farebox.jobs.common import GREEN_OCTOBER_FILE, run_dir, table
 from farebox.jobs.lake import in_process_database_url
+from farebox.operators.sessions import merge_sessions
 from farebox.plans import questions as q
 from farebox.session import table_path
+from farebox.sinks.lake import replace_table, stored_table
 from farebox.sources.catalog import external_table
 from farebox.sources.jdbc import scan_jdbc
 from farebox.streaming import runner
+from farebox.streaming.archive import ARCHIVED, archive_writer, read_archive, read_quarantine
 from farebox.streaming.delivery import ensure_table, idempotent_jdbc_writer
+from farebox.streaming.merged import MergedResult
 from farebox.streaming.topic import (
     DECODED_COLUMNS,
     classify_messages,
@@ -181,6 +185,31 @@ SELECT msg_offset, event_timestamp, days_outside,
 FROM x WHERE abs(days_outside) > 1
 """
 
+# Each valid message text once, with the first of its deliveries.
+ARCHIVED_MESSAGES_SQL = f"""
+WITH d AS ({DECODED_MESSAGES_SQL}), m AS (SELECT value, min(msg_offset) AS msg_offset FROM trip_messages GROUP BY value)
+SELECT m.value, d.msg_offset, event_timestamp, CAST(event_timestamp AS DATE) AS pickup_date, "PULocationID", "DOLocationID",
+       passenger_count, trip_distance, tip_amount, total_amount
+FROM d JOIN m ON d.msg_offset = m.msg_offset
+"""
+
+_OCTOBER_EVENTS = f"""SELECT CAST(lpep_pickup_datetime AS TIMESTAMP) AS event_timestamp, * FROM ({PUBLISHED_MESSAGES_SQL})"""
+
+
+def _of_october(sql: str) -> str:
+    return sql.replace(DECODED_MESSAGES_SQL, _OCTOBER_EVENTS)
+
+
+# October 2025 in one row: messages, long trips, and the fullest windows, session and tip hour.
+GREEN_STREAM_REPORT_SQL = f"""
+WITH e AS ({_OCTOBER_EVENTS}), w AS ({_of_october(BUSIEST_PICKUP_WINDOWS_SQL)}), s AS ({_of_october(LARGEST_PICKUP_SESSION_SQL)}),
+h AS ({_of_october(TOP_TIP_HOUR_SQL)})
+SELECT (SELECT count(*) FROM e)::BIGINT AS messages, (SELECT count(*) FROM e WHERE trip_distance > 5.0)::BIGINT AS long_trips,
+       coalesce((SELECT list("PULocationID") FROM w), []) AS busiest_locations,
+       (SELECT "PULocationID" FROM s) AS largest_session_location, (SELECT num_trips FROM s) AS largest_session_trips,
+       (SELECT window_start FROM h) AS top_tip_hour, (SELECT total_tip_amount FROM h) AS top_tip_total
+"""
+
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
     return decode_trip_messages(table(spark, root, TOPIC))
@@ -412,3 +441,79 @@ def stream_late_row_count(spark: SparkSession, root: str) -> DataFrame:
         rows.append((name, counted["valid"], late, counted["behind"]))
     return spark.createDataFrame(
         rows, "aggregation string, input_rows long, late_rows long, behind_in_order long")
+
+
+def archive_trip_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archive the topic by pickup date, each valid message text once however
+    far apart its deliveries are; the others go to ``rejected_trip_messages``."""
+    loc = run_dir(spark, "archive")
+    archived = run_archive(spark, read_message_stream(spark, *_topic(spark, root), max_files_per_trigger), loc)
+    external_table(spark, "trip_message_archive", f"{loc}/archive", schema=ARCHIVED, partition_by=["pickup_date"])
+    return archived.select("value", "msg_offset", "event_timestamp", "pickup_date", "PULocationID", "DOLocationID",
+                           "passenger_count", "trip_distance", "tip_amount", "total_amount")
+
+
+def run_archive(spark: SparkSession, messages: DataFrame, location: str, then=None) -> DataFrame:
+    """Archive a message stream as far as it goes; running it again with the
+    same ``location`` goes on from there."""
+    archive, quarantine = f"{location}/archive", f"{location}/quarantine"
+    runner.run_available(messages, f"{location}/_checkpoint", foreach_batch=archive_writer(archive, quarantine, then))
+    external_table(spark, "rejected_trip_messages", quarantine, schema=read_quarantine(spark, quarantine).schema)
+    return read_archive(spark, archive)
+
+
+def stream_results(location: str) -> dict[str, MergedResult]:
+    """The results that a trip stream keeps current, without losing late messages."""
+    def summed(keys: list[str], measure: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda parts: parts.groupBy(*keys).agg(F.sum(measure).alias(measure))
+
+    return {
+        "pickup_location_counts": MergedResult(f"{location}/pickup_location_counts", "window_start timestamp, PULocationID int, num_trips long",
+                                               tumbling_pickup_counts, summed(["window_start", "PULocationID"], "num_trips")),
+        "session_window_counts": MergedResult(f"{location}/session_window_counts",
+                                              "window_start timestamp, window_end timestamp, PULocationID int, num_trips long",
+                                              batch_session_pickup_counts, lambda parts: merge_sessions(parts, "PULocationID")),
+        "hourly_tip_amounts": MergedResult(f"{location}/hourly_tip_amounts", "window_start timestamp, total_tip_amount double",
+                                           hourly_tip_totals, summed(["window_start"], "total_tip_amount")),
+        "message_totals": MergedResult(f"{location}/message_totals", "messages long, long_trips long", lambda events: events.agg(
+            F.count("*").alias("messages"), F.count_if(F.col("trip_distance") > 5.0).alias("long_trips")), lambda parts: parts.agg(
+            F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"), F.coalesce(F.sum("long_trips"), F.lit(0)).alias("long_trips"))),
+    }
+
+
+def run_stream_results(spark: SparkSession, messages: DataFrame, location: str) -> dict[str, DataFrame]:
+    """Bring the results up to date with a message stream; running it again
+    with the same ``location`` goes on where it stopped."""
+    results = stream_results(location)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        events = classify_messages(batch).where(F.col("reason").isNull()).persist()
+        try:
+            for result in results.values():
+                result.add(events, batch_id)
+        finally:
+            events.unpersist()
+
+    runner.run_available(messages, f"{location}/_checkpoint", foreach_batch=add)
+    return {name: result.read(spark) for name, result in results.items()}
+
+
+def green_month_stream_report(spark: SparkSession, root: str, source_file: str = GREEN_OCTOBER_FILE,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Publish a month of green trips, aggregate the topic as a stream, and
+    rank the three result tables in one report row."""
+    loc = run_dir(spark, "stream_report")
+    publish_trips(table(spark, root, "green_trips").filter(F.col("source_file") == source_file), f"{loc}/topic")
+    reader = spark.readStream
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    found = run_stream_results(spark, reader.text(f"{loc}/topic"), loc)
+    for name in ("pickup_location_counts", "session_window_counts", "hourly_tip_amounts"):
+        replace_table(found[name], name, f"{loc}/tables/{name}")
+        found[name] = stored_table(spark, name)
+    totals = found["message_totals"].first()
+    busiest = [r["PULocationID"] for r in q.busiest_pickup_windows(found["pickup_location_counts"]).collect()]
+    session = q.largest_session(found["session_window_counts"]).first() or (None, None)
+    hour = q.top_tip_hour(found["hourly_tip_amounts"]).first() or (None, None)
+    return spark.createDataFrame([(*totals, busiest, *session, *hour)], """messages long, long_trips long, busiest_locations array<int>,
+        largest_session_location int, largest_session_trips long, top_tip_hour timestamp, top_tip_total double""")

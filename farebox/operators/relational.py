@@ -8,6 +8,8 @@ adaptive execution may still turn into a broadcast at run time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,16 @@ def _on(left: DataFrame, right: DataFrame, key: str | tuple[str, str]) -> Column
     return left[lk] == right[rk]
 
 
+def among(columns: Sequence[str], rows: Sequence[Sequence]) -> Column:
+    """Whether the columns' values together are one of ``rows``. As a plain
+    condition it prunes partitions and row groups."""
+    found = F.lit(False)
+    for row in rows:
+        same = [F.col(c) == F.lit(value) for c, value in zip(columns, row)]
+        found = found | reduce(and_, same)
+    return found
+
+
 def join_inner(trips: DataFrame, zones: DataFrame, key: tuple[str, str]) -> DataFrame:
     """Attach zone columns; trips without a matching zone are dropped."""
     z = sized_broadcast(zones)

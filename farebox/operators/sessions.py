@@ -66,3 +66,17 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
         F.col("_k").alias(key),
         F.col("_n").cast("long").alias("num_trips"),
     )
+
+
+def merge_sessions(sessions: DataFrame, key: str) -> DataFrame:
+    """Join sessions of the same ``key`` that touch or overlap, as those of
+    separately counted events do. Columns as ``sessionize`` gives them; as
+    ``window_end`` lies a gap after the last event, a session that begins by
+    then goes on with the one before."""
+    per_key = Window.partitionBy(key).orderBy("window_start", "window_end")
+    marked = sessions.withColumn("_end", F.max("window_end").over(per_key.rowsBetween(_UNBOUNDED, -1)))
+    marked = marked.withColumn("_start", F.coalesce(F.col("window_start") > F.col("_end"), F.lit(True)).cast("int"))
+    marked = marked.withColumn("_sid", F.sum("_start").over(per_key.rowsBetween(_UNBOUNDED, _CURRENT)))
+    return marked.groupBy(key, "_sid").agg(
+        F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"),
+        F.sum("num_trips").alias("num_trips")).select("window_start", "window_end", key, "num_trips")

@@ -45,8 +45,8 @@ def publish_delivery(spark: SparkSession, name: str, delivery: Delivery, folder:
     try:
         rows = spark.read.parquet(delivery.path).select(*columns, *[F.lit(v).alias(c) for c, v in zip(MONTH, month)])
         write_aside(rows, folder, MONTH)
-        filled = partition_values(spark, folder, MONTH) if delivery.records else []
-        stored = spark.read.parquet(folder).count() if filled else rows.count()
+        written = spark.read.schema(rows.schema).parquet(folder)
+        filled, stored = partition_values(written, MONTH), written.count()
     except PySparkException as error:
         log.warning("%s %s: %s can't be read: %s", name, month, delivery.path, error)
         return KEPT_OLD

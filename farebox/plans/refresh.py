@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import join_pickup_dropoff, union_all
+from farebox.operators.relational import among, join_pickup_dropoff, union_all
 from farebox.plans import models
 from farebox.plans.warehouse import land_months, months_holding, read_lake, restrict_to_days, write_day_index
 from farebox.schemas import STAGED_GREEN, STAGED_YELLOW
@@ -91,7 +91,7 @@ def _merged(spark: SparkSession, location: str, service: str, arrived: DataFrame
     if not gone.isEmpty():
         dates = gone.select(PART).distinct()
         held = [(y, m) for y, m in months_holding(spark, f"{location}/days/{service}", dates) if (y, m) != month]
-        others = raw.where(F.struct("year", "month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in held]) if held else F.lit(False))
+        others = raw.where(among(["year", "month"], held))
         again = in_parts(stage(restrict_to_days(others, dates, pickup))).join(gone, "trip_id", "left_semi")
         stored = union_all(stored.join(gone, "trip_id", "left_anti"), again)
     write_aside(in_parts(models.first_per_trip(union_all(stored, new).select(*columns), columns)), folder, [PART])
@@ -155,5 +155,6 @@ def land_trip_month(spark: SparkSession, location: str, service: str, arrived: D
 
 
 def _publish(spark: SparkSession, name: str, folder: str, days: set[datetime.date]) -> None:
-    filled = {day for day, in partition_values(spark, folder, [PART])} if days else set()
+    written = spark.read.schema(stored_table(spark, name).schema).parquet(folder)
+    filled = {day for day, in partition_values(written, [PART])} if days else set()
     point_partitions(spark, name, [PART], folder, [(day,) for day in sorted(days & filled)], [(day,) for day in sorted(days - filled)])

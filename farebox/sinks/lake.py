@@ -131,3 +131,10 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a session view without storing it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def read_started(spark: SparkSession, path: str, schema: str, by: Sequence[str] = ()) -> DataFrame:
+    """A stored frame, or one without rows if nothing was written there yet.
+    Appending no rows makes sure that the folder exists."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*by).parquet(path)
+    return spark.read.schema(schema).parquet(path)

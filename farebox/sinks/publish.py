@@ -35,9 +35,9 @@ def write_aside(df: DataFrame, folder: str, by: Sequence[str]) -> None:
     df.hint("rebalance", *by).write.partitionBy(*by).parquet(folder)
 
 
-def partition_values(spark: SparkSession, folder: str, by: Sequence[str]) -> list[tuple]:
-    """The partitions that a folder holds rows for."""
-    return [tuple(r) for r in spark.read.parquet(folder).select(*by).distinct().collect()]
+def partition_values(stored: DataFrame, by: Sequence[str]) -> list[tuple]:
+    """The partitions that a stored frame has rows for."""
+    return [tuple(r) for r in stored.select(*by).distinct().collect()]
 
 
 def point_partitions(spark: SparkSession, name: str, by: Sequence[str], folder: str, wanted: Iterable[Sequence],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.sinks.lake import stored_table
@@ -19,18 +21,24 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
 
 
 def external_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
-                   replace: bool = True, partitioned: bool = False, schema=None) -> DataFrame:
+                   replace: bool = True, partitioned: bool = False, schema=None,
+                   partition_by: Sequence[str] = ()) -> DataFrame:
     """Expose files in place as a catalog table; dropping it keeps the files.
 
     With ``replace`` an existing external table of that name is replaced;
     without it an existing table is kept and returned (create if absent).
+    ``partitioned`` finds the partition folders by itself; with a ``schema``
+    (DDL text) ``partition_by`` names them, which also works without rows.
     """
     if replace:
         drop_external_table(spark, name)
     elif spark.catalog.tableExists(name):
         return stored_table(spark, name)
-    spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
-    if partitioned:
+    if partition_by:
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING {fmt} PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'")
+    else:
+        spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
+    if partitioned or partition_by:
         spark.catalog.recoverPartitions(name)
     return stored_table(spark, name)
 
