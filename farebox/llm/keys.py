@@ -28,10 +28,20 @@ def keep_columns(documents: DataFrame, added: list[str]) -> list[str]:
     return [name for name in documents.columns if name.lower() not in taken]
 
 
+def row_of(documents: DataFrame, added: list[str]) -> Column:
+    """The input's remaining columns packed in one struct, so that no working
+    column can clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in keep_columns(documents, added)])
+
+
 def with_row(documents: DataFrame, added: list[str]) -> DataFrame:
-    """The input's remaining columns packed in one struct column ``row``, so
-    that no working column can clash with them."""
-    return documents.select(F.struct(*[F.col(f"`{c}`") for c in keep_columns(documents, added)]).alias("row"))
+    """The input's remaining columns as one struct column ``row``."""
+    return documents.select(row_of(documents, added).alias("row"))
+
+
+def row_key(documents: DataFrame) -> Column:
+    """A hash of a whole row, but for columns with maps, which have no order."""
+    return F.xxhash64(*[F.col(f"`{name}`") for name, kind in documents.dtypes if "map<" not in kind])
 
 
 def row_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:

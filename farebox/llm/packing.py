@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm import byte_pairs
-from farebox.llm.keys import keep_columns, with_row
+from farebox.llm.keys import row_key, row_of
+from farebox.llm.token_counts import token_count
 from farebox.session import new_run_dir
 
 #: Lengths below 2**BIN_BITS are counted one by one, longer ones in bins whose
@@ -77,14 +77,14 @@ def pack_tokens(documents: DataFrame, ranks: dict[bytes, int], budget_tokens: in
                 text_column: str = "text", keep_text: bool = True) -> DataFrame:
     """``pack`` with the lengths that ``byte_pairs.encode`` gives the texts.
 
-    The counted rows are stored first, as packing reads them twice and
-    encoding costs far more than reading.
+    The counted rows are stored first, as packing reads them twice and counting
+    costs far more than reading.
     """
-    coded = byte_pairs.encode(with_row(documents, ADDED), ranks, f"row.`{text_column}`")
-    counted = coded.select("row.*", F.size(byte_pairs.TOKENS).alias("_length"))
+    kept = documents if keep_text else documents.drop(text_column)
     path = f"{new_run_dir(documents.sparkSession, 'packing')}/lengths"
-    (counted if keep_text else counted.drop(text_column)).write.parquet(path)
-    return pack(documents.sparkSession.read.parquet(path), budget_tokens, buckets, n_tokens=F.col("_length")).drop("_length")
+    documents.select(row_of(kept, ADDED).alias("row"), row_key(documents).alias("key"),
+                     token_count(F.col(f"`{text_column}`"), ranks).alias("n_tokens")).write.parquet(path)
+    return _packed(documents.sparkSession.read.parquet(path), budget_tokens, buckets)
 
 
 def plan_buckets(lengths: DataFrame, buckets: int = 16) -> list[Bucket]:
@@ -109,8 +109,14 @@ def pack(documents: DataFrame, budget_tokens: int = 65_536, buckets: int = 16, t
     length 0 and share the shortest bucket. ``n_tokens`` gives the lengths of
     another tokenizer; words are counted otherwise.
     """
-    length = count_words(F.col(text_column)) if n_tokens is None else F.coalesce(n_tokens, F.lit(0)).cast("long")
-    rows = documents.select(F.struct(*keep_columns(documents, ADDED)).alias("row"), length.alias("n_tokens"))
+    length = count_words(F.col(f"`{text_column}`")) if n_tokens is None else F.coalesce(n_tokens, F.lit(0)).cast("long")
+    return _packed(documents.select(row_of(documents, ADDED).alias("row"), row_key(documents).alias("key"), length.alias("n_tokens")),
+                   budget_tokens, buckets)
+
+
+def _packed(rows: DataFrame, budget_tokens: int, buckets: int) -> DataFrame:
+    """Packs rows of (row, key, n_tokens). Equally long texts are ordered by
+    the hash of their row, so a task that runs again deals them alike."""
     plan = plan_buckets(rows.select("n_tokens"), buckets)
     if not plan:
         empty = F.lit(None).cast("long")
@@ -123,8 +129,8 @@ def pack(documents: DataFrame, budget_tokens: int = 65_536, buckets: int = 16, t
                                  F.lit(-(-b.rows // SHARD_ROWS)).alias("shards")) for i, b in enumerate(plan)])
     first = F.element_at(F.filter(choices, lambda b: b["last"] >= F.col("bin")), 1)
     placed = (rows.withColumn("bin", _length_bin(F.col("n_tokens"))).withColumn("bucket", first)
-              .withColumn("shard", F.pmod(F.xxhash64("row"), F.col("bucket.shards"))))
-    order = Window.partitionBy("bucket.bucket", "shard").orderBy("n_tokens")
+              .withColumn("shard", F.pmod("key", F.col("bucket.shards"))))
+    order = Window.partitionBy("bucket.bucket", "shard").orderBy("n_tokens", "key")
     place = F.row_number().over(order) - 1
     return placed.withColumn("place", place).select(
         "row.*", "n_tokens", F.col("bucket.padded").alias("padded_tokens"),
