@@ -25,7 +25,10 @@ NGRAM_BYTES = 5
 #: Bits of the filter's cell number, and how many cells each n-gram sets.
 CELL_BITS = 20
 PROBES = 3
-MAX_LANGUAGES = 64
+#: Languages whose bits fit in a cell; more languages take further layers of cells.
+LAYER = 64
+#: A text with fewer n-grams is too short to be rejected for its score.
+FEW_NGRAMS = 20
 ADDED = ["lang_pred", "score"]
 
 
@@ -62,25 +65,28 @@ def _cells(grams: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``cells`` holds a bit per language; ``false_hits`` is each language's
-    chance to be returned for an n-gram it doesn't contain."""
+    """Each layer of ``cells`` holds a bit for each of its languages, 64 at
+    most; ``false_hits`` is a language's chance to be returned for an n-gram it
+    doesn't contain."""
 
     languages: list[str]
-    cells: np.ndarray
+    cells: list[np.ndarray]
     false_hits: np.ndarray
 
     @classmethod
     def of(cls, grams: dict[str, np.ndarray]) -> LanguageModel:
         """``grams``: each language's n-grams, the most common language first."""
-        if len(grams) > MAX_LANGUAGES:
-            raise ValueError(f"at most {MAX_LANGUAGES} languages fit a cell, got {len(grams)}")
-        width = next(w for w in (8, 16, 32, 64) if len(grams) <= w)
-        cells = np.zeros(1 << CELL_BITS, f"u{width // 8}")
-        for bit, own in enumerate(grams.values()):
-            for cell in _cells(own):
-                cells[cell] |= cells.dtype.type(1 << bit)
-        filled = [np.mean(cells >> cells.dtype.type(bit) & cells.dtype.type(1)) for bit in range(len(grams))]
-        return cls(list(grams), cells, np.array(filled) ** PROBES)
+        layers, filled, all_grams = [], [], list(grams.values())
+        for start in range(0, len(all_grams), LAYER):
+            own_grams = all_grams[start:start + LAYER]
+            width = next(w for w in (8, 16, 32, 64) if len(own_grams) <= w)
+            cells = np.zeros(1 << CELL_BITS, f"u{width // 8}")
+            for bit, own in enumerate(own_grams):
+                for cell in _cells(own):
+                    cells[cell] |= cells.dtype.type(1 << bit)
+            layers.append(cells)
+            filled += [np.mean(cells >> cells.dtype.type(bit) & cells.dtype.type(1)) for bit in range(len(own_grams))]
+        return cls(list(grams), layers, np.array(filled) ** PROBES)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Each text's language and the share of its n-grams that the language
@@ -91,15 +97,16 @@ class LanguageModel:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         best, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         grams, counts = ngrams(texts)
-        found = np.full(len(grams), -1, np.int64).astype(self.cells.dtype)
-        for cell in _cells(grams):
-            found &= self.cells[cell]
         edges = np.concatenate([[0], np.cumsum(counts)])
         shares = np.empty((len(self.languages), len(texts)))
-        for bit, false_hit in enumerate(self.false_hits):
-            hits = np.concatenate([[0], np.cumsum(found >> found.dtype.type(bit) & found.dtype.type(1), dtype=np.int64)])
-            share = (hits[edges[1:]] - hits[edges[:-1]]) / np.maximum(counts, 1)
-            shares[bit] = np.clip((share - false_hit) / max(1 - false_hit, 1e-9), 0, 1)
+        for layer, cells in enumerate(self.cells):
+            found = np.full(len(grams), -1, np.int64).astype(cells.dtype)
+            for cell in _cells(grams):
+                found &= cells[cell]
+            for bit, false_hit in enumerate(self.false_hits[layer * LAYER:(layer + 1) * LAYER]):
+                hits = np.concatenate([[0], np.cumsum(found >> found.dtype.type(bit) & found.dtype.type(1), dtype=np.int64)])
+                share = (hits[edges[1:]] - hits[edges[:-1]]) / np.maximum(counts, 1)
+                shares[layer * LAYER + bit] = np.clip((share - false_hit) / max(1 - false_hit, 1e-9), 0, 1)
         top = shares.argmax(axis=0)
         for i in np.flatnonzero(lettered):
             best[i], score[i] = self.languages[top[i]], shares[top[i], i]
@@ -120,10 +127,11 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
           sample_rows: int = 3000, grams_per_language: int = 30000) -> LanguageModel:
     """Learns from about ``sample_rows`` random rows of each language (all,
     where it has fewer) and keeps its ``grams_per_language`` most frequent
-    n-grams. Rows without text or language are passed over."""
+    n-grams. Rows without text or language are passed over. The languages'
+    names and n-grams come to the Spark driver, so ``lang`` must be a label."""
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count()
-             .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()}
+             .orderBy(F.desc("count"), "lang").collect()}
     if not sizes:
         return LanguageModel.of({})
     drawn = rows.sampleBy("lang", {name: min(1.0, sample_rows / n) for name, n in sizes.items()}, seed=7)
@@ -159,7 +167,15 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
 def keep_known_languages(documents: DataFrame, model: LanguageModel, text_column: str = "text",
                          least_score: float = 0.1) -> DataFrame:
     """The documents in one of the model's languages. Rejected are texts
-    without letters and those of whose n-grams under ``least_score`` belong to
-    the best language."""
-    found = predicted(model, F.col(text_column))
-    return documents.where((found["lang"] != UNDETERMINED) & (found["score"] >= least_score))
+    without letters, null and empty ones among them, and those of whose n-grams
+    under ``least_score`` belong to the best language. Lettered texts with fewer
+    than FEW_NGRAMS n-grams stay, as their score says little. A model without
+    languages, as a corpus without labels gives, rejects nothing.
+    """
+    if not model.languages:
+        return documents
+    text = F.col(f"`{text_column}`")
+    found = predicted(model, text)
+    # With a blank at both ends, a text has so many n-grams.
+    short = F.octet_length(F.lower(text)) + 2 - NGRAM_BYTES + 1 < FEW_NGRAMS
+    return documents.where((found["lang"] != UNDETERMINED) & (short | (found["score"] >= least_score)))

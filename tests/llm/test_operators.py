@@ -250,3 +250,31 @@ def test_language_of_held_out_texts(spark):
     rows = language.identify_languages(spark.createDataFrame(asked, "text string, lang string"), language.train(learned)).collect()
     assert all(r.lang_pred == r.lang and 0 <= r.score <= 1 for r in rows)
     assert re.fullmatch("x[ab]", rows[0].lang_pred)
+
+
+def test_short_and_unlabelled_texts_stay(spark):
+    shown = [(i, sentence(i, 40), "en") for i in range(20)]
+    model = language.train(spark.createDataFrame(shown, "doc_id long, text string, lang string"))
+    table = spark.createDataFrame([(1, "A."), (2, "Hi"), (3, sentence(99, 30)), (4, "12 - 3"), (5, None), (6, ""), (7, "qxzj " * 30)], "id int, text string")
+    assert {r.id for r in language.keep_known_languages(table, model).collect()} == {1, 2, 3}
+    unlabelled = language.train(table.withColumn("lang", F.lit(None).cast("string")))
+    assert language.keep_known_languages(table, unlabelled).count() == 7
+
+
+def test_more_languages_than_a_cell_has_bits(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [a + b for a in letters for b in letters[:4]][:70]
+    table = spark.createDataFrame([(name, " ".join(f"{name}{c}{name}{c}" for c in letters)) for name in names], "lang string, text string")
+    model = language.train(table)
+    assert len(model.languages) == 70 and len(model.cells) == 2
+    assert all(r.lang == r.lang_pred for r in language.identify_languages(table, model).collect())
+
+
+def test_token_counts_equal_the_tokens(spark, texts):
+    ranks = byte_pairs.read_ranks()
+    rows = [(str(i), t, {"k": 1}, 5) for i, t in enumerate([t for _, t, *_ in texts] + ["a" * 3000, "lorem" * 20_000, "日本語 🙂 =-=-"])]
+    table = spark.createDataFrame(rows, "`source-url` string, text string, `meta.map` map<string,int>, _length int").repartition(3)
+    packed = {r["source-url"]: r for r in packing.pack_tokens(table, ranks, budget_tokens=900, buckets=4).collect()}
+    coded = {r.id: len(r.tokens) for r in byte_pairs.encode(table.select(F.col("`source-url`").alias("id"), "text"), ranks).collect()}
+    assert {i: r.n_tokens for i, r in packed.items()} == coded
+    assert all(packed[i].text == t and packed[i]._length == 5 for i, t, *_ in rows)
