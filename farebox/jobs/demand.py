@@ -127,3 +127,25 @@ def zone_demand_forecast(spark: SparkSession, root: str, month: str = "2025-12-0
 def peak_trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
     """The most trips of each service under way at once, day by day."""
     return fact_reports.peak_in_progress(planned_trip_ends(spark, root))
+
+
+# Per zone and day of the trip fact: departures, arrivals and the cabs that must stand there at midnight.
+CAB_SHORTFALL_SQL = f"""
+WITH f AS (SELECT * FROM ({FACT_TRIPS_SQL}) WHERE dropoff_datetime > pickup_datetime),
+m AS (SELECT pickup_location_id AS location_id, pickup_zone AS zone, pickup_datetime AS moment, 1 AS d, 0 AS a FROM f
+      UNION ALL SELECT dropoff_location_id, dropoff_zone, dropoff_datetime, 0, 1 FROM f),
+s AS (SELECT *, CAST(moment AS DATE) AS day, sum(d - a) OVER (PARTITION BY location_id, CAST(moment AS DATE) ORDER BY moment) AS short FROM m)
+SELECT location_id, zone, day, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals,
+       CAST(greatest(max(short), 0) AS BIGINT) AS cabs_needed
+FROM s GROUP BY 1, 2, 3
+"""
+
+
+def zone_cab_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    """Free cabs that each zone needs at midnight, to plan moving them overnight."""
+    return fact_reports.cab_shortfall(planned_trip_ends(spark, root))
+
+
+def predict_trip_durations(spark: SparkSession, root: str, month: str = "2025-12-01") -> DataFrame:
+    """Predicted and actual minutes of a month's trips, learned from earlier ones."""
+    return fact_reports.duration_predictions(planned_fact_trips(spark, root), month)

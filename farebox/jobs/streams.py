@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.jobs.common import GREEN_OCTOBER_FILE, run_dir, table
+from farebox.jobs.common import GREEN_OCTOBER_FILE, month_file, run_dir, table
 from farebox.jobs.lake import in_process_database_url
 from farebox.operators.sessions import merge_sessions
 from farebox.plans import questions as q
@@ -22,7 +22,7 @@ from farebox.session import table_path
 from farebox.sinks.lake import replace_table, stored_table
 from farebox.sources.catalog import external_table
 from farebox.sources.jdbc import scan_jdbc
-from farebox.streaming import runner
+from farebox.streaming import live, runner
 from farebox.streaming.archive import ARCHIVED, archive_writer, read_archive, read_quarantine
 from farebox.streaming.delivery import ensure_table, idempotent_jdbc_writer
 from farebox.streaming.merged import MergedResult
@@ -210,6 +210,18 @@ SELECT (SELECT count(*) FROM e)::BIGINT AS messages, (SELECT count(*) FROM e WHE
        (SELECT window_start FROM h) AS top_tip_hour, (SELECT total_tip_amount FROM h) AS top_tip_total
 """
 
+# Revenue per pickup day and zone from green files before October 2025 and each distinct message.
+LIVE_REVENUE_SQL = f"""
+WITH t AS (SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, "PULocationID", total_amount, trip_distance, 0 AS live
+           FROM green_trips WHERE source_file < 'green_tripdata_2025-10'
+           UNION ALL SELECT pickup_date, "PULocationID", total_amount, trip_distance, 1 FROM ({ARCHIVED_MESSAGES_SQL})),
+n AS (SELECT *, CASE WHEN CAST(total_amount AS VARCHAR) NOT ILIKE '%nan' THEN CAST(total_amount AS DECIMAL(38,9)) END AS amount,
+             CASE WHEN CAST(trip_distance AS VARCHAR) NOT ILIKE '%nan' THEN CAST(trip_distance AS DECIMAL(38,9)) END AS miles FROM t)
+SELECT pickup_date, "Borough", "Zone", CAST(count(*) AS BIGINT) AS trip_count, CAST(sum(live) AS BIGINT) AS live_trips,
+       sum(amount) AS daily_revenue, sum(miles) AS total_distance
+FROM n JOIN taxi_zones z ON n."PULocationID" = z."LocationID" GROUP BY 1, 2, 3
+"""
+
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
     return decode_trip_messages(table(spark, root, TOPIC))
@@ -517,3 +529,20 @@ def green_month_stream_report(spark: SparkSession, root: str, source_file: str =
     hour = q.top_tip_hour(found["hourly_tip_amounts"]).first() or (None, None)
     return spark.createDataFrame([(*totals, busiest, *session, *hour)], """messages long, long_trips long, busiest_locations array<int>,
         largest_session_location int, largest_session_trips long, top_tip_hour timestamp, top_tip_total double""")
+
+
+def live_daily_zone_revenue(spark: SparkSession, root: str, year: int = 2025, month: int = 10,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily revenue per zone from the months' files so far and the live topic,
+    each trip counted once however late its message comes."""
+    loc, zones = run_dir(spark, "live_revenue"), table(spark, root, "taxi_zones")
+    earlier = table(spark, root, "green_trips").where(F.col("source_file") < month_file("green", year, month, ""))
+    live.store_file_totals(earlier, f"{loc}/file_totals")
+    files, archive = spark.read.parquet(f"{loc}/file_totals"), read_archive(spark, f"{loc}/archive")
+    live.create_live_revenue("live_daily_revenue", f"{loc}/live_daily_revenue", files, archive, zones)
+
+    def refresh(session: SparkSession, days: list) -> None:
+        live.refresh_days(session, "live_daily_revenue", days, files, read_archive(session, f"{loc}/archive"), zones)
+
+    run_archive(spark, read_message_stream(spark, *_topic(spark, root), max_files_per_trigger), loc, then=refresh)
+    return stored_table(spark, "live_daily_revenue").select(live.DAY, "Borough", "Zone", *live.MEASURES)

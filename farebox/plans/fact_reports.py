@@ -117,3 +117,52 @@ def peak_in_progress(fact: DataFrame) -> DataFrame:
     until = Window.partitionBy("service_type", "day").orderBy("at")
     return (instants.withColumn("trips", F.sum("change").over(until)).groupBy("service_type", "day")
             .agg(F.max("trips").alias("peak_trips"), F.min_by("at", F.struct(-F.col("trips"), "at")).alias("peak_time")))
+
+
+def cab_shortfall(fact: DataFrame) -> DataFrame:
+    """Per zone and day, the free cabs that must stand there at midnight so
+    that every pickup finds one, with the day's departures and arrivals.
+
+    Cabs are needed where a day's departures so far outnumber its arrivals so
+    far; a cab that arrives at the instant of a departure can serve it. Trips
+    are first summed per zone and instant, so a window holds one row per second
+    of a day at most. Trips that don't end after they begin are left out.
+    """
+    moves = fact.where(F.col("dropoff_datetime") > F.col("pickup_datetime")).select(F.inline(F.array(
+        F.struct(F.col("pickup_location_id").alias("location_id"), F.col("pickup_zone").alias("zone"), F.col("pickup_datetime").alias("at"),
+                 F.lit(1).alias("departures"), F.lit(0).alias("arrivals")),
+        F.struct(F.col("dropoff_location_id").alias("location_id"), F.col("dropoff_zone").alias("zone"), F.col("dropoff_datetime").alias("at"),
+                 F.lit(0).alias("departures"), F.lit(1).alias("arrivals")))))
+    zone_day = ["location_id", "zone", F.to_date("at").alias("day")]
+    instants = moves.groupBy(*zone_day, "at").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    so_far = Window.partitionBy("location_id", "zone", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (instants.withColumn("short", F.sum(F.col("departures") - F.col("arrivals")).over(so_far)).groupBy("location_id", "zone", "day")
+            .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
+                 F.greatest(F.max("short"), F.lit(0)).cast("long").alias("cabs_needed")))
+
+
+def duration_predictions(fact: DataFrame, month: str, least_trips: int = 50) -> DataFrame:
+    """How long each trip of a month takes, predicted at its pickup, beside the
+    time it took, in minutes.
+
+    The prediction is the median of trips of about the same length (steps of a
+    tenth of its doubling) that ended before the month began: those of the same
+    service and hour of the day where there are ``least_trips`` of them, else
+    all of that length, else all trips. Only what is known at pickup is used.
+    """
+    start = datetime.date.fromisoformat(month).replace(day=1)
+    end = (start + datetime.timedelta(days=31)).replace(day=1)
+    miles = F.col("trip_distance").cast("double")
+    minutes = (F.unix_micros("dropoff_datetime") - F.unix_micros("pickup_datetime")) / 60e6
+    trips = fact.where(F.col("dropoff_datetime") > F.col("pickup_datetime")).select(
+        "vendor_id", "pickup_datetime", "dropoff_datetime", "service_type", F.hour("pickup_datetime").alias("hour"), minutes.alias("minutes"),
+        F.when(miles > 0, F.floor(F.log2(miles) * 10)).otherwise(-1000).cast("int").alias("length"))  # -1000: not known
+    known = trips.where(F.col("dropoff_datetime") < F.lit(start).cast("timestamp"))
+    wanted = trips.where((F.col("pickup_datetime") >= F.lit(start).cast("timestamp")) & (F.col("pickup_datetime") < F.lit(end).cast("timestamp")))
+    median = F.percentile_approx("minutes", 0.5, 1000)
+    alike, overall = ["length", "service_type", "hour"], known.agg(median).first()[0]
+    near = known.groupBy(*alike).agg(median.alias("near"), F.count("*").alias("n")).where(F.col("n") >= least_trips).drop("n")
+    far = known.groupBy("length").agg(median.alias("far"))
+    return wanted.join(near, alike, "left").join(far, "length", "left").select(
+        "vendor_id", "pickup_datetime", F.coalesce("near", "far", F.lit(overall), F.lit(1.0)).alias("predicted_minutes"),
+        F.col("minutes").alias("actual_minutes"))
