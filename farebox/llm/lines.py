@@ -11,8 +11,8 @@ compared. Each line is first compared with its bands' first lines. Pairs that
 hang together by then need no comparison; of the others, sketches rule out
 those that can't be similar enough, and the rest are compared.
 
-Equal lines collapse to one before anything is compared, so a line that
-stands in a third of all documents costs no more than a rare one.
+Equal lines have one signature and collapse to one line before any are
+compared. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -34,20 +34,26 @@ TOGETHER = 1024
 SKETCH_WORDS = 16
 
 
-def shingles(line: Column) -> Column:
-    """The ``SHINGLE_CHARS`` characters from each character on, as far as the
-    line has so many; a shorter line is one shingle."""
-    n = SHINGLE_CHARS
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{n}}}|\A.{{1,{n - 1}}}\z))."), F.lit(1))
+def _cut(wide: Column, at: Column) -> Column:
+    """The hash of the shingle at a character (from 0) of a text with four
+    bytes a character, cut out without reading the text from its start."""
+    return F.xxhash64(F.substring(wide, at * 4 + 1, F.lit(4 * SHINGLE_CHARS)))
 
 
-def _each_shingle(distinct: DataFrame) -> DataFrame:
-    """(line_id, shingle): the same shingles, a row for each. With four bytes
-    a character they are cut out without reading the line from its start."""
-    last = F.greatest(F.length("wide") / 4 - SHINGLE_CHARS, F.lit(0)).cast("int")
-    return (distinct.select("line_id", F.encode("line", "UTF-32").alias("wide"))
-            .select("line_id", "wide", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-            .select("line_id", F.substring("wide", F.col("at") * 4 + 1, F.lit(4 * SHINGLE_CHARS)).alias("shingle")))
+def _places(wide: Column) -> Column:
+    """Where the shingles of such a text begin; a shorter text is one shingle."""
+    return F.sequence(F.lit(0), F.greatest(F.length(wide) / 4 - SHINGLE_CHARS, F.lit(0)).cast("int"))
+
+
+def _shingle_set(wide: Column) -> Column:
+    return F.array_distinct(F.transform(_places(wide), lambda at: _cut(wide, at)))
+
+
+def _each_shingle(lines: DataFrame) -> DataFrame:
+    """(line_id, h): the hash of each shingle, a row for each."""
+    return (lines.select("line_id", F.encode("line", "UTF-32").alias("wide"))
+            .select("line_id", "wide", F.explode(_places(F.col("wide"))).alias("at"))
+            .select("line_id", _cut(F.col("wide"), F.col("at")).alias("h")))
 
 
 def _numbered_lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -60,9 +66,11 @@ def _numbered_lines(documents: DataFrame, id_column: str, text_column: str) -> D
             .withColumn("place", F.xxhash64("doc_id", "doc", "line_no")))
 
 
-def _signatures(distinct: DataFrame) -> DataFrame:
-    """(line_id, band): the hash of each band of a line's signature."""
-    hashed = (_each_shingle(distinct).select("line_id", F.xxhash64("shingle").alias("h0"))
+def _signatures(lines: DataFrame) -> DataFrame:
+    """(line_id, band): the hash of each band of a line's signature. Tasks take
+    the smallest hashes of their own lines, so no text is shuffled; a line that
+    repeats gives the same ones again."""
+    hashed = (_each_shingle(lines).select("line_id", F.col("h").alias("h0"))
               .select("line_id", "h0", *[F.xxhash64(F.lit(row), "h0").alias(f"h{row}") for row in range(1, BAND_ROWS)]))
     # The smallest hash after XOR with a constant: another order for each band.
     flips = [(band * 0x9E3779B97F4A7C15 & (1 << 64) - 1) - (1 << 63) for band in range(1, BANDS + 1)]
@@ -77,7 +85,7 @@ def _sketches(distinct: DataFrame) -> DataFrame:
     """(line_id, size, w0, w1, ...): the number of shingles, and words with a
     bit set for each shingle's hash. Two lines' words differ in no more bits
     than there are shingles that only one of the lines has."""
-    hashed = _each_shingle(distinct).select("line_id", F.xxhash64("shingle").alias("h"))
+    hashed = _each_shingle(distinct)
     bit = F.expr("shiftleft(1L, cast(h & 63 as int))")
     word = F.pmod(F.shiftright("h", 6), F.lit(SKETCH_WORDS))
     return hashed.groupBy("line_id").agg(F.count("*").alias("size"), *[
@@ -88,9 +96,10 @@ def _similar(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFr
     """The (a, b) pairs of lines that are similar enough."""
     left = distinct.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
     right = distinct.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
-    sets = F.struct(F.array_distinct(shingles(F.col("line_a"))).alias("x"), F.array_distinct(shingles(F.col("line_b"))).alias("y"))
-    # As a generator's output the sets are made once, not at each use.
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", F.inline(F.array(sets)))
+    # As a generator's output the texts and sets are made once, not at each use.
+    wide = F.struct(F.encode("line_a", "UTF-32").alias("wide_a"), F.encode("line_b", "UTF-32").alias("wide_b"))
+    sets = F.struct(_shingle_set(F.col("wide_a")).alias("x"), _shingle_set(F.col("wide_b")).alias("y"))
+    both = (pairs.join(left, "a").join(right, "b").select("a", "b", F.inline(F.array(wide))).select("a", "b", F.inline(F.array(sets))))
     common = F.size(F.array_intersect("x", "y"))
     return both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
 
@@ -115,13 +124,16 @@ def _pairs_apart(members: DataFrame, groups: DataFrame, distinct: DataFrame, sim
             .select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct())
 
 
-def similar_lines(distinct: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Links (a, b) that connect, directly or through others, all distinct
-    lines (line_id, line) that share a band and whose shingle sets have at
-    least the given Jaccard similarity."""
-    bands = _signatures(distinct).checkpoint()
+def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Links (a, b) that connect, directly or through others, all lines
+    (line_id, line) that share a band and whose shingle sets have at least the
+    given Jaccard similarity. Lines may repeat; texts are fetched only for those
+    that share a band with another."""
+    bands = _signatures(lines).checkpoint()
     shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("line_id").alias("first")).where("n > 1")
     members = bands.join(shared, "band").checkpoint()
+    distinct = (lines.select("line_id", "line").join(members.select("line_id").distinct(), "line_id", "left_semi")
+                .groupBy("line_id").agg(F.max("line").alias("line")).checkpoint())
     firsts = members.where("line_id != first").select(F.col("line_id").alias("a"), F.col("first").alias("b")).distinct()
     groups = connected_components(_similar(firsts, distinct, similarity))
     # Bands of two lines are settled by now.
@@ -141,8 +153,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     shared_dir(documents.sparkSession)
     lines = _numbered_lines(documents, id_column, text_column)
-    distinct = lines.groupBy("line_id").agg(F.max("line").alias("line"))
-    groups = connected_components(similar_lines(distinct, similarity))
+    groups = connected_components(similar_lines(lines, similarity))
     places = (lines.groupBy("line_id").agg(F.min("place").alias("place"), F.max("place").alias("last"))
               .join(groups, F.col("line_id") == F.col("node"), "left")
               .select("line_id", "place", "last", "component"))
