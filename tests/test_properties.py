@@ -110,7 +110,7 @@ def test_dedupe_is_idempotent_and_union_keeps_service_sums(spark, sf001):
     from farebox.schemas import STAGED_GREEN
     from tests.helpers import rows_of
     green = m.stage_green(spark.read.parquet(f"{sf001}/green_trips.parquet"))
-    again = m._first_per_trip(green, STAGED_GREEN)
+    again = m.first_per_trip(green, STAGED_GREEN)
     assert rows_of(again) == rows_of(green)
     yellow = m.stage_yellow(spark.read.parquet(f"{sf001}/yellow_trips.parquet"))
     both = union_all(green.withColumn("service_type", F.lit("Green")),
