@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from farebox.llm.keys import keep_columns
+from farebox.llm.keys import keep_columns, kept_columns
 
 #: How texts are split before encoding; (?U) makes \s all Unicode white space.
 SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -94,11 +95,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text_column: str = "te
     """Every row with ``tokens``, the ids of its text; empty for null and
     empty texts. Strings that look like special tokens are ordinary text."""
     rows = documents.select(
-        F.struct(F.lit(0).alias("_"), *keep_columns(documents, [TOKENS])).alias("row"),
+        F.struct(F.lit(0).alias("_"), *kept_columns(documents, [TOKENS])).alias("row"),
         F.regexp_extract_all(F.coalesce(F.col(text_column), F.lit("")), F.lit(SPLIT), F.lit(0)).alias("pieces"))
-    kept = rows.select("row").schema["row"].dataType
-    encoded = rows.mapInArrow(_encoder(ranks), f"row {kept.simpleString()}, {TOKENS} array<int>")
-    return encoded.select("row.*", TOKENS).drop("_")
+    encoded = rows.mapInArrow(_encoder(ranks), rows.select("row").schema.add(TOKENS, ArrayType(IntegerType())))
+    return encoded.select(*[F.col("row").getField(name).alias(name) for name in keep_columns(documents, [TOKENS])], TOKENS)
 
 
 def decode(tokens: Column, ranks: dict[bytes, int]) -> Column:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.keys import keep_columns, text_key
+from farebox.llm.keys import kept_columns, row_of, text_key, type_of
 from farebox.session import shared_dir
 
 CHUNK_BYTES = 1 << 16
@@ -115,8 +115,8 @@ def mark_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     shared_dir(documents.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = (documents.select(text_key(text).alias("key"), F.col(id_column).alias("id"), text.alias("text"))
-             .mapInArrow(_fingerprints, "key struct<a:long,b:long>, id long, fingerprint long, n_bytes long, "
-                                        "text_sha256 string")
+             .mapInArrow(_fingerprints, f"key struct<a:long,b:long>, id {type_of(documents, id_column)}, fingerprint long, "
+                                        "n_bytes long, text_sha256 string")
              .groupBy("key", "fingerprint", "n_bytes", "text_sha256")
              .agg(F.max("id").alias("id"), F.count("*").alias("n")).checkpoint())
     collided = colliding_fingerprints(documents.select(text.alias("text"))).withColumn("collided", F.lit(True))
@@ -126,7 +126,7 @@ def mark_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     groups = found.groupBy(*same).agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size"))
     per_text = (found.alias("t").join(groups.alias("g"), [F.col(f"t.{c}").eqNullSafe(F.col(f"g.{c}")) for c in same])
                 .select("key", "keep_id", "group_size", "text_sha256"))
-    rows = documents.select(F.struct(*keep_columns(documents, ADDED)).alias("row"),
+    rows = documents.select(row_of(documents, ADDED).alias("row"),
                             F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("key"))
     return rows.join(per_text, "key").select(
         "row.*", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
@@ -135,4 +135,4 @@ def mark_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
 def drop_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with one row left of each group of equal texts."""
     return (mark_copies(documents, id_column, text_column).where("kept")
-            .dropDuplicates(["text_sha256"]).select(*keep_columns(documents, ADDED)))
+            .dropDuplicates(["text_sha256"]).select(*kept_columns(documents, ADDED)))

@@ -28,10 +28,20 @@ def keep_columns(documents: DataFrame, added: list[str]) -> list[str]:
     return [name for name in documents.columns if name.lower() not in taken]
 
 
+def kept_columns(documents: DataFrame, added: list[str]) -> list[Column]:
+    """The same as columns, whatever characters their names hold."""
+    return [F.col(f"`{name}`") for name in keep_columns(documents, added)]
+
+
+def type_of(documents: DataFrame, column: str) -> str:
+    """A column's type, as a schema string states it."""
+    return documents.select(column).schema[0].dataType.simpleString()
+
+
 def row_of(documents: DataFrame, added: list[str]) -> Column:
     """The input's remaining columns packed in one struct, so that no working
     column can clash with them."""
-    return F.struct(*[F.col(f"`{c}`") for c in keep_columns(documents, added)])
+    return F.struct(*kept_columns(documents, added))
 
 
 def with_row(documents: DataFrame, added: list[str]) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
-from farebox.llm.keys import keep_columns, text_key
+from farebox.llm.keys import kept_columns, row_of, text_key, type_of
 from farebox.session import shared_dir
 
 ADDED = ["fingerprint", "component_id"]
@@ -190,7 +190,7 @@ def mark_near_copies(documents: DataFrame, id_column: str = "doc_id", text_colum
     shared_dir(documents.sparkSession)
     key = text_key(F.col(text_column))
     texts = (documents.select(key.alias("key"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-             .mapInArrow(_fingerprint_rows(shingle_words), "key struct<a:long,b:long>, id long, fingerprint long")
+             .mapInArrow(_fingerprint_rows(shingle_words), f"key struct<a:long,b:long>, id {type_of(documents, id_column)}, fingerprint long")
              .groupBy("key", "fingerprint").agg(F.min("id").alias("id")).checkpoint())
     prints = texts.groupBy("fingerprint").agg(F.min("id").alias("id"))
     roots = connected_components(near_links(prints.select("fingerprint"), max_bits))
@@ -199,7 +199,7 @@ def mark_near_copies(documents: DataFrame, id_column: str = "doc_id", text_colum
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     per_text = (texts.select("key", "fingerprint").join(rooted.join(smallest, "root"), "fingerprint")
                 .select("key", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
-    rows = documents.select(F.struct(*keep_columns(documents, ADDED)).alias("row"), key.alias("key"))
+    rows = documents.select(row_of(documents, ADDED).alias("row"), key.alias("key"))
     return rows.join(per_text, "key").select("row.*", "fingerprint", "component_id")
 
 
@@ -211,4 +211,4 @@ def drop_near_copies(documents: DataFrame, id_column: str = "doc_id", text_colum
     nameless = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     return (marked.where(F.col(id_column).eqNullSafe(F.col("component_id")))
             .withColumn("fingerprint", nameless).dropDuplicates(["component_id", "fingerprint"])
-            .select(*keep_columns(documents, ADDED)))
+            .select(*kept_columns(documents, ADDED)))

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.keys import keep_columns, text_key
+from farebox.llm.keys import row_of, text_key
 from farebox.llm.passages import repeated_starts
 
 LENGTH = 200
@@ -276,6 +276,6 @@ def remove_repeats(documents: DataFrame, text_column: str = "text", length: int
              .mapInArrow(_searched(length, anchor), f"{KEY}, start long, stop long")
              .groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     # The texts stay where their shuffle put them; only the other columns in use move to them.
-    rows = documents.select(F.struct(*keep_columns(documents, ADDED)).alias("row"), key.alias("key"))
+    rows = documents.select(row_of(documents, ADDED).alias("row"), key.alias("key"))
     found = rows.join(texts.join(spans, "key", "left"), "key")
     return found.select("row", _cut(length)("text", "copies", "spans").alias("cut")).select("row.*", "cut.*")

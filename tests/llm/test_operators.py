@@ -137,6 +137,61 @@ def test_secrets(documents):
     assert clean[9] == '[secret]" and token: x' and clean[11] == "id [secret]" and clean[0] is None
 
 
+def spans_by_search(text: str | None, rules=secrets.RULES) -> list[tuple]:
+    return sorted((m.start(), i, m.end(), rule.kind) for i, rule in enumerate(rules)
+                  for m in re.finditer(rule.pattern, text or "") if len(m.group(rule.group)) >= rule.least)
+
+
+def blanked(text: str) -> str:
+    at, pieces = 0, []
+    for start, _, end, _ in spans_by_search(text):
+        if start >= at:
+            pieces.append(text[at:start] + "[secret]")
+        at = max(at, end)
+    return "".join(pieces) + text[at:]
+
+
+def test_secrets_equal_a_plain_search(spark):
+    # Made-up credentials, whole and in pieces; one text holds thousands of them.
+    rng = random.Random(12)
+    parts = ["password=", "é", " ", "abcdef12", "AKIA", "Q7" * 8, "token : '", "0af3" * 6, "\n", '"', "api_key", "=", "SECRET=😀", "x"]
+    some = [None, "", " ".join(rng.randbytes(12).hex() for _ in range(20_000)),
+            *["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(200)]]
+    table = spark.createDataFrame(list(enumerate(some)), "doc_id int, text string").repartition(3)
+    for r in secrets.find_secrets(table).collect():
+        assert [tuple(s) for s in r.secrets] == spans_by_search(some[r.doc_id])
+    for r in secrets.redact_secrets(table).collect():
+        assert r.text == (None if some[r.doc_id] is None else blanked(some[r.doc_id]))
+
+
+def test_more_rules_than_a_word_has_bits(spark):
+    rules = tuple(secrets.Rule(f"kind{i}", f"made{i}up{i}kind[0-9]+") for i in range(10, 24))
+    some = ["x made13up13kind55 made23up23kind1", "made13up", ""]
+    assert len({t for rule in rules for group in secrets.trigram_query(rule.pattern) for s in group for t in s}) > 64
+    rows = secrets.find_secrets(spark.createDataFrame([(t,) for t in some], "text string"), rules=rules).collect()
+    assert {r.text: [tuple(s) for s in r.secrets] for r in rows} == {t: spans_by_search(t, rules) for t in some}
+
+
+@pytest.mark.parametrize("id_type", ["int", "string"])
+def test_any_id_and_column_names(spark, id_type):
+    some = ["the river", "THE river", f"{sentence(5, 80)} end", f"{sentence(5, 80)} end.", "AKIA" + "Q7" * 9, None]
+    names = "doc_id {}, text string, `meta.url` string, `source-url` string, secrets string, _length int, tags map<string,int>"
+    convert = {"int": int, "string": str}[id_type]
+    rows = {convert(i): (convert(i), t, f"u{i}", "s", "own", i, {"a": i}) for i, t in enumerate(some)}
+    table = spark.createDataFrame(list(rows.values()), names.format(id_type))
+    results = {"copies": copies.mark_copies(table), "near": near_copies.mark_near_copies(table), "repeats": repeats.remove_repeats(table),
+               "redacted": secrets.redact_secrets(table), "tokens": byte_pairs.encode(table, byte_pairs.read_ranks()),
+               "secrets": secrets.find_secrets(table)}
+    for name, result in results.items():
+        found = result.collect()
+        assert {r.doc_id for r in found} == set(rows), name
+        assert all((r["meta.url"], r["source-url"], r._length, r.tags) == (*rows[r.doc_id][2:4], *rows[r.doc_id][5:]) for r in found), name
+        assert name == "secrets" or all(r.secrets == "own" for r in found), name
+    assert {r.doc_id: r.keep_id for r in results["copies"].collect()}[convert(0)] == convert(1)
+    assert {r.doc_id for r in copies.drop_copies(table).collect()} == set(rows) - {convert(0)}
+    assert set(near_copies.drop_near_copies(table).columns) == set(table.columns)
+
+
 def test_tokens_decode_to_the_text(documents):
     ranks = byte_pairs.read_ranks()
     coded = byte_pairs.encode(documents, ranks)
