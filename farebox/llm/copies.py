@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from farebox.llm.keys import kept_columns, row_of, text_key, type_of
 from farebox.session import shared_dir
 
 CHUNK_BYTES = 1 << 16
+#: Texts of more bytes have their chunks hashed by many tasks.
+LONG_BYTES = 1 << 24
 #: Two moduli-sized halves make one 62-bit fingerprint.
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 998_244_353)
@@ -91,35 +94,74 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(chunks, pa.binary())], ["fingerprint", "n_bytes", "chunk_no", "chunk"])
 
 
-def colliding_fingerprints(texts: DataFrame) -> DataFrame:
+def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chunks of long texts, not hashed yet, a few megabytes at a time."""
+    for batch in batches:
+        for row, text in enumerate(_normalised(batch["text"])):
+            for first in range(0, len(text), CHUNK_BYTES * 64):
+                chunks = chunks_of(text[first:first + CHUNK_BYTES * 64])
+                numbers = np.arange(len(chunks), dtype=np.int32) + first // CHUNK_BYTES
+                yield pa.RecordBatch.from_arrays(
+                    [batch["key"].take(pa.array([row] * len(chunks))), pa.array([len(text)] * len(chunks), pa.int64()),
+                     pa.array(numbers), pa.array(chunks, pa.binary())], ["key", "n_bytes", "chunk_no", "chunk"])
+
+
+def _shifted_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's hashes, shifted by the length of the text after it. Their
+    sums are the whole text's hashes."""
+    for batch in batches:
+        found = []
+        for n_bytes, number, chunk in zip(*(batch[c].to_pylist() for c in ("n_bytes", "chunk_no", "chunk"))):
+            found.append(combine(hash_chunk(chunk), (0,) * len(BASES), n_bytes - number * CHUNK_BYTES - len(chunk)))
+        columns = zip(*found) if found else ((),) * len(BASES)
+        yield pa.RecordBatch.from_arrays([batch["key"], *[pa.array(c, pa.int64()) for c in columns]], ["key", "high", "low"])
+
+
+def _long_texts(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``_fingerprints`` tells of (key, id, text) rows, for long texts whose
+    chunks are hashed by many tasks; and these chunks, with their fingerprints."""
+    # Grouping deals the chunks to tasks, one of each distinct text.
+    chunks = (texts.select("key", "text").mapInArrow(_cut_rows, "key struct<a:long,b:long>, n_bytes long, chunk_no int, chunk binary")
+              .groupBy("key", "n_bytes", "chunk_no").agg(F.max("chunk").alias("chunk")))
+    prints = (chunks.mapInArrow(_shifted_hashes, "key struct<a:long,b:long>, high long, low long").groupBy("key")
+              .agg((F.shiftleft(F.sum("high") % PRIME, 31) + F.sum("low") % PRIME).alias("fingerprint")))
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    found = texts.select("key", "id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(lowered, 256).alias("text_sha256"))
+    return (found.join(prints, "key").select("key", "id", "fingerprint", "n_bytes", "text_sha256"),
+            chunks.join(prints, "key").select("fingerprint", "n_bytes", "chunk_no", "chunk"))
+
+
+def colliding_fingerprints(chunks: DataFrame) -> DataFrame:
     """(fingerprint, n_bytes) shared by texts that differ in some chunk.
 
     Equal chunks of one fingerprint and position collapse to one row before
     the shuffle, so a text copied a million times is moved once per task.
     """
-    chunks = texts.mapInArrow(
-        _chunk_rows, "fingerprint long, n_bytes long, chunk_no int, chunk binary")
     different = chunks.groupBy("fingerprint", "n_bytes", "chunk_no", "chunk").agg(F.lit(1).alias("one"))
     return (different.groupBy("fingerprint", "n_bytes", "chunk_no").agg(F.count("*").alias("n"))
             .where("n > 1").select("fingerprint", "n_bytes").distinct())
 
 
-def mark_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def mark_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", long_bytes: int = LONG_BYTES) -> DataFrame:
     """Every row with its group of equal texts: ``keep_id`` (largest id of the
     group), ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when identical after lower-casing A-Z; null is empty. A
     null id never wins over another; rows that repeat both the winning id and
-    its text are all marked kept (``drop_copies`` leaves one).
+    its text are all marked kept (``drop_copies`` leaves one). The chunks of
+    texts over ``long_bytes`` are hashed by many tasks, with the same result.
     """
     shared_dir(documents.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
-    found = (documents.select(text_key(text).alias("key"), F.col(id_column).alias("id"), text.alias("text"))
-             .mapInArrow(_fingerprints, f"key struct<a:long,b:long>, id {type_of(documents, id_column)}, fingerprint long, "
-                                        "n_bytes long, text_sha256 string")
+    texts = documents.select(text_key(text).alias("key"), F.col(id_column).alias("id"), text.alias("text"))
+    is_long = F.octet_length("text") > long_bytes
+    short, (long, long_chunks) = texts.where(~is_long), _long_texts(texts.where(is_long))
+    found = (short.mapInArrow(_fingerprints, f"key struct<a:long,b:long>, id {type_of(documents, id_column)}, fingerprint long, "
+                                             "n_bytes long, text_sha256 string").union(long)
              .groupBy("key", "fingerprint", "n_bytes", "text_sha256")
              .agg(F.max("id").alias("id"), F.count("*").alias("n")).checkpoint())
-    collided = colliding_fingerprints(documents.select(text.alias("text"))).withColumn("collided", F.lit(True))
+    chunks = short.select("text").mapInArrow(_chunk_rows, "fingerprint long, n_bytes long, chunk_no int, chunk binary")
+    collided = colliding_fingerprints(chunks.union(long_chunks)).withColumn("collided", F.lit(True))
     found = (found.join(collided, ["fingerprint", "n_bytes"], "left")
              .withColumn("apart", F.when(F.col("collided"), F.col("text_sha256"))))
     same = ["fingerprint", "n_bytes", "apart"]

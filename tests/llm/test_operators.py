@@ -68,6 +68,17 @@ def test_copies(documents, texts):
     assert copies.drop_copies(documents).count() == len(groups)
 
 
+def test_chunks_hashed_by_many_tasks_give_the_same_copies(spark):
+    long = sentence(7, 60_000)
+    some = [long, long.upper().replace("É", "é"), long, long + ".", long[:-1] + "#", "short", "SHORT", None, ""]
+    table = spark.createDataFrame(list(enumerate(some)), "doc_id long, text string")
+    apart = {tuple(r) for r in copies.mark_copies(table, long_bytes=1000).collect()}
+    assert apart == {tuple(r) for r in copies.mark_copies(table).collect()} and len(apart) == len(some)
+    [whole] = {r.fingerprint for r in copies._long_texts(
+        table.where("doc_id = 0").select(copies.text_key(F.col("text")).alias("key"), F.col("doc_id").alias("id"), "text"))[0].collect()}
+    assert whole == copies.fingerprint(long.encode().lower())
+
+
 def test_fingerprints_do_not_depend_on_the_chunks():
     data = bytes(random.Random(4).randbytes(200_000))
     parts = [data[:10], data[10:50_000], data[50_000:50_001], data[50_001:100_000], data[100_000:150_000], data[150_000:]]
