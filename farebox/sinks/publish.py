@@ -14,6 +14,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.sinks.lake import qualified
+
 
 def _literal(value) -> str:
     if value is None:
@@ -44,7 +46,7 @@ def point_partitions(spark: SparkSession, name: str, by: Sequence[str], folder:
                      emptied: Iterable[Sequence] = ()) -> None:
     """Point partitions of table ``name`` at their folders under ``folder``,
     and take the ``emptied`` ones off the table. Values are dates or numbers."""
-    wanted = list(wanted)
+    name, wanted = qualified(spark, name), list(wanted)
     known = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     new = [v for v in wanted if _folder(by, v) not in known]
     if new:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.sinks.lake import stored_table
+from farebox.sinks.lake import qualified, stored_table
 
 
 def drop_external_table(spark: SparkSession, name: str) -> None:
@@ -30,16 +30,17 @@ def external_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
     ``partitioned`` finds the partition folders by itself; with a ``schema``
     (DDL text) ``partition_by`` names them, which also works without rows.
     """
+    table = qualified(spark, name)
     if replace:
-        drop_external_table(spark, name)
-    elif spark.catalog.tableExists(name):
+        drop_external_table(spark, table)
+    elif spark.catalog.tableExists(table):
         return stored_table(spark, name)
     if partition_by:
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING {fmt} PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {table} ({schema}) USING {fmt} PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'")
     else:
-        spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
+        spark.catalog.createTable(table, path=location, source=fmt, schema=schema)
     if partitioned or partition_by:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(table)
     return stored_table(spark, name)
 
 

@@ -13,7 +13,9 @@ from farebox.jobs.common import run_dir
 from farebox.plans import models, refresh
 from farebox.plans.corrections import KEPT_OLD, REPLACED, Delivery, publish_deliveries
 from farebox.schemas import FACT_TRIPS, GREEN_RAW, YELLOW_RAW, ZONES
-from farebox.sinks.lake import replace_table, stored_table
+from farebox.sinks.lake import create_view, replace_table, stored_table
+from farebox.sinks.publish import point_partitions
+from farebox.sources.catalog import external_table
 from tests.helpers import rows_of
 
 SCHEMAS = {"green": (GREEN_RAW, "lpep"), "yellow": (YELLOW_RAW, "tpep")}
@@ -126,6 +128,20 @@ def test_found_trips_are_compared_by_key(spark, zones, before):
     assert "pickup_date" in found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_tables_are_stored_beside_session_views_of_their_names(spark):
+    location = run_dir(spark, "test_shadowed")
+    rows = spark.range(4).select("id", (F.col("id") % 2).cast("int").alias("month"))
+    for name in ("test_shadowed", "test_shadowed_files"):
+        create_view(spark.range(1), name)
+    replace_table(rows, "test_shadowed", f"{location}/table", partition_by=["month"])
+    rows.where("month = 1").write.partitionBy("month").parquet(f"{location}/new")
+    point_partitions(spark, "test_shadowed", ["month"], f"{location}/new", [(1,)], [(0,)])
+    assert rows_of(stored_table(spark, "test_shadowed")) == [(1, 1), (3, 1)]
+    for _ in range(2):
+        assert external_table(spark, "test_shadowed_files", f"{location}/new", partitioned=True).count() == 2
+    assert spark.table("test_shadowed").count() == spark.table("test_shadowed_files").count() == 1
+
+
 def test_only_sound_corrections_are_published(spark):
     location = run_dir(spark, "test_corrections")
     rows = spark.range(40).select("id", F.lit(1.0).alias("total_amount"), F.lit(2025).alias("year"), (F.col("id") % 4 + 1).cast("int").alias("month"))
