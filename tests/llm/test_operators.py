@@ -279,6 +279,21 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert [got[q, k] for k in range(1, 6)] == want
 
 
+def test_nearest_vectors_over_many_shelves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHELF_BYTES", 1 << 12)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(400, 8)).astype("float32").astype("float64") + 1000
+    vectors[100:160] = vectors[100]  # more copies than are asked for
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, k=5)
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found.collect()}
+    exact = vectors.astype("float32").astype("float64")
+    for q in range(0, 400, 20):
+        away = np.sqrt(((exact - exact[q]) ** 2).sum(axis=1))
+        want = [(i, away[i]) for i in np.lexsort((np.arange(400), away)) if i != q][:5]
+        assert [got[q, k] for k in range(1, 6)] == want
+
+
 def test_one_line_of_similar_ones_stays(spark):
     base = sentence(40, 40)
     texts = [f"{base}\n\nunique one here", f"{base} more\n{base}", "unique two there", None]
