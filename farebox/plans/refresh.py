@@ -52,23 +52,38 @@ def _days(trips: DataFrame) -> list[datetime.date]:
 
 
 def build_trip_tables(spark: SparkSession, raw: dict[str, DataFrame], zones: DataFrame, location: str) -> None:
-    """Store the raw lake, the staged trips and the fact from all ``raw`` rows."""
-    def stage(service: str) -> None:
-        name, staged, _, pickup = SERVICES[service]
+    """Store the raw lake, the staged trips and the fact from all ``raw`` rows.
+
+    Raw rows are dealt by the part that they fall in, so that staging, the
+    fact's choice of one trip per key and the write need no other shuffle.
+    """
+    def land(service: str) -> DataFrame:
+        pickup = SERVICES[service][3]
         rows = read_lake(spark, land_months(raw[service], f"{location}/lake/{service}", keep_source_file=True))
         write_day_index(rows, f"{location}/days/{service}", pickup)
-        store_in_parts(in_parts(staged(rows)), name, f"{location}/{name}", rows.count())
+        return rows
+
+    with ThreadPoolExecutor(max_workers=len(SERVICES) + 1) as pool:  # these tables don't depend on each other
+        rows = dict(zip(SERVICES, pool.map(land, SERVICES)))
+        pieces = _pieces(sum(pool.map(DataFrame.count, rows.values())))
+        within, staged = [PART, "piece"], {}
+        for service, (_, stage, columns, pickup) in SERVICES.items():
+            by = {PART: F.coalesce(F.to_date(pickup), F.lit(NO_DATE)), "piece": F.pmod(models.trip_slot(pickup), F.lit(pieces))}
+            staged[service] = stage(models.dealt_by_trip(rows[service], pickup, writer_tasks(zones), by), columns, within)
+        tables = {SERVICES[service][0]: trips for service, trips in staged.items()}
+        tables[FACT] = models.fact_trips(staged["green"], staged["yellow"], models.dim_zones(zones), within=within)
+        list(pool.map(lambda table: replace_table(table[1].drop("piece"), table[0], f"{location}/{table[0]}", partition_by=[PART]), tables.items()))
+
 
-    with ThreadPoolExecutor(max_workers=len(SERVICES)) as pool:  # the services don't depend on each other
-        list(pool.map(stage, SERVICES))
-    staged = [stored_table(spark, name) for name, *_ in SERVICES.values()]
-    store_in_parts(in_parts(models.fact_trips(*staged, models.dim_zones(zones))), FACT, f"{location}/{FACT}", sum(t.count() for t in staged))
+def _pieces(rows: int) -> int:
+    """Files for each part: one, and one more for each billion rows of the
+    table, so that two years' days have some million rows a file."""
+    return 1 + rows // 10**9
 
 
 def store_in_parts(trips: DataFrame, name: str, path: str, rows: int) -> None:
-    """Store trips as a table of parts: one file for each, and one more for each billion rows of the table,
-    so that two years' days have some million rows a file."""
-    piece = F.pmod(F.xxhash64("trip_id"), F.lit(1 + rows // 10**9))
+    """Store trips as a table of parts."""
+    piece = F.pmod(F.xxhash64("trip_id"), F.lit(_pieces(rows)))
     replace_table(trips.repartition(writer_tasks(trips), PART, piece), name, path, partition_by=[PART])
 
 

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.sinks.lake import qualified
+from farebox.sinks.lake import COMPRESSION, qualified
 
 
 def _literal(value) -> str:
@@ -34,7 +34,7 @@ def _folder(by: Sequence[str], values: Sequence) -> str:
 def write_aside(df: DataFrame, folder: str, by: Sequence[str]) -> None:
     """Write a frame's partitions under a new folder. Large partitions are
     dealt to several tasks, small ones share a task."""
-    df.hint("rebalance", *by).write.partitionBy(*by).parquet(folder)
+    df.hint("rebalance", *by).write.option("compression", COMPRESSION).partitionBy(*by).parquet(folder)
 
 
 def partition_values(stored: DataFrame, by: Sequence[str]) -> list[tuple]:
