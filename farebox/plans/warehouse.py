@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from farebox.functions.scalar import file_period
 from farebox.operators.relational import sized_broadcast
 from farebox.plans import models
-from farebox.sinks.lake import replace_period, replace_table, stored_table, write_clustered
+from farebox.sinks.lake import replace_period, replace_table, stored_table, write_clustered, writer_tasks
 from farebox.sources.catalog import external_table
 
 MODEL_NAMES = ("stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata",
@@ -82,30 +82,32 @@ def build_yellow_tables(spark: SparkSession, raw: DataFrame, files: Sequence[str
 
 def build_models(spark: SparkSession, green: DataFrame, yellow: DataFrame, fhv: DataFrame,
                  zones: DataFrame, location: str, fhv_year: int = 2019) -> dict[str, DataFrame]:
-    """Store every staging and core model once, level by level.
+    """Store every staging and core model once.
 
-    Models of one level do not depend on each other, so their writes are
-    submitted together and Spark runs the jobs side by side; each model is
-    stored before the next level reads it, which cuts the lineage: the facts
-    read the stored staging output rather than recomputing it.
+    Models don't depend on each other's tables, so their writes are submitted
+    together and Spark runs the jobs side by side. The trip fact stages the
+    raw rows again instead of reading the stored trips: these are several times
+    as wide, and the fact would have to shuffle them.
     """
+    def dealt(raw: DataFrame, pickup: str) -> DataFrame:
+        return models.dealt_by_trip(raw, pickup, writer_tasks(raw))
+
+    within = ["trip_slot"]
+    trips = {"stg_green_tripdata": models.stage_green(dealt(green, "lpep_pickup_datetime"), within=within),
+             "stg_yellow_tripdata": models.stage_yellow(dealt(yellow, "tpep_pickup_datetime"), within=within)}
+    dim, staged_fhv = models.dim_zones(zones), models.stage_fhv(fhv, fhv_year)
+    fact = models.fact_trips(*trips.values(), dim, within=within)
+    level = {name: df.drop(*within) for name, df in (trips | {"fact_trips": fact}).items()} | {"stg_fhv_tripdata": staged_fhv, "dim_zones": dim}
+
     def store(level: dict[str, DataFrame]) -> dict[str, DataFrame]:
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
             list(pool.map(lambda kv: replace_table(kv[1], kv[0], f"{location}/{kv[0]}"),
                           level.items()))
         return {name: stored_table(spark, name) for name in level}
 
-    out = store({
-        "stg_green_tripdata": models.stage_green(green),
-        "stg_yellow_tripdata": models.stage_yellow(yellow),
-        "stg_fhv_tripdata": models.stage_fhv(fhv, fhv_year),
-        "dim_zones": models.dim_zones(zones),
-    })
-    out.update(store({
-        "fact_trips": models.fact_trips(out["stg_green_tripdata"], out["stg_yellow_tripdata"],
-                                        out["dim_zones"]),
-        "fact_fhv_trips": models.fact_fhv_trips(out["stg_fhv_tripdata"], out["dim_zones"]),
-    }))
+    out = store(level)
+    # This fact needs no shuffle of its own: it reads the stored trips.
+    out |= store({"fact_fhv_trips": models.fact_fhv_trips(out["stg_fhv_tripdata"], out["dim_zones"])})
     return out
 
 

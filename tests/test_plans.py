@@ -8,6 +8,9 @@ import io
 import pytest
 
 from farebox.jobs import models, questions, warehouse
+from farebox.jobs.common import table
+from farebox.plans import models as plans
+from tests.helpers import rows_of
 from tests.test_oracles import CASES
 
 
@@ -85,3 +88,15 @@ def test_messages_are_parsed_once(spark, sf001):
     with contextlib.redirect_stdout(buf):
         decode_trip_messages(messages).explain()
     assert buf.getvalue().count("from_json(") == 1
+
+
+def test_dealt_rows_need_no_other_shuffle(spark, sf001):
+    raw = {s: table(spark, sf001, f"{s}_trips") for s in ("green", "yellow")}
+    dim = plans.dim_zones(table(spark, sf001, "taxi_zones"))
+    within = ["trip_slot"]
+    dealt = plans.fact_trips(plans.stage_green(plans.dealt_by_trip(raw["green"], "lpep_pickup_datetime", 4), within=within),
+                              plans.stage_yellow(plans.dealt_by_trip(raw["yellow"], "tpep_pickup_datetime", 4), within=within), dim, within=within)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
+    whole = plans.fact_trips(plans.stage_green(raw["green"]), plans.stage_yellow(raw["yellow"]), dim)
+    assert rows_of(dealt.drop(*within)) == rows_of(whole)
