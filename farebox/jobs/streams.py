@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from farebox.jobs.common import GREEN_OCTOBER_FILE, month_file, run_dir, table
 from farebox.jobs.lake import in_process_database_url
 from farebox.operators.sessions import merge_sessions
 from farebox.plans import questions as q
-from farebox.session import table_path
+from farebox.session import configure, table_path
 from farebox.sinks.lake import replace_table, stored_table
 from farebox.sources.catalog import external_table
 from farebox.sources.jdbc import scan_jdbc
@@ -444,17 +445,28 @@ def stream_late_row_count(spark: SparkSession, root: str) -> DataFrame:
     """
     counted = behind_watermark(_decoded(spark, root)).agg(
         F.count(F.lit(1)).alias("valid"), F.count_if("behind").alias("behind")).first()
-    rows = []
     # Lateness depends on a message's window alone, so hours are counted per location, too.
-    for name, agg in (("tumbling_5_minutes", tumbling_pickup_counts),
-                      ("session_5_minutes", session_pickup_counts),
-                      ("hourly_tips", lambda events: tumbling_pickup_counts(events, "1 hour"))):
-        late = late_messages(spark, *_topic(spark, root), run_dir(spark, f"late_{name}"), agg, counted["valid"])
-        rows.append((name, counted["valid"], late, counted["behind"]))
+    aggregations = {"tumbling_5_minutes": tumbling_pickup_counts, "session_5_minutes": session_pickup_counts,
+                    "hourly_tips": lambda events: tumbling_pickup_counts(events, "1 hour")}
+    topic, places = _topic(spark, root), {name: run_dir(spark, f"late_{name}") for name in aggregations}
+
+    def late(name: str) -> int:
+        return late_messages(_stream_session(spark), *topic, places[name], aggregations[name], counted["valid"])
+
+    with ThreadPoolExecutor(max_workers=len(aggregations)) as pool:  # the streams don't depend on each other
+        rows = [(name, counted["valid"], n, counted["behind"]) for name, n in zip(aggregations, pool.map(late, aggregations))]
     return spark.createDataFrame(
         rows, "aggregation string, input_rows long, late_rows long, behind_in_order long")
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session for streams of many small micro-batches: each batch opens and
+    commits every partition of the state, so there are no more than cores."""
+    own, tasks = configure(spark.newSession()), "spark.sql.shuffle.partitions"
+    own.conf.set(tasks, str(min(int(spark.conf.get(tasks)), spark.sparkContext.defaultParallelism)))
+    return own
+
+
 def archive_trip_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive the topic by pickup date, each valid message text once however
     far apart its deliveries are; the others go to ``rejected_trip_messages``."""

@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from farebox.jobs.lake import in_process_database_url
-from farebox.jobs.streams import late_messages, run_windowed
+from farebox.jobs.streams import _stream_session, late_messages, run_windowed
 from farebox.schemas import MESSAGES
 from farebox.sources.jdbc import scan_jdbc
 from farebox.streaming.delivery import ensure_table, idempotent_jdbc_writer
@@ -148,3 +148,14 @@ def test_stream_jobs_read_a_topic_table_stored_as_a_folder(spark, sf001, scratch
     batch = streams.batch_pickup_window_counts(spark, root)
     assert rows_of(streams.stream_pickup_counts_tumbling(spark, root)) == rows_of(batch)
     assert streams.decode_trip_stream(spark, root).count() == streams._decoded(spark, root).count()
+
+
+def test_streams_of_small_batches_keep_no_more_state_partitions_than_cores(spark):
+    tasks = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(tasks)
+    spark.conf.set(tasks, "5000")
+    try:
+        assert int(_stream_session(spark).conf.get(tasks)) == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(tasks) == "5000"
+    finally:
+        spark.conf.set(tasks, before)
