@@ -7,9 +7,11 @@ together; the exact Jaccard similarity of their shingles decides; linked lines
 form groups.
 
 Every pair of lines that share a band is decided, but not every one is
-compared. Each line is first compared with its bands' first lines. Pairs that
-hang together by then need no comparison; of the others, sketches rule out
-those that can't be similar enough, and the rest are compared.
+compared. Sketches rule out pairs that can't be similar enough. Of the rest,
+each line is first compared with its bands' first lines. Pairs that hang
+together by then need no comparison; the others are compared.
+
+Texts are shuffled once. Later steps read only the lines that share a band.
 
 Equal lines collapse to one before anything is compared, so a line that
 stands in a third of all documents costs no more than a rare one.
@@ -31,23 +33,25 @@ BANDS, BAND_ROWS = 7, 3
 #: Lines of one band that a task compares with the others at a time.
 TOGETHER = 1024
 #: 64-bit words of a sketch.
-SKETCH_WORDS = 16
+SKETCH_WORDS = 32
+#: Shingles of a line that are hashed in one row.
+AT_ONCE = 8
+
+
+def _shingle(wide: Column, at: Column) -> Column:
+    """The hash of the shingle that starts at a character, of a line with four
+    bytes a character: so it is cut out without reading the line from its start."""
+    return F.xxhash64(F.substring(wide, at * 4 + 1, F.lit(4 * SHINGLE_CHARS)))
 
 
-def shingles(line: Column) -> Column:
-    """The ``SHINGLE_CHARS`` characters from each character on, as far as the
-    line has so many; a shorter line is one shingle."""
-    n = SHINGLE_CHARS
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{n}}}|\A.{{1,{n - 1}}}\z))."), F.lit(1))
+def _last_shingle(wide: Column) -> Column:
+    """Where the last shingle starts; a shorter line is one shingle."""
+    return F.greatest(F.length(wide) / 4 - SHINGLE_CHARS, F.lit(0)).cast("int")
 
 
-def _each_shingle(distinct: DataFrame) -> DataFrame:
-    """(line_id, shingle): the same shingles, a row for each. With four bytes
-    a character they are cut out without reading the line from its start."""
-    last = F.greatest(F.length("wide") / 4 - SHINGLE_CHARS, F.lit(0)).cast("int")
-    return (distinct.select("line_id", F.encode("line", "UTF-32").alias("wide"))
-            .select("line_id", "wide", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-            .select("line_id", F.substring("wide", F.col("at") * 4 + 1, F.lit(4 * SHINGLE_CHARS)).alias("shingle")))
+def _shingles(wide: Column) -> Column:
+    """The hashes of all shingles."""
+    return F.transform(F.sequence(F.lit(0), _last_shingle(wide)), lambda at: _shingle(wide, at))
 
 
 def _numbered_lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -62,11 +66,15 @@ def _numbered_lines(documents: DataFrame, id_column: str, text_column: str) -> D
 
 def _signatures(distinct: DataFrame) -> DataFrame:
     """(line_id, band): the hash of each band of a line's signature."""
-    hashed = (_each_shingle(distinct).select("line_id", F.xxhash64("shingle").alias("h0"))
-              .select("line_id", "h0", *[F.xxhash64(F.lit(row), "h0").alias(f"h{row}") for row in range(1, BAND_ROWS)]))
+    steps = range(AT_ONCE)
+    # A row for every few shingles, as updating the minima costs more than the hashes. The last row repeats the last shingle.
+    hashed = (distinct.select("line_id", F.encode("line", "UTF-32").alias("wide")).withColumn("last", _last_shingle(F.col("wide")))
+              .select("line_id", "wide", "last", F.explode(F.sequence(F.lit(0), "last", F.lit(AT_ONCE))).alias("at"))
+              .select("line_id", *[_shingle(F.col("wide"), F.least(F.col("at") + step, "last")).alias(f"h0_{step}") for step in steps])
+              .select("*", *[F.xxhash64(F.lit(row), f"h0_{step}").alias(f"h{row}_{step}") for row in range(1, BAND_ROWS) for step in steps]))
     # The smallest hash after XOR with a constant: another order for each band.
     flips = [(band * 0x9E3779B97F4A7C15 & (1 << 64) - 1) - (1 << 63) for band in range(1, BANDS + 1)]
-    least = [F.min(F.col(f"h{row}").bitwiseXOR(F.lit(flip))).alias(f"m{band}_{row}")
+    least = [F.min(F.least(*[F.col(f"h{row}_{step}").bitwiseXOR(F.lit(flip)) for step in steps])).alias(f"m{band}_{row}")
              for band, flip in enumerate(flips) for row in range(BAND_ROWS)]
     signed = hashed.groupBy("line_id").agg(*least)
     bands = [F.xxhash64(F.lit(band), *[f"m{band}_{row}" for row in range(BAND_ROWS)]) for band in range(BANDS)]
@@ -77,25 +85,36 @@ def _sketches(distinct: DataFrame) -> DataFrame:
     """(line_id, size, w0, w1, ...): the number of shingles, and words with a
     bit set for each shingle's hash. Two lines' words differ in no more bits
     than there are shingles that only one of the lines has."""
-    hashed = _each_shingle(distinct).select("line_id", F.xxhash64("shingle").alias("h"))
-    bit = F.expr("shiftleft(1L, cast(h & 63 as int))")
-    word = F.pmod(F.shiftright("h", 6), F.lit(SKETCH_WORDS))
-    return hashed.groupBy("line_id").agg(F.count("*").alias("size"), *[
-        F.bit_or(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(SKETCH_WORDS)])
+    wide = F.col("wide")
+    hashed = (distinct.select("line_id", "line").repartition("line_id").select("line_id", F.encode("line", "UTF-32").alias("wide"))
+              .select("line_id", "wide", F.explode(F.sequence(F.lit(0), _last_shingle(wide))).alias("at"))
+              .select("line_id", _shingle(wide, F.col("at")).alias("h")))
+    words = (hashed.groupBy("line_id", F.pmod(F.shiftright("h", 6), F.lit(SKETCH_WORDS)).alias("word"))
+             .agg(F.count("*").alias("n"), F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")))
+    return words.groupBy("line_id").agg(F.sum("n").alias("size"), *[
+        F.max(F.when(F.col("word") == i, F.col("bits"))).alias(f"w{i}") for i in range(SKETCH_WORDS)]).na.fill(0)
+
+
+def _may_be_similar(x: str, y: str, similarity: float) -> Column:
+    """Whether the sketches of two lines, named by alias, leave it open."""
+    differing = sum((F.bit_count(F.col(f"{x}.w{i}").bitwiseXOR(F.col(f"{y}.w{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    most = (1 - similarity) / (1 + similarity) * (F.col(f"{x}.size") + F.col(f"{y}.size")) + 1e-6
+    return differing <= most
 
 
 def _similar(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """The (a, b) pairs of lines that are similar enough."""
     left = distinct.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
     right = distinct.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
-    sets = F.struct(F.array_distinct(shingles(F.col("line_a"))).alias("x"), F.array_distinct(shingles(F.col("line_b"))).alias("y"))
-    # As a generator's output the sets are made once, not at each use.
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", F.inline(F.array(sets)))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
+    wide = pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.encode("line_a", "UTF-32").alias("wide_a"), F.encode("line_b", "UTF-32").alias("wide_b"))
+    # As a generator's output the shingles are hashed once, not at each use. Grouping rows of shingles instead would spill.
+    both = wide.select("a", "b", F.inline(F.array(F.struct(_shingles(F.col("wide_a")).alias("x"), _shingles(F.col("wide_b")).alias("y")))))
+    return (both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), F.size(F.array_union("x", "y")).alias("either"))
+            .where(F.col("common") >= similarity * F.col("either")).select("a", "b"))
 
 
-def _pairs_apart(members: DataFrame, groups: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+def _pairs_apart(members: DataFrame, groups: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """(a, b) pairs that share a band but no group yet, without those whose
     sketches differ too much. ``members`` has (line_id, band, n)."""
     grouped = (members.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left")
@@ -103,30 +122,46 @@ def _pairs_apart(members: DataFrame, groups: DataFrame, distinct: DataFrame, sim
     apart = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("band"))
     lines = grouped.join(apart, "band").select("line_id", "band", "component", F.ceil(F.col("n") / TOGETHER).alias("parts")).checkpoint()
-    sketched = lines.join(_sketches(distinct.join(lines.select("line_id").distinct(), "line_id", "left_semi")), "line_id")
+    sketched = lines.join(sketches, "line_id")
     # Each line meets every part of its band, so that a large band is dealt to many tasks.
     left = sketched.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("x")
     right = sketched.withColumn("part", F.pmod(F.xxhash64("line_id"), F.col("parts"))).alias("y")
-    differing = sum((F.bit_count(F.col(f"x.w{i}").bitwiseXOR(F.col(f"y.w{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
-    most = (1 - similarity) / (1 + similarity) * (F.col("x.size") + F.col("y.size")) + 1e-6
     return (left.join(right, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") == F.col("y.part"))
                       & (F.col("x.line_id") > F.col("y.line_id")) & (F.col("x.component") != F.col("y.component"))
-                      & (differing <= most))
+                      & _may_be_similar("x", "y", similarity))
             .select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct())
 
 
+def _banded(distinct: DataFrame) -> DataFrame:
+    """The distinct lines with ``bands``: those (band, n, first) that a line
+    shares with others, the number of lines there and the first of them; null
+    if there are none."""
+    # One shuffle of the bands serves to count and to look up.
+    bands = _signatures(distinct).repartition("band")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("line_id").alias("first")).where("n > 1")
+    found = bands.join(shared, "band").groupBy("line_id").agg(F.collect_list(F.struct("band", "n", "first")).alias("bands"))
+    return distinct.join(found, "line_id", "left")
+
+
+def _links(banded: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect, directly or through others, all lines
+    (line_id, line, bands) that share a band and are similar enough."""
+    members = banded.select("line_id", F.inline("bands"))
+    sketches = _sketches(banded).checkpoint()
+    firsts = (members.where("line_id != first").select("line_id", "first").distinct().alias("p")
+              .join(sketches.alias("x"), F.col("p.line_id") == F.col("x.line_id")).join(sketches.alias("y"), F.col("first") == F.col("y.line_id"))
+              .where(_may_be_similar("x", "y", similarity)).select(F.col("p.line_id").alias("a"), F.col("first").alias("b")))
+    groups = connected_components(_similar(firsts, banded, similarity))
+    # Bands of two lines are settled by now.
+    apart = _pairs_apart(members.where("n > 2").select("line_id", "band", "n"), groups, sketches, similarity)
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_similar(apart, banded, similarity))
+
+
 def similar_lines(distinct: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Links (a, b) that connect, directly or through others, all distinct
     lines (line_id, line) that share a band and whose shingle sets have at
     least the given Jaccard similarity."""
-    bands = _signatures(distinct).checkpoint()
-    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("line_id").alias("first")).where("n > 1")
-    members = bands.join(shared, "band").checkpoint()
-    firsts = members.where("line_id != first").select(F.col("line_id").alias("a"), F.col("first").alias("b")).distinct()
-    groups = connected_components(_similar(firsts, distinct, similarity))
-    # Bands of two lines are settled by now.
-    apart = _pairs_apart(members.where("n > 2").select("line_id", "band", "n"), groups, distinct, similarity)
-    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_similar(apart, distinct, similarity))
+    return _links(_banded(distinct).where("bands is not null").checkpoint(), similarity)
 
 
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -141,10 +176,14 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     shared_dir(documents.sparkSession)
     lines = _numbered_lines(documents, id_column, text_column)
-    distinct = lines.groupBy("line_id").agg(F.max("line").alias("line"))
-    groups = connected_components(similar_lines(distinct, similarity))
-    places = (lines.groupBy("line_id").agg(F.min("place").alias("place"), F.max("place").alias("last"))
-              .join(groups, F.col("line_id") == F.col("node"), "left")
+    # The condition always holds. It makes the signatures read the same columns as the rest, so that the texts are shuffled once.
+    distinct = (lines.groupBy("line_id").agg(F.max("line").alias("line"), F.min("place").alias("place"), F.max("place").alias("last"))
+                .where("place <= last"))
+    # Only lines that stand in more than one place or share a band can go, and only the latter's texts are still needed.
+    some = (_banded(distinct).where("bands is not null or place != last")
+            .withColumn("line", F.when(F.col("bands").isNotNull(), F.col("line"))).checkpoint())
+    groups = connected_components(_links(some.where("bands is not null").select("line_id", "line", "bands"), similarity))
+    places = (some.select("line_id", "place", "last").join(groups, F.col("line_id") == F.col("node"), "left")
               .select("line_id", "place", "last", "component"))
     kept = places.groupBy(F.coalesce("component", "line_id").alias("component")).agg(F.min("place").alias("keep"))
     # Only lines that stand in more than one place can go.

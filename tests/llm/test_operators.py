@@ -319,6 +319,21 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert n_removed_lines(spark, some) == 0
 
 
+def test_lines_are_compared_without_reading_the_documents_again(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row: tuple[int, str]) -> tuple[int, str]:
+        read.add(1)
+        return row
+
+    base = sentence(43, 60)
+    texts = [f"{base} {sentence(100 + i, 2)}\n{sentence(200 + i, 30)}" for i in range(30)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 2).map(counted), "doc_id long, text string")
+    assert lines.repeated_lines(table).agg(F.sum("n_removed")).first()[0] == 29
+    # Once for the distinct lines, once to mark those that go, once for the number of lines.
+    assert read.value <= 3 * len(texts)
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages: each has its own syllables.
     kinds = {"xa": ["tion", "ing", "the", "sh"], "xb": ["eau", "oux", "le", "ment"]}
