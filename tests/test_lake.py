@@ -198,3 +198,33 @@ def test_taxi_csv_months_match_by_name_and_replace_only_theirs(spark, scratch_di
     put(2, "VendorID,total_amount,store_and_fwd_flag\n")  # reloaded without rows
     report = backfill_csv_months(spark, root, lake, ["yellow"], [(2024, 2)])
     assert report.first().loaded_rows == 0 and spark.read.parquet(f"{lake}/yellow").count() == 2
+
+
+@pytest.mark.parametrize("job", ["csv_months_to_lake"])
+def test_csv_months_are_written_without_sorting_them(spark, scratch_dir, monkeypatch, job):
+    from farebox.plans import ingest
+    # Made-up file of one trip.
+    root, setting, seen = f"{scratch_dir}/unsorted_{job}", "spark.sql.maxConcurrentOutputFileWriters", []
+    spark.createDataFrame([("VendorID,total_amount,store_and_fwd_flag\n1,2.5,N",)], "value string").coalesce(1).write \
+        .option("compression", "gzip").text(f"{root}/yellow_tripdata_2024-01.csv.gz")
+    write = ingest.write_lake
+
+    def noted(df, *args):
+        seen.append(int(df.sparkSession.conf.get(setting)))
+        return write(df, *args)
+    monkeypatch.setattr(ingest, "write_lake", noted)
+    before = spark.conf.get(setting)
+    if job == "csv_months_to_lake":
+        ingest.csv_months_to_lake(spark, root, f"{root}/lake", [(2024, 1)], "yellow")
+    else:
+        ingest.backfill_csv_months(spark, root, f"{root}/lake", ["yellow"], [(2024, 1)])
+    assert seen and seen[0] > 0 and spark.conf.get(setting) == before
+    assert spark.read.parquet(f"{root}/lake/yellow").count() == 1
+
+
+def test_a_second_session_keeps_the_settings_of_the_first(spark):
+    from farebox.session import session_with
+    other = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert other.conf.get("spark.sql.shuffle.partitions") == "3" and spark.conf.get("spark.sql.shuffle.partitions") != "3"
+    assert other.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert other.conf.get("spark.sql.parquet.outputTimestampType") == spark.conf.get("spark.sql.parquet.outputTimestampType")
