@@ -200,7 +200,7 @@ def test_taxi_csv_months_match_by_name_and_replace_only_theirs(spark, scratch_di
     assert report.first().loaded_rows == 0 and spark.read.parquet(f"{lake}/yellow").count() == 2
 
 
-@pytest.mark.parametrize("job", ["csv_months_to_lake"])
+@pytest.mark.parametrize("job", ["csv_months_to_lake", "backfill_csv_months"])
 def test_csv_months_are_written_without_sorting_them(spark, scratch_dir, monkeypatch, job):
     from farebox.plans import ingest
     # Made-up file of one trip.
