@@ -8,8 +8,10 @@ form groups.
 
 Every pair of lines that share a band is decided, but not every one is
 compared. Sketches rule out pairs that can't be similar enough. Of the rest,
-each line is first compared with its bands' first lines. Pairs that hang
-together by then need no comparison; the others are compared.
+each line is first compared with its bands' centres: the lines that share bands
+with the most others, as the original of many near copies does. Pairs that hang
+together by then need no comparison; the others are compared once, however many
+bands they share.
 
 Texts are shuffled once. Later steps read only the lines that share a band.
 
@@ -32,8 +34,9 @@ SHINGLE_CHARS = 9
 BANDS, BAND_ROWS = 7, 3
 #: Lines of one band that a task compares with the others at a time.
 TOGETHER = 1024
-#: 64-bit words of a sketch.
-SKETCH_WORDS = 32
+#: 64-bit words of a sketch. With 32, the code that Spark generates to compare
+#: them passes the 8,000 bytes up to which the JVM compiles a method.
+SKETCH_WORDS = 24
 #: Shingles of a line that are hashed in one row.
 AT_ONCE = 8
 
@@ -51,7 +54,8 @@ def _last_shingle(wide: Column) -> Column:
 
 def _shingles(wide: Column) -> Column:
     """The hashes of all shingles."""
-    return F.transform(F.sequence(F.lit(0), _last_shingle(wide)), lambda at: _shingle(wide, at))
+    # A column would be copied for each shingle, which takes long for long lines; an array's element isn't.
+    return F.transform(F.array(wide), lambda line: F.transform(F.sequence(F.lit(0), _last_shingle(line)), lambda at: _shingle(line, at)))[0]
 
 
 def _numbered_lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -82,15 +86,14 @@ def _signatures(distinct: DataFrame) -> DataFrame:
 
 
 def _sketches(distinct: DataFrame) -> DataFrame:
-    """(line_id, size, w0, w1, ...): the number of shingles, and words with a
-    bit set for each shingle's hash. Two lines' words differ in no more bits
-    than there are shingles that only one of the lines has."""
-    wide = F.col("wide")
+    """(line_id, size, w0, w1, ...): the number of different shingles, and words
+    whose bits tell if an odd number of their hashes falls there. Two lines'
+    words differ in no more bits than there are shingles that only one of the
+    lines has; those that both have don't hide any."""
     hashed = (distinct.select("line_id", "line").repartition("line_id").select("line_id", F.encode("line", "UTF-32").alias("wide"))
-              .select("line_id", "wide", F.explode(F.sequence(F.lit(0), _last_shingle(wide))).alias("at"))
-              .select("line_id", _shingle(wide, F.col("at")).alias("h")))
+              .select("line_id", F.explode(F.array_distinct(_shingles(F.col("wide")))).alias("h")))
     words = (hashed.groupBy("line_id", F.pmod(F.shiftright("h", 6), F.lit(SKETCH_WORDS)).alias("word"))
-             .agg(F.count("*").alias("n"), F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")))
+             .agg(F.count("*").alias("n"), F.bit_xor(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")))
     return words.groupBy("line_id").agg(F.sum("n").alias("size"), *[
         F.max(F.when(F.col("word") == i, F.col("bits"))).alias(f"w{i}") for i in range(SKETCH_WORDS)]).na.fill(0)
 
@@ -99,7 +102,7 @@ def _may_be_similar(x: str, y: str, similarity: float) -> Column:
     """Whether the sketches of two lines, named by alias, leave it open."""
     differing = sum((F.bit_count(F.col(f"{x}.w{i}").bitwiseXOR(F.col(f"{y}.w{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
     most = (1 - similarity) / (1 + similarity) * (F.col(f"{x}.size") + F.col(f"{y}.size")) + 1e-6
-    return differing <= most
+    return (F.abs(F.col(f"{x}.size") - F.col(f"{y}.size")) <= most) & (differing <= most)
 
 
 def _similar(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
@@ -116,44 +119,46 @@ def _similar(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFr
 
 def _pairs_apart(members: DataFrame, groups: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """(a, b) pairs that share a band but no group yet, without those whose
-    sketches differ too much. ``members`` has (line_id, band, n)."""
+    sketches differ too much. ``members`` has (line_id, shared, band, n)."""
     grouped = (members.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left")
                .withColumn("component", F.coalesce("component", "line_id")))
     apart = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("band"))
-    lines = grouped.join(apart, "band").select("line_id", "band", "component", F.ceil(F.col("n") / TOGETHER).alias("parts")).checkpoint()
+    lines = grouped.join(apart, "band").select("line_id", "shared", "band", "component", F.ceil(F.col("n") / TOGETHER).alias("parts")).checkpoint()
     sketched = lines.join(sketches, "line_id")
     # Each line meets every part of its band, so that a large band is dealt to many tasks.
     left = sketched.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("x")
     right = sketched.withColumn("part", F.pmod(F.xxhash64("line_id"), F.col("parts"))).alias("y")
     return (left.join(right, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") == F.col("y.part"))
                       & (F.col("x.line_id") > F.col("y.line_id")) & (F.col("x.component") != F.col("y.component"))
-                      & _may_be_similar("x", "y", similarity))
-            .select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct())
+                      & _may_be_similar("x", "y", similarity)
+                      & (F.col("x.band") == F.array_min(F.array_intersect("x.shared", "y.shared"))))
+            .select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")))
 
 
 def _banded(distinct: DataFrame) -> DataFrame:
-    """The distinct lines with ``bands``: those (band, n, first) that a line
-    shares with others, the number of lines there and the first of them; null
-    if there are none."""
+    """The distinct lines with ``bands``: those (band, n) that a line shares
+    with others, and the number of lines there; null if there are none."""
     # One shuffle of the bands serves to count and to look up.
     bands = _signatures(distinct).repartition("band")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("line_id").alias("first")).where("n > 1")
-    found = bands.join(shared, "band").groupBy("line_id").agg(F.collect_list(F.struct("band", "n", "first")).alias("bands"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    found = bands.join(shared, "band").groupBy("line_id").agg(F.collect_list(F.struct("band", "n")).alias("bands"))
     return distinct.join(found, "line_id", "left")
 
 
 def _links(banded: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) that connect, directly or through others, all lines
     (line_id, line, bands) that share a band and are similar enough."""
-    members = banded.select("line_id", F.inline("bands"))
+    company = F.aggregate("bands", F.lit(0).cast("long"), lambda n, band: n + band["n"])
+    members = banded.select("line_id", company.alias("company"), F.col("bands.band").alias("shared"), F.inline("bands"))
     sketches = _sketches(banded).checkpoint()
-    firsts = (members.where("line_id != first").select("line_id", "first").distinct().alias("p")
-              .join(sketches.alias("x"), F.col("p.line_id") == F.col("x.line_id")).join(sketches.alias("y"), F.col("first") == F.col("y.line_id"))
-              .where(_may_be_similar("x", "y", similarity)).select(F.col("p.line_id").alias("a"), F.col("first").alias("b")))
-    groups = connected_components(_similar(firsts, banded, similarity))
+    centres = members.groupBy("band").agg(F.max(F.struct("company", "line_id"))["line_id"].alias("centre"))
+    central = (members.join(centres, "band").where("line_id != centre").select(F.greatest("line_id", "centre").alias("a"), F.least("line_id", "centre").alias("b"))
+               .distinct().alias("p").join(sketches.alias("x"), F.col("a") == F.col("x.line_id")).join(sketches.alias("y"), F.col("b") == F.col("y.line_id"))
+               .where(_may_be_similar("x", "y", similarity)).select("a", "b"))
+    groups = connected_components(_similar(central, banded, similarity))
     # Bands of two lines are settled by now.
-    apart = _pairs_apart(members.where("n > 2").select("line_id", "band", "n"), groups, sketches, similarity)
+    apart = _pairs_apart(members.where("n > 2").select("line_id", "shared", "band", "n"), groups, sketches, similarity)
     return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_similar(apart, banded, similarity))
 
 

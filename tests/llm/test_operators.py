@@ -314,6 +314,16 @@ def test_near_copies_meet_among_many_lines_of_one_template(spark):
     assert n_removed_lines(spark, [*own, *[f"{line} again" for line in own]]) == len(own)
 
 
+def test_sketches_tell_long_lines_with_a_common_passage_apart(spark):
+    rng = random.Random(12)
+    passage = rng.randbytes(525).hex(" ", 4)  # about two thirds of what two of the lines hold
+    own = [(i, f"{passage} {rng.randbytes(141).hex(' ', 4)}") for i in range(30)]
+    table = spark.createDataFrame([*own, (30, f"{own[0][1]} again")], "line_id long, line string")
+    sketches = lines._sketches(table)
+    left = sketches.alias("x").join(sketches.alias("y"), F.col("x.line_id") < F.col("y.line_id")).where(lines._may_be_similar("x", "y", 0.8))
+    assert [tuple(r) for r in left.select("x.line_id", "y.line_id").collect()] == [(0, 30)]
+
+
 def test_lines_that_only_begin_alike_stay(spark):
     some = ["https://example.org/river", "https://example.org/stone", "河川の水位は毎日記録されています", "河川の水位は毎日変わりません", "ab", "cd"]
     assert n_removed_lines(spark, some) == 0
