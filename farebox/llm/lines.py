@@ -139,9 +139,10 @@ def _pairs_apart(members: DataFrame, groups: DataFrame, sketches: DataFrame, sim
 def _banded(distinct: DataFrame) -> DataFrame:
     """The distinct lines with ``bands``: those (band, n) that a line shares
     with others, and the number of lines there; null if there are none."""
-    # One shuffle of the bands serves to count and to look up.
+    # One shuffle of the bands serves to count and to look up, as both read the same columns: so "line_id" tells if a band is shared.
     bands = _signatures(distinct).repartition("band")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = (bands.groupBy("band").agg(F.count("*").alias("n"), F.min("line_id").alias("low"), F.max("line_id").alias("high"))
+              .where("low < high").select("band", "n"))
     found = bands.join(shared, "band").groupBy("line_id").agg(F.collect_list(F.struct("band", "n")).alias("bands"))
     return distinct.join(found, "line_id", "left")
 
